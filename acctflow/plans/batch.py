@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from acctflow.functions.windows import utc_month, window_start
 from acctflow.operators import categories as cat
@@ -142,6 +143,18 @@ def drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         "key", "value", "partition", "offset", "timestamp", "headers")
 
 
+def ingest_json_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generic JSON log ingestion under a caller-given record schema.
+
+    Here the transaction log is typed with 64-bit amounts and no event-time
+    rule, as another consumer of the same log might read it; the accept,
+    coerce and quarantine rules are those of the transaction ingestion.
+    """
+    record = T.StructType([T.StructField("customer", T.StringType()), T.StructField("amount", T.LongType()),
+                           T.StructField("category", T.StringType()), T.StructField("occurred", T.LongType())])
+    return ingest.ingest_json_log(inputs.txn_log(spark, data_dir), record, time_field=None)
+
+
 def unknown_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unexpected top-level payload fields and how many records carry each."""
     return ingest.unknown_payload_fields(inputs.txn_log(spark, data_dir))

@@ -1,0 +1,40 @@
+"""Per-record changelog state: one running total per key, updated in arrival order.
+
+Spark's update mode emits one row per key per micro-batch; a changelog
+needs one row per record. The state function receives a key's rows of one
+micro-batch, orders them by (append time, partition, offset), and emits
+the running total after each, starting from the total kept in state.
+Micro-batches must arrive in arrival order; the per-batch memory of a key
+is bounded by the trigger size (`maxFilesPerTrigger`).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+ORDER = ["timestamp", "partition", "offset"]
+
+
+def per_record_totals(txn: DataFrame, keys: list[str]) -> DataFrame:
+    """Streaming changelog: partition, offset, timestamp, *keys, total for every record."""
+    order = list(ORDER)
+
+    # Defined here so that it travels to the Python workers by value.
+    def running(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        start = int(state.get[0]) if state.exists else 0
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        totals = pdf["amount"].astype("int64").cumsum() + start
+        state.update((int(totals.iloc[-1]),))
+        yield pdf.drop(columns=["amount"]).assign(total=totals.to_numpy())
+
+    cols = ["partition", "offset", "timestamp", *keys, "amount"]
+    out_schema = ", ".join(["partition int", "offset bigint", "timestamp timestamp"]
+                           + [f"{k} {'string' if k == 'customer' else 'bigint'}" for k in keys]
+                           + ["total bigint"])
+    return (txn.select(*cols).groupBy(*keys)
+               .applyInPandasWithState(running, out_schema, "total bigint", "append",
+                                       GroupStateTimeout.NoTimeout))
