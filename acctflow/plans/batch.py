@@ -18,6 +18,7 @@ from acctflow.operators.dedup import drop_redeliveries as drop_redeliveries_op
 from acctflow.plans import inputs
 from acctflow.schemas import WINDOW_MS
 from acctflow.session import work_path
+from acctflow.sinks import snapshots
 
 # --- totals over the legacy extract ---------------------------------------
 
@@ -258,3 +259,32 @@ def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose published balance disagrees with the log."""
     published = compaction.current_totals(inputs.total_log(spark, data_dir))
     return reports.balance_reconciliation(published, inputs.counted(spark, data_dir))
+
+
+def upsert_current_totals(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None,
+                          table: str | None = None) -> DataFrame:
+    """Merge transactions appended after `cutoff` into the published current totals.
+
+    The published totals are the customer-total log as a compacted reader
+    sees it; `cutoff` defaults to the log's latest append time. The merged
+    table is committed as a new version of `table`; rerunning with the same
+    inputs commits the same rows.
+    """
+    tl = inputs.total_log(spark, data_dir)
+    published = compaction.current_totals(tl)
+    cut = F.lit(cutoff) if cutoff is not None else tl.agg(F.max("timestamp")).scalar()
+    new = inputs.counted(spark, data_dir).filter(F.col("timestamp") > cut)
+    merged = reports.upsert_totals(published, new)
+    table = table or work_path(spark, "current-totals")
+    snapshots.write_version(spark, merged, table)
+    return snapshots.read_current(spark, table, "customer string, total bigint")
+
+
+def compact_total_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rewrite the total logs as a compacted copy, committed as one new version."""
+    compacted = compaction.compact(inputs.total_log(spark, data_dir)).select(
+        "key", "value", "topic", "partition", "offset", "timestamp")
+    folder = folder or work_path(spark, "compacted-total-log")
+    snapshots.write_version(spark, compacted, folder)
+    return snapshots.read_current(spark, folder, "key binary, value binary, topic string, partition int, "
+                                                 "offset bigint, timestamp timestamp")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from acctflow.session import table_path, work_path
 from acctflow.sinks import snapshots
 from acctflow.sinks.log_folder import read_log_folder, read_table_folder
-from acctflow.streaming import jobs
+from acctflow.streaming import app, jobs
 
 ACCEPTED = ("partition int, offset bigint, arrival timestamp, customer string, "
             "amount int, category string, occurred bigint, event_time timestamp")
@@ -148,3 +148,28 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = work_path(spark, "enriched-stream"), work_path(spark, "checkpoint")
     jobs.stream_enrich(spark, _log(data_dir, "txn_log"), _log(data_dir, "category_log"), out, ck)
     return read_table_folder(spark, out, ACCEPTED + ", batch_id bigint")
+
+
+def account_activity_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole streaming application; returns the record count of each output."""
+    f = app.run_app(spark, _log(data_dir, "txn_log"), _log(data_dir, "category_log"),
+                    work_path(spark, "account-activity"))
+    return app.output_counts(spark, f)
+
+
+def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the application, restart it on its checkpoints, and rebuild it from
+    the earliest records in fresh folders.
+
+    One row per output with its record count after each run: a restart
+    repeats nothing, and a rebuild produces the same outputs.
+    """
+    txn, cats = _log(data_dir, "txn_log"), _log(data_dir, "category_log")
+    first = app.run_app(spark, txn, cats, work_path(spark, "account-activity"))
+    counts_first = {r["output"]: r["records"] for r in app.output_counts(spark, first).collect()}
+    app.run_app(spark, txn, cats, first.root)
+    counts_restart = {r["output"]: r["records"] for r in app.output_counts(spark, first).collect()}
+    rebuilt = app.run_app(spark, txn, cats, work_path(spark, "account-activity-rebuild"))
+    counts_rebuild = {r["output"]: r["records"] for r in app.output_counts(spark, rebuilt).collect()}
+    rows = [(k, counts_first[k], counts_restart.get(k), counts_rebuild.get(k)) for k in sorted(counts_first)]
+    return spark.createDataFrame(rows, "output string, first_run bigint, after_restart bigint, rebuilt bigint")

@@ -23,15 +23,24 @@ from acctflow.streaming.state import per_record_totals
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def run_available(writer, checkpoint: str) -> StreamingQuery:
-    """Process everything available now, then stop; resumes from `checkpoint`."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+# When False, jobs start their query and return at once (see `finish`).
+WAIT = True
+
+
+def finish(q: StreamingQuery) -> StreamingQuery:
+    """Wait for an `availableNow` query to end and surface its failure."""
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
     return q
 
 
+def run_available(writer, checkpoint: str, wait: bool | None = None) -> StreamingQuery:
+    """Process everything available now, then stop; resumes from `checkpoint`."""
+    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return finish(q) if (WAIT if wait is None else wait) else q
+
+
 def judged_stream(spark: SparkSession, log_path: str, max_files: int | None = None) -> DataFrame:
     """The transaction log as a stream with `reason`, typed fields and delivery id."""
     log = stream_log(spark, log_path, max_files)
@@ -81,11 +90,11 @@ def read_transaction_stream(spark: SparkSession, log_path: str, out: str, checkp
 
 
 def stream_rejected_transactions(spark: SparkSession, log_path: str, out: str, checkpoint: str,
-                                 max_files: int | None = None) -> StreamingQuery:
+                                 max_files: int | None = None, wait: bool | None = None) -> StreamingQuery:
     """Quarantine table of records failing validation, appended each micro-batch."""
     s = rejected_columns(once_per_record(judged_stream(spark, log_path, max_files)))
     return run_available(s.writeStream.format("parquet").option("path", out).outputMode("append"),
-                         checkpoint)
+                         checkpoint, wait)
 
 
 def stream_drop_redeliveries(spark: SparkSession, log_path: str, out: str, checkpoint: str,
@@ -228,7 +237,8 @@ def _publish_offsets(records: DataFrame, batch_id: int) -> DataFrame:
 
 def stream_totals_per_record(spark: SparkSession, log_path: str, out: str, checkpoint: str,
                              by_window: bool = False, counted: bool = False,
-                             publish_to: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                             publish_to: str | None = None, max_files: int | None = None,
+                             wait: bool | None = None) -> StreamingQuery:
     """One total per accepted record with a customer, in arrival order.
 
     Each micro-batch's rows are appended to the table folder `out`, and with
@@ -264,11 +274,12 @@ def stream_totals_per_record(spark: SparkSession, log_path: str, out: str, check
         finally:
             batch.unpersist()
 
-    return run_available(changes.writeStream.foreachBatch(write), checkpoint)
+    return run_available(changes.writeStream.foreachBatch(write), checkpoint, wait)
 
 
 def enriched_txn_stream(spark: SparkSession, log_path: str, category_path: str, log_folder: str,
-                        quarantine: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+                        quarantine: str | None, checkpoint: str, max_files: int | None = None,
+                        wait: bool | None = None) -> StreamingQuery:
     """Counted transactions with the label in force at arrival, to the enhanced log.
 
     Each micro-batch re-reads the category log, so labels appended while the
@@ -282,12 +293,13 @@ def enriched_txn_stream(spark: SparkSession, log_path: str, category_path: str,
         batch.persist()
         try:
             bad = rejected_columns(batch)
-            append_batch(sp, bad.select(F.lit(None).cast("binary").alias("key"), "value",
+            if quarantine is not None:
+                append_batch(sp, bad.select(F.lit(None).cast("binary").alias("key"), "value",
                                         F.lit("quarantine").alias("topic"), "partition", "offset",
                                         F.col("arrival").alias("timestamp"), F.lit(0).alias("timestampType"),
                                         F.array(F.struct(F.lit("reason").alias("key"),
                                                          F.encode("reason", "UTF-8").alias("value"))).alias("headers")),
-                         quarantine, batch_id)
+                             quarantine, batch_id)
             ok = accepted_columns(batch)
             updates = cat.category_updates(read_log(sp, category_path, spread=False))
             named = cat.enrich_as_of_arrival(ok, updates)
@@ -299,7 +311,7 @@ def enriched_txn_stream(spark: SparkSession, log_path: str, category_path: str,
         finally:
             batch.unpersist()
 
-    return run_available(s.writeStream.foreachBatch(write), checkpoint)
+    return run_available(s.writeStream.foreachBatch(write), checkpoint, wait)
 
 
 def stream_enrich(spark: SparkSession, log_path: str, category_path: str, out: str, checkpoint: str,
