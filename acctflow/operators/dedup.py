@@ -63,9 +63,16 @@ def accepted_transactions(log: DataFrame) -> DataFrame:
     return (v.filter(F.col("reason").isNull())
              .select("topic", "partition", "offset", "timestamp", "customer", "amount",
                      "category", "occurred")
-             .dropDuplicates(list(RECORD_ID)))
+             .distinct())
 
 
-def distinct_legacy(legacy: DataFrame) -> DataFrame:
-    """Legacy rows once each: export overlaps repeat rows whole, `seq` included."""
-    return legacy.dropDuplicates(["seq"])
+def distinct_legacy(legacy: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Legacy rows once each: export overlaps repeat rows whole, `seq` included.
+
+    Copies agree on every column, so a distinct over `seq` and the columns a
+    job needs is exact; it reads only those columns and aggregates by hash,
+    map side first.
+    """
+    if cols is not None:
+        legacy = legacy.select("seq", *[c for c in cols if c != "seq"])
+    return legacy.distinct()

@@ -116,9 +116,15 @@ def validate_log(log: DataFrame, record: T.StructType = TXN_PAYLOAD,
     return judged.select(*[F.col(c) for c in log.columns], "reason", *[typed(f) for f in record.fields])
 
 
-def distinct_records(df: DataFrame, id_cols: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
-    """One row per log record: whole-row copies share (topic, partition, offset)."""
-    return df.dropDuplicates(list(id_cols))
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per log record.
+
+    Rows sharing (topic, partition, offset) are whole-row copies, so they
+    agree on every projected column: a distinct over the columns in hand
+    (which must include the record id) is exact, hash-based and partially
+    aggregated map side.
+    """
+    return df.distinct()
 
 
 def ingest_json_log(log: DataFrame, record: T.StructType, time_field: str | None = None) -> DataFrame:

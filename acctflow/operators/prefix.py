@@ -43,7 +43,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     within = d.withColumn("_within", F.sum(value).over(inside))
     cond = reduce(lambda a, b: a & b,
                   [within[k].eqNullSafe(carried[f"_c_{k}"]) for k in keys]
-                  + [within["_bucket"] == carried["_c_bucket"]])
+                  + [within["_bucket"].eqNullSafe(carried["_c_bucket"])])
     joined = within.join(carried, cond, "inner")
     return (joined.withColumn(out, (F.col("_carry") + F.col("_within")).cast("bigint"))
                   .drop("_bucket", "_within", "_carry", "_c_bucket", *[f"_c_{k}" for k in keys]))

@@ -25,42 +25,42 @@ from acctflow.sinks import snapshots
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime balance per customer."""
-    return totals.customer_totals(inputs.legacy(spark, data_dir))
+    return totals.customer_totals(inputs.legacy(spark, data_dir, "customer", "amount"))
 
 
 def window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per customer per 30-day tumbling window."""
-    return totals.window_totals(inputs.legacy(spark, data_dir))
+    return totals.window_totals(inputs.legacy(spark, data_dir, "customer", "amount", "occurred"))
 
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per customer per UTC calendar month."""
-    return totals.monthly_totals(inputs.legacy(spark, data_dir))
+    return totals.monthly_totals(inputs.legacy(spark, data_dir, "customer", "amount", "occurred"))
 
 
 def current_window_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend so far in the window holding the latest event time; 0 when none."""
-    return totals.current_window_spend(inputs.legacy(spark, data_dir))
+    return totals.current_window_spend(inputs.legacy(spark, data_dir, "customer", "amount", "occurred"))
 
 
 def top_spenders_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten highest-spending customers per 30-day window."""
-    return totals.top_spenders_per_window(inputs.legacy(spark, data_dir))
+    return totals.top_spenders_per_window(inputs.legacy(spark, data_dir, "customer", "amount", "occurred"))
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals changelog: balance after every transaction in arrival order."""
-    return changelog.running_totals(inputs.legacy(spark, data_dir))
+    return changelog.running_totals(inputs.legacy(spark, data_dir, "customer", "amount"))
 
 
 def window_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windowed changelog: spend in the row's own window after every transaction."""
-    return changelog.window_running_totals(inputs.legacy(spark, data_dir))
+    return changelog.window_running_totals(inputs.legacy(spark, data_dir, "customer", "amount", "occurred"))
 
 
 def trailing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction, the customer's spend in the trailing 30 days of event time."""
-    return changelog.trailing_spend(inputs.legacy(spark, data_dir))
+    return changelog.trailing_spend(inputs.legacy(spark, data_dir, "customer", "amount", "occurred"))
 
 
 def with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def category_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     Amounts are summed per (code, month) before the lookup join, so the join
     sees one row per code and month instead of one per transaction.
     """
-    pre = (inputs.legacy(spark, data_dir)
+    pre = (inputs.legacy(spark, data_dir, "amount", "category", "occurred")
            .groupBy("category", utc_month(F.col("occurred")).alias("month"))
            .agg(F.sum(F.col("amount").cast("bigint")).alias("total")))
     named = cat.enrich_categories(pre, inputs.labels(spark, data_dir))
@@ -113,7 +113,7 @@ def category_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime spend per current label (pre-aggregated per code)."""
-    pre = (inputs.legacy(spark, data_dir).filter(F.col("customer").isNotNull())
+    pre = (inputs.legacy(spark, data_dir, "customer", "amount", "category").filter(F.col("customer").isNotNull())
            .groupBy("customer", "category").agg(F.sum(F.col("amount").cast("bigint")).alias("total")))
     named = cat.enrich_categories(pre, inputs.labels(spark, data_dir))
     return named.groupBy("customer", "category").agg(F.sum("total").cast("bigint").alias("total"))

@@ -22,9 +22,10 @@ def total_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(prepare(spark), table_path(data_dir, "total_log"))
 
 
-def legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Legacy extract rows once each (whole-row copies removed)."""
-    return distinct_legacy(read_legacy(prepare(spark), table_path(data_dir, "legacy_txn")))
+def legacy(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Legacy extract rows once each (whole-row copies removed), with `seq`
+    and `cols` (all columns when none are named)."""
+    return distinct_legacy(read_legacy(prepare(spark), table_path(data_dir, "legacy_txn")), cols or None)
 
 
 def counted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,20 +56,20 @@ def _publish_changelog(spark: SparkSession, records_of, rows: DataFrame, name: s
 
 def publish_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the totals changelog to the customer-total log."""
-    rows = changelog.running_totals(inputs.legacy(spark, data_dir))
+    rows = changelog.running_totals(inputs.legacy(spark, data_dir, "customer", "amount"))
     return _publish_changelog(spark, publish.total_records, rows, "customer-total-log", folder)
 
 
 def publish_window_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the windowed changelog keyed by customer and window start."""
-    rows = changelog.window_running_totals(inputs.legacy(spark, data_dir))
+    rows = changelog.window_running_totals(inputs.legacy(spark, data_dir, "customer", "amount", "occurred"))
     return _publish_changelog(spark, lambda r, b: publish.rolling_total_records(r, b, key="window"),
                               rows, "rolling-total-log", folder)
 
 
 def publish_window_totals_by_customer(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the windowed changelog keyed by customer alone."""
-    rows = changelog.window_running_totals(inputs.legacy(spark, data_dir))
+    rows = changelog.window_running_totals(inputs.legacy(spark, data_dir, "customer", "amount", "occurred"))
     return _publish_changelog(spark, lambda r, b: publish.rolling_total_records(r, b, key="customer"),
                               rows, "rolling-total-log-by-customer", folder)
 
