@@ -43,6 +43,16 @@ _JSON_OPTIONS = {
 }
 
 
+# JSON white space.
+_BLANKS = " \t\r\n"
+
+
+def _braced(raw: Column) -> Column:
+    """True when the text, JSON white space aside, starts with '{' and ends with '}'."""
+    t = F.trim(raw, F.lit(_BLANKS))
+    return t.startswith("{") & t.endswith("}")
+
+
 def _text_schema(record: T.StructType) -> T.StructType:
     fields = [T.StructField(f.name, T.StringType()) for f in record.fields]
     return T.StructType(fields + [T.StructField("_corrupt", T.StringType())])
@@ -74,7 +84,7 @@ def validate_log(log: DataFrame, record: T.StructType = TXN_PAYLOAD,
         F.inline(F.array(F.struct(
             F.from_json(raw, _text_schema(record), _JSON_OPTIONS).alias("_j"),
             F.json_object_keys(raw).alias("_keys"),
-            raw.rlike(r"^\s*\{[\s\S]*\}\s*$").alias("_braced")))))
+            _braced(raw).alias("_braced")))))
     fields = parsed.select(
         "*", *[F.col(f"_j.{f.name}").alias(f"_t_{f.name}") for f in record.fields])
     numbers = fields.select(
@@ -172,8 +182,7 @@ def unknown_payload_fields(log: DataFrame, known: Sequence[str] = TXN_FIELDS) ->
     recs = distinct_records(log.select("topic", "partition", "offset", "value"))
     raw = F.col("value").cast("string")
     parsed = F.from_json(raw, T.StructType([T.StructField("_corrupt", T.StringType())]), _JSON_OPTIONS)
-    objects = recs.filter(parsed.isNotNull() & parsed["_corrupt"].isNull()
-                          & raw.rlike(r"^\s*\{[\s\S]*\}\s*$"))
+    objects = recs.filter(parsed.isNotNull() & parsed["_corrupt"].isNull() & _braced(raw))
     names = objects.select(F.explode(F.array_distinct(F.json_object_keys(raw))).alias("field"))
     known_arr = F.array(*[F.lit(k) for k in known])
     return (names.filter(~F.array_contains(known_arr, F.col("field")))
