@@ -29,16 +29,16 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 def append_batch(spark: SparkSession, records: DataFrame, folder: str, batch_id: str | int) -> bool:
     """Append `records` (log columns) as batch `batch_id`; False if it was already there.
 
-    Records are clustered by log partition and sorted by offset within
-    each file, as a log stores them.
+    Each write task sorts its records by (log partition, offset), as a log
+    stores them; the write needs no shuffle, so a large batch is written by
+    as many tasks as it has partitions.
     """
     target = batch_path(folder, batch_id)
     if files.exists(spark, target):
         return False
     staged = files.staging_path(folder)
     out = records.select(*[F.col(f.name).cast(f.dataType) for f in LOG.fields])
-    (out.repartition("partition").sortWithinPartitions("partition", "offset")
-        .write.parquet(staged))
+    out.sortWithinPartitions("partition", "offset").write.parquet(staged)
     return files.commit(spark, staged, target)
 
 

@@ -48,12 +48,24 @@ def judged_stream(spark: SparkSession, log_path: str, max_files: int | None = No
             .withColumn("delivery_id", delivery_id(F.col("headers"))))
 
 
-def once_per_record(stream: DataFrame) -> DataFrame:
+# How long after its append time a copy or retry of a record may still
+# arrive. None keeps every identity in state for good, so a retry is caught
+# however late it comes; a bound such as "7 days" lets state expire.
+DEDUP_HORIZON: str | None = None
+
+
+def _drop_repeats(stream: DataFrame, cols: list[str], horizon: str | None) -> DataFrame:
+    if horizon is None:
+        return stream.dropDuplicates(cols)
+    return stream.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(cols)
+
+
+def once_per_record(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     """Whole-row copies pass once (state: the ids of records seen)."""
-    return stream.dropDuplicates(RECORD_ID)
+    return _drop_repeats(stream, RECORD_ID, horizon or DEDUP_HORIZON)
 
 
-def once_per_delivery(stream: DataFrame) -> DataFrame:
+def once_per_delivery(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     """Accepted records pass once per delivery identity, other records once per
     record id; the seen identities live in the checkpointed state store.
 
@@ -64,7 +76,7 @@ def once_per_delivery(stream: DataFrame) -> DataFrame:
                    F.concat(F.lit("d:"), F.hex("delivery_id"))).otherwise(
         F.concat_ws(":", F.lit("r"), F.col("topic"), F.col("partition").cast("string"),
                     F.col("offset").cast("string")))
-    return stream.withColumn("_ident", ident).dropDuplicates(["_ident"]).drop("_ident")
+    return _drop_repeats(stream.withColumn("_ident", ident), ["_ident"], horizon or DEDUP_HORIZON).drop("_ident")
 
 
 def accepted_columns(df: DataFrame) -> DataFrame:

@@ -170,3 +170,53 @@ def test_enriched_stream_equals_as_of_arrival_batch(spark, logs):
     txn = counted_transactions(read_log(spark, logs["txn_table"])).withColumnRenamed("timestamp", "arrival")
     expected = cat.enrich_as_of_arrival(txn, cat.category_updates(read_log(spark, logs["cat_table"])))
     assert_same(spark_rows(got), spark_rows(expected.select("customer", "amount", "category", "occurred")))
+
+
+def write_records(folder: str, batches: list[list[tuple]]) -> None:
+    """One parquet file per micro-batch of (partition, offset, value, delivery_id, append ms)."""
+    import pandas as pd
+    import pyarrow as pa
+
+    os.makedirs(folder, exist_ok=True)
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32()),
+                        ("headers", pa.list_(pa.struct([("key", pa.string()), ("value", pa.binary())])))])
+    for i, batch in enumerate(batches):
+        rows = [{"key": b"dean", "value": v, "topic": "transaction-topic", "partition": p, "offset": o,
+                 "timestamp": pd.Timestamp(ts, unit="ms", tz="UTC"), "timestampType": 0,
+                 "headers": [] if d is None else [{"key": "delivery_id", "value": d}]}
+                for p, o, v, d, ts in batch]
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def payload(amount: int, occurred: int) -> bytes:
+    # A made-up transaction for the test.
+    return ('{"customer":"dean","amount":%d,"category":null,"occurred":%d}' % (amount, occurred)).encode()
+
+
+def test_late_records_are_dropped_once_the_watermark_passes(spark, logs):
+    folder = fresh(logs, "late")
+    write_records(folder, [[(0, 0, payload(1, 1000), None, 1000)], [(0, 1, payload(10, 500000), None, 500000)],
+                           [(0, 2, payload(100, 2000), None, 500001)], [(0, 3, payload(1000, 3000), None, 500002)]])
+    table = fresh(logs, "late-table")
+    jobs.stream_window_totals(spark, folder, table, fresh(logs, "ck"), lateness="60 seconds",
+                              size_ms=30000, max_files=1)
+    got = {r["window_start"]: r["total"]
+           for r in snapshots.read_current(spark, table, "customer string, window_start bigint, "
+                                                         "window_end bigint, total bigint").collect()}
+    assert got == {0: 101, 480000: 10}
+
+
+def test_retry_in_a_later_micro_batch_passes_once(spark, logs):
+    folder = fresh(logs, "retry")
+    write_records(folder, [[(0, 0, payload(5, 1), b"p-0", 1), (0, 1, payload(5, 1), b"p-1", 2)],
+                           [(0, 2, payload(5, 1), b"p-0", 3)]])
+    out = fresh(logs, "retry-out")
+    jobs.stream_drop_redeliveries(spark, folder, out, fresh(logs, "ck"), max_files=1)
+    assert sorted(r["offset"] for r in spark.read.parquet(out).collect()) == [0, 1]
+    table = fresh(logs, "retry-balances")
+    jobs.stream_upsert_totals_table(spark, folder, table, fresh(logs, "ck"), max_files=1)
+    assert snapshots.read_current(spark, table, "customer string, total bigint").collect()[0]["total"] == 10
