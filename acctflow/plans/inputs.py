@@ -15,11 +15,11 @@ def txn_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_log(prepare(spark), table_path(data_dir, "category_log"))
+    return read_log(prepare(spark), table_path(data_dir, "category_log"), spread=False)
 
 
 def total_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_log(prepare(spark), table_path(data_dir, "total_log"))
+    return read_log(prepare(spark), table_path(data_dir, "total_log"), spread=False)
 
 
 def legacy(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
