@@ -62,3 +62,14 @@ def current_rolling_totals(log: DataFrame, size_ms: int = WINDOW_MS) -> DataFram
     return live.select(windowed_key_customer(F.col("key")).alias("customer"),
                        ws.alias("window_start"), (ws + F.lit(size_ms)).alias("window_end"),
                        bytes_to_long(F.col("value")).alias("total"))
+
+
+def latest_state(changelog: DataFrame, keys: list[str], order: str, value: str) -> DataFrame:
+    """Collapse any changelog to its current table: per `keys`, the `value` of
+    the row latest in `order`; a null latest value deletes the key.
+
+    Aggregated with `max_by`, which combines partially in each task, so a
+    hot key costs one row per task in the shuffle.
+    """
+    latest = changelog.groupBy(*keys).agg(F.max_by(F.col(value), F.col(order)).alias(value))
+    return latest.filter(F.col(value).isNotNull())
