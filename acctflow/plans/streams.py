@@ -45,7 +45,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.stream_drop_redeliveries(spark, _log(data_dir, "txn_log"), out, ck)
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp, " \
              "headers array<struct<key:string,value:binary>>"
-    return spark.read.schema(schema).parquet(out)
+    return read_table_folder(spark, out, schema)
 
 
 def stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,23 +109,33 @@ def stream_window_running_totals(spark: SparkSession, data_dir: str) -> DataFram
         "partition", "offset", "customer", "window_start", "window_end", "total")
 
 
+def _counted(spark: SparkSession, data_dir: str) -> str:
+    """Quarantine bad records and count each delivery once; returns the counted folder."""
+    log = _log(data_dir, "txn_log")
+    counted = work_path(spark, "counted")
+    q1 = jobs.stream_rejected_transactions(spark, log, work_path(spark, "quarantine"),
+                                           work_path(spark, "checkpoint"), wait=False)
+    q2 = jobs.count_into(spark, log, counted, work_path(spark, "checkpoint"), wait=False)
+    jobs.finish(q1)
+    jobs.finish(q2)
+    return counted
+
+
 def customer_total_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals job: validate, quarantine, count each delivery once, and
     publish every customer's running total to the customer-total log."""
-    log = _log(data_dir, "txn_log")
+    counted = _counted(spark, data_dir)
     out, pub = work_path(spark, "totals-changelog"), work_path(spark, "customer-total-log")
-    jobs.stream_rejected_transactions(spark, log, work_path(spark, "quarantine"), work_path(spark, "checkpoint"))
-    jobs.stream_totals_per_record(spark, log, out, work_path(spark, "checkpoint"), counted=True, publish_to=pub)
+    jobs.stream_totals_per_record(spark, counted, out, work_path(spark, "checkpoint"), counted=True, publish_to=pub)
     return read_table_folder(spark, out, _CHANGES).select("partition", "offset", "customer", "total")
 
 
 def rolling_total_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling totals job: as the totals job, per 30-day window, published
     keyed by customer and window start."""
-    log = _log(data_dir, "txn_log")
+    counted = _counted(spark, data_dir)
     out, pub = work_path(spark, "window-changelog"), work_path(spark, "rolling-total-log")
-    jobs.stream_rejected_transactions(spark, log, work_path(spark, "quarantine"), work_path(spark, "checkpoint"))
-    jobs.stream_totals_per_record(spark, log, out, work_path(spark, "checkpoint"), by_window=True,
+    jobs.stream_totals_per_record(spark, counted, out, work_path(spark, "checkpoint"), by_window=True,
                                   counted=True, publish_to=pub)
     return read_table_folder(spark, out, _WINDOW_CHANGES).select(
         "partition", "offset", "customer", "window_start", "window_end", "total")
@@ -133,9 +143,9 @@ def rolling_total_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_txn_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted transactions with the label in force at arrival, published as JSON."""
+    counted = _counted(spark, data_dir)
     pub = work_path(spark, "enhanced-transaction-log")
-    jobs.enriched_txn_stream(spark, _log(data_dir, "txn_log"), _log(data_dir, "category_log"), pub,
-                             work_path(spark, "quarantine-log"), work_path(spark, "checkpoint"))
+    jobs.enriched_txn_stream(spark, counted, _log(data_dir, "category_log"), pub, work_path(spark, "checkpoint"))
     recs = read_log_folder(spark, pub)
     payload = F.from_json(F.col("value").cast("string"),
                           "customer string, amount int, category string, occurred bigint")

@@ -39,3 +39,11 @@ def commit(spark: SparkSession, staged: str, target: str) -> bool:
     _, s = _fs(spark, staged)
     fs.mkdirs(t.getParent())
     return bool(fs.rename(s, t))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (a marker whose name carries its content)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p.getParent())
+        fs.create(p, False).close()

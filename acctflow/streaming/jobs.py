@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from acctflow.functions.headers import delivery_id
 from acctflow.functions.windows import event_time, window_start
 from acctflow.operators import categories as cat
-from acctflow.operators.dedup import first_per_identity
 from acctflow.operators.ingest import validate_log
 from acctflow.operators.publish import enriched_records, rolling_total_records, total_records
 from acctflow.schemas import TXN_PAYLOAD, WINDOW_MS
 from acctflow.sinks import snapshots
 from acctflow.sinks.log_folder import append_batch, append_table_batch
 from acctflow.sources.tables import read_log, stream_log
+from acctflow.streaming.delivery import earliest_per_identity, first_deliveries, identity
 from acctflow.streaming.state import per_record_totals
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -41,9 +41,16 @@ def run_available(writer, checkpoint: str, wait: bool | None = None) -> Streamin
     return finish(q) if (WAIT if wait is None else wait) else q
 
 
-def judged_stream(spark: SparkSession, log_path: str, max_files: int | None = None) -> DataFrame:
-    """The transaction log as a stream with `reason`, typed fields and delivery id."""
-    log = stream_log(spark, log_path, max_files)
+def judged_stream(spark: SparkSession, log_path: str, max_files: int | None = None,
+                  horizon: str | None = None) -> DataFrame:
+    """The transaction log as a stream, one row per record, with `reason`,
+    typed fields and delivery id.
+
+    Copies are dropped before validation: the dedup's hash exchange spreads
+    the records over all tasks, so the JSON parse runs in parallel however
+    few files a micro-batch holds.
+    """
+    log = once_per_record(stream_log(spark, log_path, max_files), horizon)
     return (validate_log(log, TXN_PAYLOAD, "occurred")
             .withColumn("delivery_id", delivery_id(F.col("headers"))))
 
@@ -65,20 +72,6 @@ def once_per_record(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     return _drop_repeats(stream, RECORD_ID, horizon or DEDUP_HORIZON)
 
 
-def once_per_delivery(stream: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Accepted records pass once per delivery identity, other records once per
-    record id; the seen identities live in the checkpointed state store.
-
-    Across micro-batches the first delivery seen wins, which is the earliest
-    when micro-batches arrive in arrival order.
-    """
-    ident = F.when(F.col("reason").isNull() & F.col("delivery_id").isNotNull(),
-                   F.concat(F.lit("d:"), F.hex("delivery_id"))).otherwise(
-        F.concat_ws(":", F.lit("r"), F.col("topic"), F.col("partition").cast("string"),
-                    F.col("offset").cast("string")))
-    return _drop_repeats(stream.withColumn("_ident", ident), ["_ident"], horizon or DEDUP_HORIZON).drop("_ident")
-
-
 def accepted_columns(df: DataFrame) -> DataFrame:
     return df.filter(F.col("reason").isNull()).select(
         "partition", "offset", F.col("timestamp").alias("arrival"), "customer", "amount",
@@ -90,13 +83,53 @@ def rejected_columns(df: DataFrame) -> DataFrame:
         "partition", "offset", F.col("timestamp").alias("arrival"), "value", "reason")
 
 
+COUNTED_FIELDS = ["customer", "amount", "category", "occurred"]
+COUNTED_SCHEMA = ("timestamp timestamp, partition int, offset bigint, customer string, amount int, "
+                  "category string, occurred bigint")
+
+
+def counted_stream(spark: SparkSession, log_path: str, checkpoint: str,
+                   sink: Callable[[DataFrame, int], None], max_files: int | None = None,
+                   wait: bool | None = None) -> StreamingQuery:
+    """Accepted records, each delivery identity once as its earliest delivery.
+
+    `sink(rows, batch_id)` receives each micro-batch's newly counted records
+    (timestamp, partition, offset, customer, amount, category, occurred).
+    """
+    accepted = judged_stream(spark, log_path, max_files).filter(F.col("reason").isNull())
+    agg = earliest_per_identity(accepted, COUNTED_FIELDS, identity(accepted_only=True))
+    marks = f"{checkpoint.rstrip('/')}/_marks"
+    return run_available(agg.writeStream.outputMode("update")
+                         .foreachBatch(first_deliveries(sink, marks, COUNTED_FIELDS)), checkpoint, wait)
+
+
+def count_into(spark: SparkSession, log_path: str, counted: str, checkpoint: str,
+               max_files: int | None = None, wait: bool | None = None) -> StreamingQuery:
+    """Append each micro-batch's counted records to the table folder `counted`."""
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        append_table_batch(rows.sparkSession, rows, counted, batch_id)
+    return counted_stream(spark, log_path, checkpoint, sink, max_files, wait)
+
+
+def read_counted(spark: SparkSession, counted: str, max_files: int | None = None) -> DataFrame:
+    """The counted-records folder as a stream, batch folders in commit order.
+
+    Each counted batch is committed whole by a rename, and a micro-batch here
+    takes every batch committed so far, so arrival order holds across
+    micro-batches (within one, the state function sorts). A file-count rate
+    limit could split a counted batch, so `max_files` is not applied; the
+    upstream counting query's trigger size bounds the work instead.
+    """
+    return spark.readStream.schema(COUNTED_SCHEMA).parquet(f"{counted.rstrip('/')}/batch-*")
+
+
 # --- ingestion -------------------------------------------------------------
 
 
 def read_transaction_stream(spark: SparkSession, log_path: str, out: str, checkpoint: str,
                             max_files: int | None = None) -> StreamingQuery:
     """Typed accepted transactions into a parquet table, from the earliest record."""
-    s = accepted_columns(once_per_record(judged_stream(spark, log_path, max_files)))
+    s = accepted_columns(judged_stream(spark, log_path, max_files))
     return run_available(s.writeStream.format("parquet").option("path", out).outputMode("append"),
                          checkpoint)
 
@@ -104,21 +137,27 @@ def read_transaction_stream(spark: SparkSession, log_path: str, out: str, checkp
 def stream_rejected_transactions(spark: SparkSession, log_path: str, out: str, checkpoint: str,
                                  max_files: int | None = None, wait: bool | None = None) -> StreamingQuery:
     """Quarantine table of records failing validation, appended each micro-batch."""
-    s = rejected_columns(once_per_record(judged_stream(spark, log_path, max_files)))
+    s = rejected_columns(judged_stream(spark, log_path, max_files))
     return run_available(s.writeStream.format("parquet").option("path", out).outputMode("append"),
                          checkpoint, wait)
 
 
 def stream_drop_redeliveries(spark: SparkSession, log_path: str, out: str, checkpoint: str,
                              max_files: int | None = None) -> StreamingQuery:
-    """Raw records with each delivery identity passing once."""
+    """Raw records with each delivery identity passing once, as its earliest delivery.
+
+    Records without a delivery id pass once per record id.
+    """
     log = stream_log(spark, log_path, max_files).withColumn("delivery_id", delivery_id(F.col("headers")))
-    ident = F.when(F.col("delivery_id").isNotNull(), F.concat(F.lit("d:"), F.hex("delivery_id"))).otherwise(
-        F.concat_ws(":", F.lit("r"), F.col("topic"), F.col("partition").cast("string"),
-                    F.col("offset").cast("string")))
-    s = (log.withColumn("_ident", ident).dropDuplicates(["_ident"])
-            .select("key", "value", "partition", "offset", "timestamp", "headers"))
-    return run_available(s.writeStream.format("parquet").option("path", out).outputMode("append"),
+    carry = ["key", "value", "headers"]
+    agg = earliest_per_identity(log, carry, identity(accepted_only=False))
+
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        append_table_batch(rows.sparkSession, rows.select("key", "value", "partition", "offset", "timestamp",
+                                                           "headers"), out, batch_id)
+
+    marks = f"{checkpoint.rstrip('/')}/_marks"
+    return run_available(agg.writeStream.outputMode("update").foreachBatch(first_deliveries(sink, marks, carry)),
                          checkpoint)
 
 
@@ -144,7 +183,7 @@ def _upsert_latest(table: str, keys: list[str]) -> Callable[[DataFrame, int], No
 def stream_totals(spark: SparkSession, log_path: str, table: str, checkpoint: str,
                   max_files: int | None = None) -> StreamingQuery:
     """Lifetime totals per customer as a current-state table (update mode)."""
-    s = accepted_columns(once_per_record(judged_stream(spark, log_path, max_files)))
+    s = accepted_columns(judged_stream(spark, log_path, max_files))
     agg = (s.filter(F.col("customer").isNotNull()).groupBy("customer")
             .agg(F.sum(F.col("amount").cast("bigint")).alias("total")))
     return run_available(agg.writeStream.outputMode("update").foreachBatch(_upsert_latest(table, ["customer"])),
@@ -161,7 +200,7 @@ def stream_window_totals(spark: SparkSession, log_path: str, table: str, checkpo
     `lateness`) is dropped, and a window's state is released once the
     watermark passes its end.
     """
-    s = accepted_columns(once_per_record(judged_stream(spark, log_path, max_files)))
+    s = accepted_columns(judged_stream(spark, log_path, max_files))
     s = s.filter(F.col("customer").isNotNull())
     if lateness is None:
         grouped = s.groupBy("customer", window_start(F.col("occurred"), size_ms).alias("window_start"))
@@ -179,25 +218,23 @@ def stream_window_totals(spark: SparkSession, log_path: str, table: str, checkpo
 
 def stream_upsert_totals_table(spark: SparkSession, log_path: str, table: str, checkpoint: str,
                                max_files: int | None = None) -> StreamingQuery:
-    """Balance table merged with each micro-batch's sums (counted records only).
+    """Balance table merged with each micro-batch's sums of counted records.
 
-    The stream itself is stateless apart from delivery dedup; the table is
-    the state. Its version is the micro-batch id, so a replay adds nothing.
+    The table's version is the micro-batch id, so a replayed batch adds
+    nothing; each delivery identity is counted once (its earliest delivery).
     """
-    s = accepted_columns(once_per_delivery(judged_stream(spark, log_path, max_files)))
-    s = s.filter(F.col("customer").isNotNull())
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        sp = batch.sparkSession
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        sp = rows.sparkSession
         if batch_id in snapshots.versions(sp, table):
             return
-        delta = batch.groupBy("customer").agg(F.sum(F.col("amount").cast("bigint")).alias("_d"))
+        delta = (rows.filter(F.col("customer").isNotNull()).groupBy("customer")
+                     .agg(F.sum(F.col("amount").cast("bigint")).alias("_d")))
         current = snapshots.read_current(sp, table, "customer string, total bigint")
         merged = current.join(delta, "customer", "full_outer").select(
             "customer", (F.coalesce("total", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("total"))
         snapshots.write_version(sp, merged, table, batch_id)
 
-    return run_available(s.writeStream.foreachBatch(merge), checkpoint)
+    return counted_stream(spark, log_path, checkpoint, merge, max_files)
 
 
 def stream_category_table(spark: SparkSession, log_path: str, table: str, checkpoint: str,
@@ -257,12 +294,16 @@ def stream_totals_per_record(spark: SparkSession, log_path: str, out: str, check
     `publish_to` also published to a compacted total log (customer key, or
     customer and window key with `by_window`). Both writes are keyed by the
     micro-batch id, so a replayed batch writes nothing twice. With
-    `counted`, each delivery identity counts once.
+    `counted`, `log_path` is a counted-records folder (see `count_into`), in
+    which each delivery identity appears once.
     """
-    judged = judged_stream(spark, log_path, max_files)
-    s = once_per_delivery(judged) if counted else once_per_record(judged)
-    s = (s.filter(F.col("reason").isNull() & F.col("customer").isNotNull())
-          .select("partition", "offset", "timestamp", "customer", "amount", "occurred"))
+    if counted:
+        # `log_path` is a folder of counted records written by `count_into`.
+        s = read_counted(spark, log_path, max_files).filter(F.col("customer").isNotNull())
+    else:
+        s = judged_stream(spark, log_path, max_files).filter(
+            F.col("reason").isNull() & F.col("customer").isNotNull())
+    s = s.select("partition", "offset", "timestamp", "customer", "amount", "occurred")
     keys = ["customer"]
     if by_window:
         s = s.withColumn("window_start", window_start(F.col("occurred")))
@@ -289,39 +330,26 @@ def stream_totals_per_record(spark: SparkSession, log_path: str, out: str, check
     return run_available(changes.writeStream.foreachBatch(write), checkpoint, wait)
 
 
-def enriched_txn_stream(spark: SparkSession, log_path: str, category_path: str, log_folder: str,
-                        quarantine: str | None, checkpoint: str, max_files: int | None = None,
+def enriched_txn_stream(spark: SparkSession, counted: str, category_path: str, log_folder: str,
+                        checkpoint: str, max_files: int | None = None,
                         wait: bool | None = None) -> StreamingQuery:
-    """Counted transactions with the label in force at arrival, to the enhanced log.
+    """Counted records with the label in force at arrival, to the enhanced log.
 
-    Each micro-batch re-reads the category log, so labels appended while the
-    stream runs are seen; the as-of-arrival rule makes a replayed batch give
-    the same rows. Rejected records go to the quarantine log folder.
+    Reads a counted-records folder (see `count_into`). Each micro-batch
+    re-reads the category log, so labels appended while the stream runs are
+    seen; the as-of-arrival rule makes a replayed batch give the same rows.
     """
-    s = once_per_delivery(judged_stream(spark, log_path, max_files))
+    s = read_counted(spark, counted, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        batch.persist()
-        try:
-            bad = rejected_columns(batch)
-            if quarantine is not None:
-                append_batch(sp, bad.select(F.lit(None).cast("binary").alias("key"), "value",
-                                        F.lit("quarantine").alias("topic"), "partition", "offset",
-                                        F.col("arrival").alias("timestamp"), F.lit(0).alias("timestampType"),
-                                        F.array(F.struct(F.lit("reason").alias("key"),
-                                                         F.encode("reason", "UTF-8").alias("value"))).alias("headers")),
-                             quarantine, batch_id)
-            ok = accepted_columns(batch)
-            updates = cat.category_updates(read_log(sp, category_path, spread=False))
-            named = cat.enrich_as_of_arrival(ok, updates)
-            src = named.select("customer", "amount", "category", "occurred",
-                               F.col("arrival").alias("_arrival"), F.col("partition").alias("_src_partition"),
-                               F.col("offset").alias("_src_offset"))
-            recs = enriched_records(src, 0, seq=None, keep=("_arrival", "_src_partition", "_src_offset"))
-            append_batch(sp, _publish_offsets(recs, batch_id), log_folder, batch_id)
-        finally:
-            batch.unpersist()
+        updates = cat.category_updates(read_log(sp, category_path, spread=False))
+        named = cat.enrich_as_of_arrival(batch.withColumnRenamed("timestamp", "arrival"), updates)
+        src = named.select("customer", "amount", "category", "occurred",
+                           F.col("arrival").alias("_arrival"), F.col("partition").alias("_src_partition"),
+                           F.col("offset").alias("_src_offset"))
+        recs = enriched_records(src, 0, seq=None, keep=("_arrival", "_src_partition", "_src_offset"))
+        append_batch(sp, _publish_offsets(recs, batch_id), log_folder, batch_id)
 
     return run_available(s.writeStream.foreachBatch(write), checkpoint, wait)
 
@@ -329,7 +357,7 @@ def enriched_txn_stream(spark: SparkSession, log_path: str, category_path: str,
 def stream_enrich(spark: SparkSession, log_path: str, category_path: str, out: str, checkpoint: str,
                   max_files: int | None = None) -> StreamingQuery:
     """Accepted transactions enriched with the category table as of each micro-batch."""
-    s = accepted_columns(once_per_record(judged_stream(spark, log_path, max_files)))
+    s = accepted_columns(judged_stream(spark, log_path, max_files))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession

@@ -30,6 +30,10 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "item"):
         return v.item()
     return v

@@ -131,12 +131,13 @@ def test_stream_category_table_equals_batch(spark, logs):
     assert_same(spark_rows(jobs.current_category_table(spark, table)), spark_rows(expected))
 
 
-def test_stream_drop_redeliveries_passes_each_identity_once(spark, logs):
+def test_stream_drop_redeliveries_equals_batch(spark, logs):
     out = fresh(logs, "first")
     jobs.stream_drop_redeliveries(spark, logs["txn"], out, fresh(logs, "ck"), max_files=1)
-    got = spark.read.parquet(out)
-    expected = drop_redeliveries(read_log(spark, logs["txn_table"]))
-    assert got.count() == expected.count()
+    got = read_table_folder(spark, out, "key binary, value binary, partition int, offset bigint, "
+                                        "timestamp timestamp, headers array<struct<key:string,value:binary>>")
+    expected = drop_redeliveries(read_log(spark, logs["txn_table"])).select(*got.columns)
+    assert_same(spark_rows(got), spark_rows(expected))
     ids = delivery_id(F.col("headers"))
     assert got.filter(ids.isNotNull()).groupBy(ids).count().filter("count > 1").count() == 0
 
@@ -162,8 +163,9 @@ def test_app_restart_resumes_and_equals_rebuild(spark, logs, sf_small):
 
 
 def test_enriched_stream_equals_as_of_arrival_batch(spark, logs):
-    pub = fresh(logs, "enhanced")
-    jobs.enriched_txn_stream(spark, logs["txn"], logs["cat_table"], pub, None, fresh(logs, "ck"), max_files=1)
+    pub, counted = fresh(logs, "enhanced"), fresh(logs, "counted")
+    jobs.count_into(spark, logs["txn"], counted, fresh(logs, "ck"), max_files=1)
+    jobs.enriched_txn_stream(spark, counted, logs["cat_table"], pub, fresh(logs, "ck"), max_files=1)
     recs = read_log_folder(spark, pub)
     payload = F.from_json(F.col("value").cast("string"), "customer string, amount int, category string, occurred bigint")
     got = recs.select(payload.alias("p")).select("p.*")
@@ -216,7 +218,8 @@ def test_retry_in_a_later_micro_batch_passes_once(spark, logs):
                            [(0, 2, payload(5, 1), b"p-0", 3)]])
     out = fresh(logs, "retry-out")
     jobs.stream_drop_redeliveries(spark, folder, out, fresh(logs, "ck"), max_files=1)
-    assert sorted(r["offset"] for r in spark.read.parquet(out).collect()) == [0, 1]
+    got = read_table_folder(spark, out, "partition int, offset bigint")
+    assert sorted(r["offset"] for r in got.collect()) == [0, 1]
     table = fresh(logs, "retry-balances")
     jobs.stream_upsert_totals_table(spark, folder, table, fresh(logs, "ck"), max_files=1)
     assert snapshots.read_current(spark, table, "customer string, total bigint").collect()[0]["total"] == 10
