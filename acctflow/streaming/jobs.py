@@ -23,10 +23,6 @@ from acctflow.streaming.state import per_record_totals
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-# When False, jobs start their query and return at once (see `finish`).
-WAIT = True
-
-
 def finish(q: StreamingQuery) -> StreamingQuery:
     """Wait for an `availableNow` query to end and surface its failure."""
     q.awaitTermination()
@@ -35,24 +31,14 @@ def finish(q: StreamingQuery) -> StreamingQuery:
     return q
 
 
-def run_available(writer, checkpoint: str, wait: bool | None = None) -> StreamingQuery:
-    """Process everything available now, then stop; resumes from `checkpoint`."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    return finish(q) if (WAIT if wait is None else wait) else q
-
+def run_available(writer, checkpoint: str, wait: bool = True) -> StreamingQuery:
+    """Process everything available now, then stop; resumes from `checkpoint`.
 
-def judged_stream(spark: SparkSession, log_path: str, max_files: int | None = None,
-                  horizon: str | None = None) -> DataFrame:
-    """The transaction log as a stream, one row per record, with `reason`,
-    typed fields and delivery id.
-
-    Copies are dropped before validation: the dedup's hash exchange spreads
-    the records over all tasks, so the JSON parse runs in parallel however
-    few files a micro-batch holds.
+    With `wait=False` the query is returned running (see `finish`), so that
+    several queries can run side by side.
     """
-    log = once_per_record(stream_log(spark, log_path, max_files), horizon)
-    return (validate_log(log, TXN_PAYLOAD, "occurred")
-            .withColumn("delivery_id", delivery_id(F.col("headers"))))
+    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return finish(q) if wait else q
 
 
 # How long after its append time a copy or retry of a record may still
@@ -72,6 +58,20 @@ def once_per_record(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     return _drop_repeats(stream, RECORD_ID, horizon or DEDUP_HORIZON)
 
 
+def judged_stream(spark: SparkSession, log_path: str, max_files: int | None = None,
+                  horizon: str | None = None) -> DataFrame:
+    """The transaction log as a stream, one row per record, with `reason`,
+    typed fields and delivery id.
+
+    Copies are dropped before validation: the dedup's hash exchange spreads
+    the records over all tasks, so the JSON parse runs in parallel however
+    few files a micro-batch holds.
+    """
+    log = once_per_record(stream_log(spark, log_path, max_files), horizon)
+    return (validate_log(log, TXN_PAYLOAD, "occurred")
+            .withColumn("delivery_id", delivery_id(F.col("headers"))))
+
+
 def accepted_columns(df: DataFrame) -> DataFrame:
     return df.filter(F.col("reason").isNull()).select(
         "partition", "offset", F.col("timestamp").alias("arrival"), "customer", "amount",
@@ -90,7 +90,7 @@ COUNTED_SCHEMA = ("timestamp timestamp, partition int, offset bigint, customer s
 
 def counted_stream(spark: SparkSession, log_path: str, checkpoint: str,
                    sink: Callable[[DataFrame, int], None], max_files: int | None = None,
-                   wait: bool | None = None) -> StreamingQuery:
+                   wait: bool = True) -> StreamingQuery:
     """Accepted records, each delivery identity once as its earliest delivery.
 
     `sink(rows, batch_id)` receives each micro-batch's newly counted records
@@ -104,7 +104,7 @@ def counted_stream(spark: SparkSession, log_path: str, checkpoint: str,
 
 
 def count_into(spark: SparkSession, log_path: str, counted: str, checkpoint: str,
-               max_files: int | None = None, wait: bool | None = None) -> StreamingQuery:
+               max_files: int | None = None, wait: bool = True) -> StreamingQuery:
     """Append each micro-batch's counted records to the table folder `counted`."""
     def sink(rows: DataFrame, batch_id: int) -> None:
         append_table_batch(rows.sparkSession, rows, counted, batch_id)
@@ -135,7 +135,7 @@ def read_transaction_stream(spark: SparkSession, log_path: str, out: str, checkp
 
 
 def stream_rejected_transactions(spark: SparkSession, log_path: str, out: str, checkpoint: str,
-                                 max_files: int | None = None, wait: bool | None = None) -> StreamingQuery:
+                                 max_files: int | None = None, wait: bool = True) -> StreamingQuery:
     """Quarantine table of records failing validation, appended each micro-batch."""
     s = rejected_columns(judged_stream(spark, log_path, max_files))
     return run_available(s.writeStream.format("parquet").option("path", out).outputMode("append"),
@@ -171,8 +171,7 @@ def _upsert_latest(table: str, keys: list[str]) -> Callable[[DataFrame, int], No
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if snapshots.version_path(table, batch_id) in [snapshots.version_path(table, v)
-                                                       for v in snapshots.versions(spark, table)]:
+        if batch_id in snapshots.versions(spark, table):
             return
         current = snapshots.read_current(spark, table, batch.schema)
         kept = current.join(batch.select(*keys), keys, "left_anti")
@@ -276,7 +275,8 @@ def _publish_offsets(records: DataFrame, batch_id: int) -> DataFrame:
 
     `(batch_id << 32) + n`, where n numbers the batch's records of one log
     partition in arrival order: unique within the partition, and rising
-    for every key across batches.
+    for every key across batches. Numbering runs once per output log
+    partition, the unit a log appends to in order anyway.
     """
     w = Window.partitionBy("partition").orderBy("_arrival", "_src_partition", "_src_offset")
     return (records.drop("offset").withColumn("offset", (F.lit(batch_id).cast("bigint") * F.lit(1 << 32))
@@ -287,7 +287,7 @@ def _publish_offsets(records: DataFrame, batch_id: int) -> DataFrame:
 def stream_totals_per_record(spark: SparkSession, log_path: str, out: str, checkpoint: str,
                              by_window: bool = False, counted: bool = False,
                              publish_to: str | None = None, max_files: int | None = None,
-                             wait: bool | None = None) -> StreamingQuery:
+                             wait: bool = True) -> StreamingQuery:
     """One total per accepted record with a customer, in arrival order.
 
     Each micro-batch's rows are appended to the table folder `out`, and with
@@ -332,7 +332,7 @@ def stream_totals_per_record(spark: SparkSession, log_path: str, out: str, check
 
 def enriched_txn_stream(spark: SparkSession, counted: str, category_path: str, log_folder: str,
                         checkpoint: str, max_files: int | None = None,
-                        wait: bool | None = None) -> StreamingQuery:
+                        wait: bool = True) -> StreamingQuery:
     """Counted records with the label in force at arrival, to the enhanced log.
 
     Reads a counted-records folder (see `count_into`). Each micro-batch
