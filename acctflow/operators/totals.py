@@ -74,3 +74,23 @@ def top_spenders_per_window(txn: DataFrame, k: int = 10, size_ms: int = WINDOW_M
     return (totals.withColumn("rank", F.row_number().over(w))
                   .filter(F.col("rank") <= k)
                   .select("window_start", "rank", "customer", "total"))
+
+
+def daily_spend(txn: DataFrame) -> DataFrame:
+    """Spend and record count per customer per UTC day of event time."""
+    day = F.to_date(F.timestamp_millis(F.col("occurred")))
+    return (_with_customer(txn).groupBy("customer", day.alias("day"))
+            .agg(_total(), F.count(F.lit(1)).alias("records")))
+
+
+def activity_summary(txn: DataFrame) -> DataFrame:
+    """Per customer: records, balance, first and last event time and arrival.
+
+    Input has customer, amount, occurred and the log append `timestamp`. All
+    parts combine partially in each task, so a hot customer shuffles one row
+    per task.
+    """
+    return _with_customer(txn).groupBy("customer").agg(
+        F.count(F.lit(1)).alias("records"), _total(),
+        F.min("occurred").alias("first_occurred"), F.max("occurred").alias("last_occurred"),
+        F.min("timestamp").alias("first_arrival"), F.max("timestamp").alias("last_arrival"))

@@ -181,6 +181,17 @@ def log_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.window_totals(inputs.counted(spark, data_dir))
 
 
+def daily_spend_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per customer per UTC day of event time, for account statements."""
+    return totals.daily_spend(inputs.counted(spark, data_dir))
+
+
+def customer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: records, balance, first/last event and arrival, to spot
+    dormant accounts and late feeds."""
+    return totals.activity_summary(inputs.counted(spark, data_dir))
+
+
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that arrived after their 30-day event window closed."""
     return reports.late_records(inputs.counted(spark, data_dir))

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from acctflow.operators import categories as cat
 from acctflow.operators import changelog, totals
 from acctflow.operators.compaction import latest_state
 from acctflow.plans import batch, inputs

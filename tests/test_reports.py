@@ -200,3 +200,25 @@ def test_generic_ingestion_types_by_caller_schema(spark, sf_small):
                           & F.col("amount").between(-(2 ** 31), 2 ** 31 - 1))
     assert_same(spark_rows(in_range.select("partition", "offset", "customer", "occurred")),
                 spark_rows(typed.select("partition", "offset", "customer", "occurred")))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_daily_spend_and_activity_summary(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    daily = defaultdict(lambda: [0, 0])
+    summary = {}
+    for r, (customer, amount, _, occurred) in brute.counted(pdf_of(d, "txn_log")):
+        if customer is None:
+            continue
+        day = brute.utc(occurred).date()
+        daily[(customer, day)][0] += amount
+        daily[(customer, day)][1] += 1
+        s = summary.setdefault(customer, [0, 0, occurred, occurred, r.timestamp, r.timestamp])
+        s[0] += 1
+        s[1] += amount
+        s[2], s[3] = min(s[2], occurred), max(s[3], occurred)
+        s[4], s[5] = min(s[4], r.timestamp), max(s[5], r.timestamp)
+    assert_same(spark_rows(batch.daily_spend_by_customer(spark, d)),
+                rows((c, day, t, n) for (c, day), (t, n) in daily.items()))
+    assert_same(spark_rows(batch.customer_activity_summary(spark, d)),
+                rows((c, *v) for c, v in summary.items()))
