@@ -27,17 +27,18 @@ DEFAULTS = {
 
 
 def build_session(master: str | None = None, app_name: str = "acctflow",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """Create (or get) a session with the settings every job relies on."""
+                  shuffle_partitions: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
+    """Create (or get) a session with the settings every job relies on.
+
+    `conf` adds or overrides Spark settings.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in DEFAULTS.items():
+    for k, v in {**DEFAULTS, **(conf or {})}.items():
         builder = builder.config(k, v)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for k, v in conf.items():
-        builder = builder.config(k.replace("__", "."), v)
     spark = builder.getOrCreate()
     prepare(spark)
     return spark
