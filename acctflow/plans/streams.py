@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctflow.session import table_path, work_path
+from acctflow.session import prepare, table_path, work_path
 from acctflow.sinks import snapshots
 from acctflow.sinks.log_folder import read_log_folder, read_table_folder
 from acctflow.streaming import app, jobs
@@ -21,28 +21,30 @@ ACCEPTED = ("partition int, offset bigint, arrival timestamp, customer string, "
 REJECTED = "partition int, offset bigint, arrival timestamp, value binary, reason string"
 
 
-def _log(data_dir: str, name: str) -> str:
+def _log(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of a log table; also pins the session to UTC, as event times are UTC."""
+    prepare(spark)
     return table_path(data_dir, name)
 
 
 def read_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed accepted transactions read as a stream from the earliest record."""
     out, ck = work_path(spark, "typed-stream"), work_path(spark, "checkpoint")
-    jobs.read_transaction_stream(spark, _log(data_dir, "txn_log"), out, ck)
+    jobs.read_transaction_stream(spark, _log(spark, data_dir, "txn_log"), out, ck)
     return spark.read.schema(ACCEPTED).parquet(out)
 
 
 def stream_rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined records, appended while the stream runs."""
     out, ck = work_path(spark, "quarantine-stream"), work_path(spark, "checkpoint")
-    jobs.stream_rejected_transactions(spark, _log(data_dir, "txn_log"), out, ck)
+    jobs.stream_rejected_transactions(spark, _log(spark, data_dir, "txn_log"), out, ck)
     return spark.read.schema(REJECTED).parquet(out)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records with each delivery identity passing once."""
     out, ck = work_path(spark, "first-deliveries"), work_path(spark, "checkpoint")
-    jobs.stream_drop_redeliveries(spark, _log(data_dir, "txn_log"), out, ck)
+    jobs.stream_drop_redeliveries(spark, _log(spark, data_dir, "txn_log"), out, ck)
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp, " \
              "headers array<struct<key:string,value:binary>>"
     return read_table_folder(spark, out, schema)
@@ -51,14 +53,14 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state table of lifetime totals kept by a streaming aggregation."""
     table, ck = work_path(spark, "totals-table"), work_path(spark, "checkpoint")
-    jobs.stream_totals(spark, _log(data_dir, "txn_log"), table, ck)
+    jobs.stream_totals(spark, _log(spark, data_dir, "txn_log"), table, ck)
     return snapshots.read_current(spark, table, "customer string, total bigint")
 
 
 def stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state table of 30-day window totals, nothing dropped as late."""
     table, ck = work_path(spark, "window-totals-table"), work_path(spark, "checkpoint")
-    jobs.stream_window_totals(spark, _log(data_dir, "txn_log"), table, ck)
+    jobs.stream_window_totals(spark, _log(spark, data_dir, "txn_log"), table, ck)
     return snapshots.read_current(spark, table, "customer string, window_start bigint, "
                                                 "window_end bigint, total bigint")
 
@@ -70,7 +72,7 @@ LATENESS = "7 days"
 def stream_window_totals_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window totals with a lateness bound: expired windows release their state."""
     table, ck = work_path(spark, "window-totals-late"), work_path(spark, "checkpoint")
-    jobs.stream_window_totals(spark, _log(data_dir, "txn_log"), table, ck, lateness=LATENESS)
+    jobs.stream_window_totals(spark, _log(spark, data_dir, "txn_log"), table, ck, lateness=LATENESS)
     return snapshots.read_current(spark, table, "customer string, window_start bigint, "
                                                 "window_end bigint, total bigint")
 
@@ -78,14 +80,14 @@ def stream_window_totals_late(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance table merged per micro-batch from counted records."""
     table, ck = work_path(spark, "balances"), work_path(spark, "checkpoint")
-    jobs.stream_upsert_totals_table(spark, _log(data_dir, "txn_log"), table, ck)
+    jobs.stream_upsert_totals_table(spark, _log(spark, data_dir, "txn_log"), table, ck)
     return snapshots.read_current(spark, table, "customer string, total bigint")
 
 
 def stream_category_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code -> label table kept current from the category log stream."""
     table, ck = work_path(spark, "category-table"), work_path(spark, "checkpoint")
-    jobs.stream_category_table(spark, _log(data_dir, "category_log"), table, ck)
+    jobs.stream_category_table(spark, _log(spark, data_dir, "category_log"), table, ck)
     return jobs.current_category_table(spark, table)
 
 
@@ -97,21 +99,21 @@ _WINDOW_CHANGES = ("partition int, offset bigint, timestamp timestamp, customer
 def stream_totals_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-record totals changelog on a stream (redeliveries count)."""
     out, ck = work_path(spark, "totals-changelog"), work_path(spark, "checkpoint")
-    jobs.stream_totals_per_record(spark, _log(data_dir, "txn_log"), out, ck)
+    jobs.stream_totals_per_record(spark, _log(spark, data_dir, "txn_log"), out, ck)
     return read_table_folder(spark, out, _CHANGES).select("partition", "offset", "customer", "total")
 
 
 def stream_window_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-record windowed totals changelog on a stream."""
     out, ck = work_path(spark, "window-changelog"), work_path(spark, "checkpoint")
-    jobs.stream_totals_per_record(spark, _log(data_dir, "txn_log"), out, ck, by_window=True)
+    jobs.stream_totals_per_record(spark, _log(spark, data_dir, "txn_log"), out, ck, by_window=True)
     return read_table_folder(spark, out, _WINDOW_CHANGES).select(
         "partition", "offset", "customer", "window_start", "window_end", "total")
 
 
 def _counted(spark: SparkSession, data_dir: str) -> str:
     """Quarantine bad records and count each delivery once; returns the counted folder."""
-    log = _log(data_dir, "txn_log")
+    log = _log(spark, data_dir, "txn_log")
     counted = work_path(spark, "counted")
     q1 = jobs.stream_rejected_transactions(spark, log, work_path(spark, "quarantine"),
                                            work_path(spark, "checkpoint"), wait=False)
@@ -145,7 +147,7 @@ def enriched_txn_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted transactions with the label in force at arrival, published as JSON."""
     counted = _counted(spark, data_dir)
     pub = work_path(spark, "enhanced-transaction-log")
-    jobs.enriched_txn_stream(spark, counted, _log(data_dir, "category_log"), pub, work_path(spark, "checkpoint"))
+    jobs.enriched_txn_stream(spark, counted, _log(spark, data_dir, "category_log"), pub, work_path(spark, "checkpoint"))
     recs = read_log_folder(spark, pub)
     payload = F.from_json(F.col("value").cast("string"),
                           "customer string, amount int, category string, occurred bigint")
@@ -156,13 +158,13 @@ def enriched_txn_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions enriched from the category table as of each micro-batch."""
     out, ck = work_path(spark, "enriched-stream"), work_path(spark, "checkpoint")
-    jobs.stream_enrich(spark, _log(data_dir, "txn_log"), _log(data_dir, "category_log"), out, ck)
+    jobs.stream_enrich(spark, _log(spark, data_dir, "txn_log"), _log(spark, data_dir, "category_log"), out, ck)
     return read_table_folder(spark, out, ACCEPTED + ", batch_id bigint")
 
 
 def account_activity_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole streaming application; returns the record count of each output."""
-    f = app.run_app(spark, _log(data_dir, "txn_log"), _log(data_dir, "category_log"),
+    f = app.run_app(spark, _log(spark, data_dir, "txn_log"), _log(spark, data_dir, "category_log"),
                     work_path(spark, "account-activity"))
     return app.output_counts(spark, f)
 
@@ -174,7 +176,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per output with its record count after each run: a restart
     repeats nothing, and a rebuild produces the same outputs.
     """
-    txn, cats = _log(data_dir, "txn_log"), _log(data_dir, "category_log")
+    txn, cats = _log(spark, data_dir, "txn_log"), _log(spark, data_dir, "category_log")
     first = app.run_app(spark, txn, cats, work_path(spark, "account-activity"))
     counts_first = {r["output"]: r["records"] for r in app.output_counts(spark, first).collect()}
     app.run_app(spark, txn, cats, first.root)
