@@ -171,9 +171,9 @@ def _upsert_latest(table: str, keys: list[str]) -> Callable[[DataFrame, int], No
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in snapshots.versions(spark, table):
+        if snapshots.has_version(spark, table, batch_id):
             return
-        current = snapshots.read_current(spark, table, batch.schema)
+        current = snapshots.read_before(spark, table, batch_id, batch.schema)
         kept = current.join(batch.select(*keys), keys, "left_anti")
         snapshots.write_version(spark, kept.unionByName(batch), table, batch_id)
     return apply
@@ -224,11 +224,11 @@ def stream_upsert_totals_table(spark: SparkSession, log_path: str, table: str, c
     """
     def merge(rows: DataFrame, batch_id: int) -> None:
         sp = rows.sparkSession
-        if batch_id in snapshots.versions(sp, table):
+        if snapshots.has_version(sp, table, batch_id):
             return
         delta = (rows.filter(F.col("customer").isNotNull()).groupBy("customer")
                      .agg(F.sum(F.col("amount").cast("bigint")).alias("_d")))
-        current = snapshots.read_current(sp, table, "customer string, total bigint")
+        current = snapshots.read_before(sp, table, batch_id, "customer string, total bigint")
         merged = current.join(delta, "customer", "full_outer").select(
             "customer", (F.coalesce("total", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("total"))
         snapshots.write_version(sp, merged, table, batch_id)
@@ -248,9 +248,9 @@ def stream_category_table(spark: SparkSession, log_path: str, table: str, checkp
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        if batch_id in snapshots.versions(sp, table):
+        if snapshots.has_version(sp, table, batch_id):
             return
-        current = snapshots.read_current(sp, table, schema)
+        current = snapshots.read_before(sp, table, batch_id, schema)
         both = current.unionByName(batch.select("code", "label", "is_delete", "arrival", "partition", "offset"))
         w = Window.partitionBy("code").orderBy(F.col("arrival").desc(), F.col("partition").desc(),
                                                F.col("offset").desc())
