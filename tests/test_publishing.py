@@ -61,3 +61,12 @@ def test_compacted_copy_is_stable(spark, odd_dir):
                 spark_rows(batch.latest_per_key(spark, odd_dir)))
     second = batch.compact_total_log(spark, odd_dir, folder=folder)
     assert_same(spark_rows(second), spark_rows(first))
+
+
+def test_window_log_by_customer_keeps_last_updated_window(spark, odd_dir):
+    log = publishing.publish_window_totals_by_customer(spark, odd_dir)
+    latest = current_totals(log.withColumn("topic", F.lit("customer-total-topic"))
+                               .withColumn("timestamp", F.current_timestamp()))
+    changes = batch.window_running_totals(spark, odd_dir)
+    last = changes.groupBy("customer").agg(F.max_by("total", "seq").alias("total"))
+    assert_same(spark_rows(latest), spark_rows(last))

@@ -223,3 +223,20 @@ def test_retry_in_a_later_micro_batch_passes_once(spark, logs):
     table = fresh(logs, "retry-balances")
     jobs.stream_upsert_totals_table(spark, folder, table, fresh(logs, "ck"), max_files=1)
     assert snapshots.read_current(spark, table, "customer string, total bigint").collect()[0]["total"] == 10
+
+
+def test_stream_enrich_uses_the_table_of_each_micro_batch(spark, logs):
+    out = fresh(logs, "enriched-now")
+    jobs.stream_enrich(spark, logs["txn"], logs["cat_table"], out, fresh(logs, "ck"), max_files=1)
+    got = read_table_folder(spark, out, "partition int, offset bigint, category string, batch_id bigint")
+    assert got.select("batch_id").distinct().count() == PARTS
+    labels = cat.current_labels(cat.category_updates(read_log(spark, logs["cat_table"])))
+    expected = cat.enrich_categories(ingest_transactions(read_log(spark, logs["txn_table"])), labels)
+    assert_same(spark_rows(got.select("partition", "offset", "category")),
+                spark_rows(expected.select("partition", "offset", "category")))
+
+
+def test_restart_job_reports_equal_counts(spark, sf_small):
+    from acctflow.plans import streams
+    for r in streams.restart_after_stop(spark, sf_small).collect():
+        assert r["first_run"] == r["after_restart"] == r["rebuilt"], r
