@@ -27,10 +27,16 @@ def _offset_base(existing: DataFrame, rows: DataFrame, seq: str = "seq") -> int:
 def publish_transactions(spark: SparkSession, txn: DataFrame, folder: str, batch_id: str,
                          publisher: str = "legacy") -> DataFrame:
     """Publish typed rows (seq, customer, amount, category, occurred) to a
-    transaction log folder, skipping rows whose delivery id is already there."""
+    transaction log folder, skipping rows whose delivery id is already there.
+
+    Only this publisher's ids are compared (one distinct, hash-partitioned
+    like the new rows), and the new rows' offsets start above the log's
+    highest offset.
+    """
     existing = read_log_folder(spark, folder)
+    prefix = F.encode(F.lit(publisher + "-"), "UTF-8")
     sent = (existing.select(delivery_id(F.col("headers")).alias("_did"))
-                    .filter(F.col("_did").isNotNull()))
+                    .filter(F.col("_did").startswith(prefix)).distinct())
     did = F.encode(F.concat(F.lit(publisher + "-"), F.col("seq").cast("string")), "UTF-8")
     fresh = txn.withColumn("_did", did).join(sent, "_did", "left_anti").drop("_did")
     base = _offset_base(existing, fresh)
