@@ -8,6 +8,9 @@ after checking its size; a larger table falls back to a shuffle join.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,8 +59,8 @@ def broadcast_if_small(lookup: DataFrame, text_cols: tuple[str, ...] = ("code",
     The measurement is one small aggregate over the lookup side; beyond the
     limit the join is left to the planner (shuffle join, skew-split by AQE).
     """
-    size = lookup.agg(F.coalesce(F.sum(sum((F.coalesce(F.octet_length(c), F.lit(0)) + F.lit(16))
-                                           for c in text_cols)), F.lit(0))).first()[0]
+    row_bytes = reduce(operator.add, [F.coalesce(F.octet_length(c), F.lit(0)) + F.lit(16) for c in text_cols])
+    size = lookup.agg(F.coalesce(F.sum(row_bytes), F.lit(0))).first()[0]
     return F.broadcast(lookup) if size <= limit_bytes else lookup
 
 
