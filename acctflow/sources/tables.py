@@ -18,14 +18,16 @@ def read_log(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
 
     Payload validation is CPU-bound, so with `spread` a scan that yields
     fewer splits than the session has cores (a log of few large row groups)
-    is spread round-robin before any parsing. Large logs already have many
-    splits and are left as they are.
+    is spread before any parsing. It is spread by record id (topic,
+    partition, offset), which is also what removing whole-row copies needs,
+    so that later step reuses this exchange instead of adding its own.
+    Large logs already have many splits and are left as they are.
     """
     df = spark.read.schema(LOG).parquet(path).select(*LOG_COLUMNS)
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+            df = df.repartition(cores, "topic", "partition", "offset")
     return df
 
 
