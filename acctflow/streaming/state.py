@@ -26,7 +26,10 @@ def per_record_totals(txn: DataFrame, keys: list[str]) -> DataFrame:
     # Defined here so that it travels to the Python workers by value.
     def running(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         start = int(state.get[0]) if state.exists else 0
-        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        frames = [c for c in chunks if len(c)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
         totals = pdf["amount"].astype("int64").cumsum() + start
         state.update((int(totals.iloc[-1]),))
         yield pdf.drop(columns=["amount"]).assign(total=totals.to_numpy())
