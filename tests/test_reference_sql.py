@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from acctflow.plans import batch
+from acctflow.plans import batch, publishing, streams
 from acctflow.plans.reference import reference_sql
 from tests.compare import assert_same, duckdb_rows, spark_rows
 
@@ -15,6 +15,7 @@ SQL = reference_sql()
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
 def test_job_matches_reference_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
-    df = getattr(batch, name)(spark, data_dir)
+    job = next(getattr(m, name) for m in (batch, publishing, streams) if hasattr(m, name))
+    df = job(spark, data_dir)
     expected = duckdb_rows(SQL[name], data_dir, df.columns)
     assert_same(spark_rows(df), expected)
