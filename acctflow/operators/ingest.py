@@ -47,10 +47,17 @@ _JSON_OPTIONS = {
 _BLANKS = " \t\r\n"
 
 
-def _braced(raw: Column) -> Column:
-    """True when the text, JSON white space aside, starts with '{' and ends with '}'."""
+def _one_object(raw: Column) -> Column:
+    """True when valid JSON text is one object with nothing before or after it.
+
+    The parser stops after the first value. Unless the first closing brace ends
+    the text, it is parsed again as the only item of an array and as the only
+    field of an object, which text after the value would break or add to.
+    """
     t = F.trim(raw, F.lit(_BLANKS))
-    return t.startswith("{") & t.endswith("}")
+    alone = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & F.coalesce(
+        F.size(F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}")))) == 1, F.lit(False))
+    return t.startswith("{") & F.when(F.instr(t, "}") == F.char_length(t), F.lit(True)).otherwise(F.coalesce(alone, F.lit(False)))
 
 
 def _text_schema(record: T.StructType) -> T.StructType:
@@ -84,7 +91,7 @@ def validate_log(log: DataFrame, record: T.StructType = TXN_PAYLOAD,
         F.inline(F.array(F.struct(
             F.from_json(raw, _text_schema(record), _JSON_OPTIONS).alias("_j"),
             F.json_object_keys(raw).alias("_keys"),
-            _braced(raw).alias("_braced")))))
+            _one_object(raw).alias("_single")))))
     fields = parsed.select(
         "*", *[F.col(f"_j.{f.name}").alias(f"_t_{f.name}") for f in record.fields])
     numbers = fields.select(
@@ -106,7 +113,7 @@ def validate_log(log: DataFrame, record: T.StructType = TXN_PAYLOAD,
         text, n = F.col(f"_t_{time_field}"), F.col(f"_n_{time_field}")
         bad_time = ~F.coalesce(text.isNull() | (n.isNotNull() & n.between(*time_range)), F.lit(False))
     malformed = (F.col("_j").isNull() | F.col("_j._corrupt").isNotNull()
-                 | ~F.col("_braced") | F.col("_keys").isNull())
+                 | ~F.col("_single") | F.col("_keys").isNull())
     unknown = F.exists(F.col("_keys"), lambda k: ~F.array_contains(known, k))
     value = F.col("value")
     reason = (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("empty"))
@@ -182,7 +189,7 @@ def unknown_payload_fields(log: DataFrame, known: Sequence[str] = TXN_FIELDS) ->
     recs = distinct_records(log.select("topic", "partition", "offset", "value"))
     raw = F.col("value").cast("string")
     parsed = F.from_json(raw, T.StructType([T.StructField("_corrupt", T.StringType())]), _JSON_OPTIONS)
-    objects = recs.filter(parsed.isNotNull() & parsed["_corrupt"].isNull() & _braced(raw))
+    objects = recs.filter(parsed.isNotNull() & parsed["_corrupt"].isNull() & _one_object(raw))
     names = objects.select(F.explode(F.array_distinct(F.json_object_keys(raw))).alias("field"))
     known_arr = F.array(*[F.lit(k) for k in known])
     return (names.filter(~F.array_contains(known_arr, F.col("field")))

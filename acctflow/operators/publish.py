@@ -29,7 +29,7 @@ def payload_json(fields: tuple[str, ...] = TXN_FIELDS) -> Column:
 
 def transaction_records(txn: DataFrame, offset_base: int | Column, topic: str = TRANSACTION_TOPIC,
                         publisher: str = "legacy", seq: str = "seq",
-                        partitions: int = LOG_PARTITIONS) -> DataFrame:
+                        partitions: int = LOG_PARTITIONS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Transactions as customer-keyed JSON records with a `delivery_id` header.
 
     `offset` is `offset_base + seq`: unique, and rising with `seq` for a
@@ -43,7 +43,7 @@ def transaction_records(txn: DataFrame, offset_base: int | Column, topic: str =
         log_partition(key, partitions).alias("partition"),
         (F.lit(offset_base) + F.col(seq)).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
-        F.array(F.struct(F.lit(DELIVERY_ID_HEADER).alias("key"), did.alias("value"))).alias("headers"))
+        F.array(F.struct(F.lit(DELIVERY_ID_HEADER).alias("key"), did.alias("value"))).alias("headers"), *keep)
 
 
 def enriched_records(txn: DataFrame, offset_base: int | Column, seq: str | None = "seq",

@@ -6,6 +6,9 @@ folder when none is given) and returns the folder's records.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,75 +18,82 @@ from acctflow.operators import changelog, publish
 from acctflow.operators.ingest import ingest_transactions, with_event_time
 from acctflow.plans import inputs
 from acctflow.sinks.log_folder import append_batch, max_offset, read_log_folder
-from acctflow.session import work_path
+from acctflow.schemas import DELIVERY_ID_HEADER
+from acctflow.session import table_path, work_path
+from acctflow.sources.tables import read_legacy
 
 
-def _offset_base(existing: DataFrame, rows: DataFrame, seq: str = "seq") -> int:
-    """Offsets continue above the log's highest: base + seq > current max."""
-    lo = rows.agg(F.min(seq)).first()[0]
-    return max_offset(existing) + 1 - (0 if lo is None else int(lo))
+def _unsent(log: DataFrame, rows: DataFrame, publisher: str) -> DataFrame:
+    """The rows whose delivery id (publisher and `seq`) isn't in the log yet."""
+    prefix = F.encode(F.lit(publisher + "-"), "UTF-8")
+    sent = (log.select(delivery_id(F.col("headers")).alias("_did"))
+               .filter(F.col("_did").startswith(prefix)).distinct())
+    did = F.encode(F.concat(F.lit(publisher + "-"), F.col("seq").cast("string")), "UTF-8")
+    return rows.withColumn("_did", did).join(sent, "_did", "left_anti").drop("_did")
 
 
-def publish_transactions(spark: SparkSession, txn: DataFrame, folder: str, batch_id: str,
-                         publisher: str = "legacy") -> DataFrame:
-    """Publish typed rows (seq, customer, amount, category, occurred) to a
-    transaction log folder, skipping rows whose delivery id is already there.
+def _publish(spark: SparkSession, rows: DataFrame, source: DataFrame, folder: str, publisher: str,
+             records_of: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Append the records of the rows that the log doesn't hold yet; the whole log.
 
-    Only this publisher's ids are compared (one distinct, hash-partitioned
-    like the new rows), and the new rows' offsets start above the log's
-    highest offset.
+    `seq` names a row in the publisher's delivery ids. Offsets rise with it,
+    above the log's highest: `source` has every `seq` that `rows` may have, and
+    its smallest is cheaper to find there.
     """
-    existing = read_log_folder(spark, folder)
-    prefix = F.encode(F.lit(publisher + "-"), "UTF-8")
-    sent = (existing.select(delivery_id(F.col("headers")).alias("_did"))
-                    .filter(F.col("_did").startswith(prefix)).distinct())
+    log = read_log_folder(spark, folder)
+    least = source.agg(F.min("seq")).first()[0] or 0
     did = F.encode(F.concat(F.lit(publisher + "-"), F.col("seq").cast("string")), "UTF-8")
-    fresh = txn.withColumn("_did", did).join(sent, "_did", "left_anti").drop("_did")
-    base = _offset_base(existing, fresh)
-    append_batch(spark, publish.transaction_records(fresh, base, publisher=publisher), folder, batch_id)
+    headers = F.array(F.struct(F.lit(DELIVERY_ID_HEADER).alias("key"), did.alias("value")))
+    records = records_of(_unsent(log, rows, publisher), max_offset(log) + 1 - int(least))
+    append_batch(spark, records.withColumn("headers", headers).drop("seq"), folder, f"{publisher}-{uuid.uuid4().hex}")
     return read_log_folder(spark, folder)
 
 
+def publish_transactions(spark: SparkSession, txn: DataFrame, folder: str, publisher: str = "legacy") -> DataFrame:
+    """Publish typed rows (seq, customer, amount, category, occurred) to a
+    transaction log folder, skipping rows whose delivery id is already there."""
+    return _publish(spark, txn, txn, folder, publisher,
+                    lambda r, base: publish.transaction_records(r, base, publisher=publisher, keep=("seq",)))
+
+
 def transaction_producer_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the legacy extract to the transaction log as customer-keyed JSON."""
     folder = folder or work_path(spark, "transaction-log")
-    out = publish_transactions(spark, inputs.legacy(spark, data_dir), folder, "legacy-extract")
+    out = publish_transactions(spark, inputs.legacy(spark, data_dir), folder)
     return out.select("key", "value", "topic", "partition", "offset", "headers")
 
 
-def _publish_changelog(spark: SparkSession, records_of, rows: DataFrame, name: str,
-                       folder: str | None) -> DataFrame:
-    folder = folder or work_path(spark, name)
-    existing = read_log_folder(spark, folder)
-    base = _offset_base(existing, rows)
-    append_batch(spark, records_of(rows, base), folder, "legacy-extract")
-    return read_log_folder(spark, folder).select("key", "value", "topic", "partition", "offset")
+def _publish_changelog(spark: SparkSession, data_dir: str, records_of: Callable[[DataFrame, int], DataFrame],
+                       rows: DataFrame, name: str, folder: str | None) -> DataFrame:
+    source = read_legacy(spark, table_path(data_dir, "legacy_txn")).select("seq")
+    log = _publish(spark, rows, source, folder or work_path(spark, name), name, records_of)
+    return log.select("key", "value", "topic", "partition", "offset")
 
 
 def publish_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the totals changelog to the customer-total log."""
     rows = changelog.running_totals(inputs.legacy(spark, data_dir, "customer", "amount"))
-    return _publish_changelog(spark, publish.total_records, rows, "customer-total-log", folder)
+    return _publish_changelog(spark, data_dir, lambda r, b: publish.total_records(r, b, keep=("seq",)), rows, "customer-total-log", folder)
 
 
 def publish_window_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the windowed changelog keyed by customer and window start."""
     rows = changelog.window_running_totals(inputs.legacy(spark, data_dir, "customer", "amount", "occurred"))
-    return _publish_changelog(spark, lambda r, b: publish.rolling_total_records(r, b, key="window"),
+    return _publish_changelog(spark, data_dir, lambda r, b: publish.rolling_total_records(r, b, key="window", keep=("seq",)),
                               rows, "rolling-total-log", folder)
 
 
 def publish_window_totals_by_customer(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the windowed changelog keyed by customer alone."""
     rows = changelog.window_running_totals(inputs.legacy(spark, data_dir, "customer", "amount", "occurred"))
-    return _publish_changelog(spark, lambda r, b: publish.rolling_total_records(r, b, key="customer"),
+    return _publish_changelog(spark, data_dir, lambda r, b: publish.rolling_total_records(r, b, key="customer", keep=("seq",)),
                               rows, "rolling-total-log-by-customer", folder)
 
 
 def publish_enriched(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write legacy rows with current labels to the enhanced-transaction log."""
     rows = cat.enrich_categories(inputs.legacy(spark, data_dir), inputs.labels(spark, data_dir))
-    return _publish_changelog(spark, publish.enriched_records, rows, "enhanced-transaction-log", folder)
+    return _publish_changelog(spark, data_dir, lambda r, b: publish.enriched_records(r, b, keep=("seq",)), rows, "enhanced-transaction-log", folder)
 
 
 def publish_readback_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +101,7 @@ def publish_readback_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     list tuples whose counts differ (none for a faithful round trip)."""
     legacy = inputs.legacy(spark, data_dir)
     folder = work_path(spark, "readback-log")
-    log = publish_transactions(spark, legacy, folder, "readback")
+    log = publish_transactions(spark, legacy, folder)
     cols = ["customer", "amount", "category", "occurred"]
     expected = with_event_time(legacy).groupBy(*cols).agg(F.count(F.lit(1)).alias("expected"))
     found = ingest_transactions(log).groupBy(*cols).agg(F.count(F.lit(1)).alias("found"))

@@ -73,8 +73,7 @@ def stream_window_totals_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window totals with a lateness bound: expired windows release their state."""
     table, ck = work_path(spark, "window-totals-late"), work_path(spark, "checkpoint")
     jobs.stream_window_totals(spark, _log(spark, data_dir, "txn_log"), table, ck, lateness=LATENESS)
-    return snapshots.read_current(spark, table, "customer string, window_start bigint, "
-                                                "window_end bigint, total bigint")
+    return jobs.window_totals_table(spark, table)
 
 
 def stream_upsert_totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,12 +146,9 @@ def enriched_txn_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted transactions with the label in force at arrival, published as JSON."""
     counted = _counted(spark, data_dir)
     pub = work_path(spark, "enhanced-transaction-log")
-    jobs.enriched_txn_stream(spark, counted, _log(spark, data_dir, "category_log"), pub, work_path(spark, "checkpoint"))
-    recs = read_log_folder(spark, pub)
-    payload = F.from_json(F.col("value").cast("string"),
-                          "customer string, amount int, category string, occurred bigint")
-    return recs.select(F.col("partition"), F.col("offset"), payload.alias("p")).select(
-        "partition", "offset", "p.customer", "p.amount", "p.category", "p.occurred")
+    out = work_path(spark, "enriched-transactions")
+    jobs.enriched_txn_stream(spark, counted, _log(spark, data_dir, "category_log"), pub, work_path(spark, "checkpoint"), out=out)
+    return read_table_folder(spark, out, "partition int, offset bigint, customer string, amount int, category string, occurred bigint")
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

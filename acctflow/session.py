@@ -3,8 +3,8 @@
 Jobs that write intermediate tables, streaming checkpoints or published
 logs under a scratch location use :func:`work_path`, which lives under
 ``spark.checkpoint.dir``: the shared folder a cluster names for lineage
-cuts. Only when that setting is absent (local runs and tests) does the
-session get a private folder of its own.
+cuts. A local session without the setting gets a
+private folder of its own; on a cluster its absence is an error.
 """
 
 from __future__ import annotations
@@ -51,11 +51,13 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, creating a private one only when unset."""
+    """The shared checkpoint folder; a local session without one gets a private folder."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="acctflow-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from acctflow.schemas import LEGACY_TXN, LOG, LOG_COLUMNS
+from acctflow.sinks import files
 
 
 def read_log(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
@@ -45,7 +46,7 @@ def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None
     reader = spark.readStream.schema(LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and os.path.isfile(path):
+    if path.endswith(".parquet") and files.is_file(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder).select(*LOG_COLUMNS)
     return reader.parquet(path).select(*LOG_COLUMNS)

@@ -41,33 +41,16 @@ def run_available(writer, checkpoint: str, wait: bool = True) -> StreamingQuery:
     return finish(q) if wait else q
 
 
-# How long after its append time a copy or retry of a record may still
-# arrive. None keeps every identity in state for good, so a retry is caught
-# however late it comes; a bound such as "7 days" lets state expire.
-DEDUP_HORIZON: str | None = None
+def judged_stream(spark: SparkSession, log_path: str, max_files: int | None = None, once: bool = True) -> DataFrame:
+    """The transaction log as a stream with `reason`, typed fields and delivery id.
 
-
-def _drop_repeats(stream: DataFrame, cols: list[str], horizon: str | None) -> DataFrame:
-    if horizon is None:
-        return stream.dropDuplicates(cols)
-    return stream.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(cols)
-
-
-def once_per_record(stream: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Whole-row copies pass once (state: the ids of records seen)."""
-    return _drop_repeats(stream, RECORD_ID, horizon or DEDUP_HORIZON)
-
-
-def judged_stream(spark: SparkSession, log_path: str, max_files: int | None = None,
-                  horizon: str | None = None) -> DataFrame:
-    """The transaction log as a stream, one row per record, with `reason`,
-    typed fields and delivery id.
-
-    Copies are dropped before validation: the dedup's hash exchange spreads
-    the records over all tasks, so the JSON parse runs in parallel however
-    few files a micro-batch holds.
+    With `once`, whole-row copies pass once (state: the ids of all records).
+    Without it they stay, for a later step that collapses them anyway. Either
+    way the records are dealt out by id before the JSON parse, so it runs in
+    parallel however few files a micro-batch holds.
     """
-    log = once_per_record(stream_log(spark, log_path, max_files), horizon)
+    log = stream_log(spark, log_path, max_files)
+    log = log.dropDuplicates(RECORD_ID) if once else log.repartition(*RECORD_ID)
     return (validate_log(log, TXN_PAYLOAD, "occurred")
             .withColumn("delivery_id", delivery_id(F.col("headers"))))
 
@@ -96,11 +79,10 @@ def counted_stream(spark: SparkSession, log_path: str, checkpoint: str,
     `sink(rows, batch_id)` receives each micro-batch's newly counted records
     (timestamp, partition, offset, customer, amount, category, occurred).
     """
-    accepted = judged_stream(spark, log_path, max_files).filter(F.col("reason").isNull())
+    accepted = judged_stream(spark, log_path, max_files, once=False).filter(F.col("reason").isNull())
     agg = earliest_per_identity(accepted, COUNTED_FIELDS, identity(accepted_only=True))
-    marks = f"{checkpoint.rstrip('/')}/_marks"
     return run_available(agg.writeStream.outputMode("update")
-                         .foreachBatch(first_deliveries(sink, marks, COUNTED_FIELDS)), checkpoint, wait)
+                         .foreachBatch(first_deliveries(sink, COUNTED_FIELDS)), checkpoint, wait)
 
 
 def count_into(spark: SparkSession, log_path: str, counted: str, checkpoint: str,
@@ -156,8 +138,7 @@ def stream_drop_redeliveries(spark: SparkSession, log_path: str, out: str, check
         append_table_batch(rows.sparkSession, rows.select("key", "value", "partition", "offset", "timestamp",
                                                            "headers"), out, batch_id)
 
-    marks = f"{checkpoint.rstrip('/')}/_marks"
-    return run_available(agg.writeStream.outputMode("update").foreachBatch(first_deliveries(sink, marks, carry)),
+    return run_available(agg.writeStream.outputMode("update").foreachBatch(first_deliveries(sink, carry)),
                          checkpoint)
 
 
@@ -174,8 +155,12 @@ def _upsert_latest(table: str, keys: list[str]) -> Callable[[DataFrame, int], No
         if snapshots.has_version(spark, table, batch_id):
             return
         current = snapshots.read_before(spark, table, batch_id, batch.schema)
-        kept = current.join(batch.select(*keys), keys, "left_anti")
-        snapshots.write_version(spark, kept.unionByName(batch), table, batch_id)
+        batch.persist()
+        try:
+            kept = current.join(batch.select(*keys), keys, "left_anti")
+            snapshots.write_version(spark, kept.unionByName(batch), table, batch_id)
+        finally:
+            batch.unpersist()
     return apply
 
 
@@ -195,9 +180,12 @@ def stream_window_totals(spark: SparkSession, log_path: str, table: str, checkpo
     """Tumbling-window totals per customer as a current-state table.
 
     Without `lateness` nothing is dropped and window state is kept forever.
-    With it, a record later than the watermark (latest event time minus
-    `lateness`) is dropped, and a window's state is released once the
-    watermark passes its end.
+    With it, windows expire `lateness` after their end by the log's append
+    time: a record that arrives later is dropped, and the window's state is
+    released. A record dated after its arrival counts in its own window but
+    expires with the window it arrived in, so a wrong date in the future can't
+    close other windows. Such totals are rows of their own, told apart by
+    `arrived_in`; see :func:`window_totals_table`.
     """
     s = accepted_columns(judged_stream(spark, log_path, max_files))
     s = s.filter(F.col("customer").isNotNull())
@@ -206,13 +194,21 @@ def stream_window_totals(spark: SparkSession, log_path: str, table: str, checkpo
         agg = grouped.agg(F.sum(F.col("amount").cast("bigint")).alias("total")).select(
             "customer", "window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"), "total")
     else:
-        w = s.withWatermark("event_time", lateness).groupBy(
-            "customer", F.window("event_time", f"{size_ms // 1000} seconds").alias("w"))
+        w = (s.withColumn("clock", F.least("event_time", "arrival")).withWatermark("clock", lateness)
+              .groupBy("customer", window_start(F.col("occurred"), size_ms).alias("window_start"),
+                       F.window("clock", f"{size_ms} milliseconds").alias("w")))
         agg = w.agg(F.sum(F.col("amount").cast("bigint")).alias("total")).select(
-            "customer", F.unix_millis("w.start").alias("window_start"),
-            F.unix_millis("w.end").alias("window_end"), "total")
-    return run_available(agg.writeStream.outputMode("update")
-                         .foreachBatch(_upsert_latest(table, ["customer", "window_start"])), checkpoint)
+            "customer", "window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"),
+            F.unix_millis("w.start").alias("arrived_in"), "total")
+    keys = ["customer", "window_start"] + ["arrived_in"] * (lateness is not None)
+    return run_available(agg.writeStream.outputMode("update").foreachBatch(_upsert_latest(table, keys)), checkpoint)
+
+
+def window_totals_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current (customer, window_start, window_end, total) of a table kept with a lateness bound."""
+    parts = snapshots.read_current(spark, table, "customer string, window_start bigint, window_end bigint, "
+                                                 "arrived_in bigint, total bigint")
+    return parts.groupBy("customer", "window_start", "window_end").agg(F.sum("total").alias("total"))
 
 
 def stream_upsert_totals_table(spark: SparkSession, log_path: str, table: str, checkpoint: str,
@@ -332,9 +328,12 @@ def stream_totals_per_record(spark: SparkSession, log_path: str, out: str, check
 
 def enriched_txn_stream(spark: SparkSession, counted: str, category_path: str, log_folder: str,
                         checkpoint: str, max_files: int | None = None,
-                        wait: bool = True) -> StreamingQuery:
+                        wait: bool = True, out: str | None = None) -> StreamingQuery:
     """Counted records with the label in force at arrival, to the enhanced log.
 
+    With `out`, they are also appended to that table folder under the
+    positions that the records have in the transaction log.
+
     Reads a counted-records folder (see `count_into`). Each micro-batch
     re-reads the category log, so labels appended while the stream runs are
     seen; the as-of-arrival rule makes a replayed batch give the same rows.
@@ -345,6 +344,8 @@ def enriched_txn_stream(spark: SparkSession, counted: str, category_path: str, l
         sp = batch.sparkSession
         updates = cat.category_updates(read_log(sp, category_path, spread=False))
         named = cat.enrich_as_of_arrival(batch.withColumnRenamed("timestamp", "arrival"), updates)
+        if out is not None:
+            append_table_batch(sp, named.select("partition", "offset", "customer", "amount", "category", "occurred"), out, batch_id)
         src = named.select("customer", "amount", "category", "occurred",
                            F.col("arrival").alias("_arrival"), F.col("partition").alias("_src_partition"),
                            F.col("offset").alias("_src_offset"))

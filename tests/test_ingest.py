@@ -45,6 +45,9 @@ CASES = [
     (b'null', "malformed"),
     (b'"text"', "malformed"),
     (b'{"amount":1} trailing', "malformed"),
+    (b'{"amount":1}{"amount":2}', "malformed"),
+    (b'{"amount":1} junk}', "malformed"),
+    (b'{"amount":1},{"amount":2}', "malformed"),
     (b'{"amount":NaN}', "malformed"),
     (b'', "empty"),
     (None, "empty"),

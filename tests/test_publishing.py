@@ -18,7 +18,7 @@ def test_producer_round_trip_and_rerun(spark, odd_dir):
     n = first.count()
     assert n == inputs.legacy(spark, odd_dir).count()
     assert first.select("partition", "offset").distinct().count() == n
-    again = publishing.publish_transactions(spark, inputs.legacy(spark, odd_dir), folder, "second-send")
+    again = publishing.publish_transactions(spark, inputs.legacy(spark, odd_dir), folder)
     assert again.count() == n
     payload = F.from_json(F.col("value").cast("string"), "customer string, amount int, category string, occurred bigint")
     back = first.select(payload.alias("p"), "headers").select("p.*")
@@ -70,3 +70,19 @@ def test_window_log_by_customer_keeps_last_updated_window(spark, odd_dir):
     changes = batch.window_running_totals(spark, odd_dir)
     last = changes.groupBy("customer").agg(F.max_by("total", "seq").alias("total"))
     assert_same(spark_rows(latest), spark_rows(last))
+
+
+def test_a_grown_extract_adds_only_its_new_rows(spark, tmp_path):
+    # Made-up payments for the test.
+    schema = "seq bigint, customer string, amount int, category string, occurred bigint"
+    rows = [(1, "ines", 5, "K1", 10), (2, "omar", 7, None, 20), (3, "ines", 11, "K1", 30), (4, "omar", -2, "K2", 40)]
+    jobs = {"txn": publishing.transaction_producer_job, "total": publishing.publish_totals,
+            "window": publishing.publish_window_totals, "customer": publishing.publish_window_totals_by_customer}
+    for upto, runs in ((2, 1), (4, 2)):
+        data = str(tmp_path / f"upto-{upto}")
+        spark.createDataFrame(rows[:upto], schema).write.parquet(f"{data}/legacy_txn.parquet")
+        for _ in range(runs):
+            for name, job in jobs.items():
+                log = job(spark, data, folder=str(tmp_path / name))
+                assert log.count() == upto
+                assert log.select("partition", "offset").distinct().count() == upto

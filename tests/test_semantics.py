@@ -31,23 +31,21 @@ def by_seq(df, col="total"):
 
 
 def test_totals_changelog_emits_every_update(spark):
-    t = txn(spark, [("dean", 150, None, T0), ("alice", 6, None, T0), ("dean", 100, None, T0)])
-    assert by_seq(changelog.running_totals(t)) == [150, 6, 250]
-    assert {r["customer"]: r["total"] for r in totals.customer_totals(t).collect()} == {"dean": 250, "alice": 6}
+    t = txn(spark, [("mira", 9, None, T0), ("joon", -4, None, T0 + 5), ("mira", -9, None, T0 - 7), ("joon", 0, None, T0), ("mira", 2, None, T0)])
+    assert by_seq(changelog.running_totals(t)) == [9, -4, 0, -4, 2]
+    assert {r["customer"]: r["total"] for r in totals.customer_totals(t).collect()} == {"mira": 2, "joon": -4}
 
 
-@pytest.mark.parametrize("gap, expected", [(0, [150, 250]), (40000, [150, 100])])
-def test_window_changelog_restarts_in_a_new_window(spark, gap, expected):
-    t = txn(spark, [("dean", 150, None, T0), ("dean", 100, None, T0 + gap)])
-    out = changelog.window_running_totals(t, size_ms=30000)
-    assert by_seq(out) == expected
-    assert by_seq(changelog.window_running_totals(t)) == [150, 250]
+def test_window_changelog_keeps_each_window_apart(spark):
+    # The third payment falls back into the first window, after the second has begun.
+    t = txn(spark, [("mira", 3, None, 100), ("mira", 5, None, 1200), ("mira", 7, None, 900), ("mira", 11, None, 1999)])
+    assert by_seq(changelog.window_running_totals(t, size_ms=1000)) == [3, 5, 10, 16]
+    assert by_seq(changelog.window_running_totals(t, size_ms=2000)) == [3, 8, 15, 26]
 
 
-def test_repeated_payloads_both_count(spark):
-    t = txn(spark, [("Bob", 64, "CG01", T0), ("Bob", 64, "CG01", T0), ("Alice", 64, "CG01", T0)])
-    assert by_seq(changelog.running_totals(t)) == [64, 128, 64]
-    assert sorted(tuple(r) for r in totals.customer_totals(t).collect()) == [("Alice", 64), ("Bob", 128)]
+def test_equal_payments_all_count(spark):
+    t = txn(spark, [("joon", 8, "K7", T0)] * 3)
+    assert by_seq(changelog.running_totals(t)) == [8, 16, 24]
 
 
 def test_window_bounds_and_out_of_order(spark):

@@ -206,12 +206,31 @@ def test_late_records_are_dropped_once_the_watermark_passes(spark, logs):
     table = fresh(logs, "late-table")
     jobs.stream_window_totals(spark, folder, table, fresh(logs, "ck"), lateness="60 seconds",
                               size_ms=30000, max_files=1)
-    got = {r["window_start"]: r["total"]
-           for r in snapshots.read_current(spark, table, "customer string, window_start bigint, "
-                                                         "window_end bigint, total bigint").collect()}
+    got = {r["window_start"]: r["total"] for r in jobs.window_totals_table(spark, table).collect()}
     assert got == {0: 101, 480000: 10}
 
 
+def test_a_record_from_the_far_future_closes_no_other_window(spark, logs):
+    folder = fresh(logs, "future")
+    far = 253402300000000  # in the year 9999
+    write_records(folder, [[(0, 0, payload(1, 1000), None, 1000)], [(0, 1, payload(50, far), None, 2000)],
+                           [(0, 2, payload(100, 2000), None, 3000)], [(0, 3, payload(6000, 4000), None, 5000)]])
+    table = fresh(logs, "future-table")
+    jobs.stream_window_totals(spark, folder, table, fresh(logs, "ck"), lateness="60 seconds", size_ms=30000, max_files=1)
+    got = {r["window_start"]: r["total"] for r in jobs.window_totals_table(spark, table).collect()}
+    assert got == {0: 6101, far - far % 30000: 50}
+
+
+def test_micro_batches_out_of_arrival_order_lose_nothing(spark, logs):
+    folder = fresh(logs, "unordered")
+    write_records(folder, [[(0, 0, payload(1, 1), b"p-0", 100), (0, 1, payload(10, 1), b"p-1", 900)],
+                           [(0, 2, payload(100, 1), b"p-2", 500), (0, 3, payload(10, 1), b"p-1", 950)],
+                           [(1, 0, payload(1000, 1), None, 50)]])
+    table = fresh(logs, "unordered-balances")
+    jobs.stream_upsert_totals_table(spark, folder, table, fresh(logs, "ck"), max_files=1)
+    assert snapshots.read_current(spark, table, "customer string, total bigint").collect()[0]["total"] == 1111
+
+
 def test_retry_in_a_later_micro_batch_passes_once(spark, logs):
     folder = fresh(logs, "retry")
     write_records(folder, [[(0, 0, payload(5, 1), b"p-0", 1), (0, 1, payload(5, 1), b"p-1", 2)],
