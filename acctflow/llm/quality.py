@@ -86,7 +86,8 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
                buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
     """Per bucket, the log ratio of its share in trusted documents to its share in all documents.
 
-    Counts are smoothed by one. `trusted_ids` has the column `id_col`; beyond
+    The trusted count and the count that the raw share would give are smoothed
+    by one, so a bucket seen seldom tells little. `trusted_ids` has the column `id_col`; beyond
     `max_trusted` ids, those with the smallest hashes are used. The raw
     counts cover every document. What returns to the driver has one row per
     bucket. Without trusted text all ratios are 0.
@@ -99,13 +100,12 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     counts = (flagged.select(F.col("_trusted").isNotNull().alias("good"), F.explode(grams(words(text), marks(text))).alias("gram"))
                      .groupBy(bucket(F.col("gram"), buckets).alias("b"))
                      .agg(F.count("*").alias("raw"), F.count_if("good").alias("good"))).collect()
-    raw, good = np.ones(buckets), np.ones(buckets)
+    raw, good = np.zeros(buckets), np.zeros(buckets)
     for r in counts:
-        raw[r["b"]] += r["raw"]
-        good[r["b"]] += r["good"]
-    if good.sum() == buckets:
+        raw[r["b"]], good[r["b"]] = r["raw"], r["good"]
+    if not good.any():
         return np.zeros(buckets)
-    return np.log(good / good.sum()) - np.log(raw / raw.sum())
+    return np.log(good + 1) - np.log(raw * good.sum() / raw.sum() + 1)
 
 
 def measures(text: Column, ratios: np.ndarray) -> Column:
