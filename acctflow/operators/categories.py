@@ -11,7 +11,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctflow.functions.binary import utf8_text
@@ -74,18 +74,28 @@ def enrich_categories(txn: DataFrame, labels: DataFrame, category: str = "catego
     return out.withColumn(category, F.coalesce(F.col("_label"), F.col(category))).drop("_code", "_label")
 
 
+def _day(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / F.lit(86400))
+
+
 def enrich_as_of_arrival(txn: DataFrame, updates: DataFrame, arrival: str = "arrival",
                          category: str = "category") -> DataFrame:
     """Replace `category` by the label in force when the row arrived.
 
     An update appended at the same instant as the transaction goes first.
     Intervals of one code do not overlap, so each row matches at most one.
+    Ended intervals are cut into days and looked up by code and day, so a row
+    is tested against one day's labels of its code, however long the
+    history is. The one open interval of a code is looked up by code.
     """
-    hist = broadcast_if_small(label_history(updates)).select(
-        F.col("code").alias("_code"), F.col("label").alias("_label"),
-        F.col("valid_from").alias("_from"), F.col("valid_until").alias("_until"))
-    cond = ((txn[category] == hist["_code"]) & (hist["_from"] <= txn[arrival])
-            & (hist["_until"].isNull() | (txn[arrival] < hist["_until"])))
-    out = txn.join(hist, cond, "left")
-    return out.withColumn(category, F.coalesce(F.col("_label"), F.col(category))).drop(
-        "_code", "_label", "_from", "_until")
+    hist = label_history(updates).select(F.col("code").alias("_code"), "label", "valid_from", "valid_until")
+    days = F.explode(F.sequence(_day(F.col("valid_from")), _day(F.col("valid_until"))))
+    ended = broadcast_if_small(hist.filter("valid_from < valid_until").withColumn("_on", days), ("_code", "label"))
+    latest = broadcast_if_small(hist.filter("valid_until is null"), ("_code", "label")).select(
+        F.col("_code").alias("_latest_code"), F.col("label").alias("_latest"), F.col("valid_from").alias("_since"))
+    in_force = ((txn[category] == ended["_code"]) & (_day(txn[arrival]) == ended["_on"])
+                & (ended["valid_from"] <= txn[arrival]) & (txn[arrival] < ended["valid_until"]))
+    out = (txn.join(ended.withColumnsRenamed({"label": "_label"}), in_force, "left")
+              .join(latest, (txn[category] == latest["_latest_code"]) & (latest["_since"] <= txn[arrival]), "left"))
+    named = F.coalesce("_label", "_latest", txn[category]).alias(category)
+    return out.select(*[named if c == category else txn[c] for c in txn.columns])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctflow.session import prepare, table_path, work_path
-from acctflow.sinks import snapshots
+from acctflow.sinks import keyed_table
 from acctflow.sinks.log_folder import read_log_folder, read_table_folder
 from acctflow.streaming import app, jobs
 
@@ -54,15 +54,15 @@ def stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state table of lifetime totals kept by a streaming aggregation."""
     table, ck = work_path(spark, "totals-table"), work_path(spark, "checkpoint")
     jobs.stream_totals(spark, _log(spark, data_dir, "txn_log"), table, ck)
-    return snapshots.read_current(spark, table, "customer string, total bigint")
+    return keyed_table.read(spark, table, "customer string, total bigint", ["customer"])
 
 
 def stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state table of 30-day window totals, nothing dropped as late."""
     table, ck = work_path(spark, "window-totals-table"), work_path(spark, "checkpoint")
     jobs.stream_window_totals(spark, _log(spark, data_dir, "txn_log"), table, ck)
-    return snapshots.read_current(spark, table, "customer string, window_start bigint, "
-                                                "window_end bigint, total bigint")
+    return keyed_table.read(spark, table, "customer string, window_start bigint, window_end bigint, total bigint",
+                            ["customer", "window_start"])
 
 
 # Lateness bound of the late-dropping window totals.
@@ -80,7 +80,7 @@ def stream_upsert_totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance table merged per micro-batch from counted records."""
     table, ck = work_path(spark, "balances"), work_path(spark, "checkpoint")
     jobs.stream_upsert_totals_table(spark, _log(spark, data_dir, "txn_log"), table, ck)
-    return snapshots.read_current(spark, table, "customer string, total bigint")
+    return keyed_table.read(spark, table, "customer string, total bigint", ["customer"])
 
 
 def stream_category_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,25 +159,23 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_activity_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole streaming application; returns the record count of each output."""
+    """Run the whole streaming application; returns the record count and a checksum of each output."""
     f = app.run_app(spark, _log(spark, data_dir, "txn_log"), _log(spark, data_dir, "category_log"),
                     work_path(spark, "account-activity"))
-    return app.output_counts(spark, f)
+    return app.outputs(spark, f)
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the application, restart it on its checkpoints, and rebuild it from
-    the earliest records in fresh folders.
+    """Stop the live application part-way, restart it, and rebuild it from the earliest records.
 
-    One row per output with its record count after each run: a restart
-    repeats nothing, and a rebuild produces the same outputs.
+    One row per output: its records after the restart and in the rebuild, and
+    whether both hold the same contents.
     """
     txn, cats = _log(spark, data_dir, "txn_log"), _log(spark, data_dir, "category_log")
-    first = app.run_app(spark, txn, cats, work_path(spark, "account-activity"))
-    counts_first = {r["output"]: r["records"] for r in app.output_counts(spark, first).collect()}
-    app.run_app(spark, txn, cats, first.root)
-    counts_restart = {r["output"]: r["records"] for r in app.output_counts(spark, first).collect()}
-    rebuilt = app.run_app(spark, txn, cats, work_path(spark, "account-activity-rebuild"))
-    counts_rebuild = {r["output"]: r["records"] for r in app.output_counts(spark, rebuilt).collect()}
-    rows = [(k, counts_first[k], counts_restart.get(k), counts_rebuild.get(k)) for k in sorted(counts_first)]
-    return spark.createDataFrame(rows, "output string, first_run bigint, after_restart bigint, rebuilt bigint")
+    folders, queries = app.start_app(spark, txn, cats, work_path(spark, "account-activity"), trigger={"processingTime": "0 seconds"})
+    app.stop_after_first_batch(queries)
+    restarted = app.outputs(spark, app.run_app(spark, txn, cats, folders.root))
+    rebuilt = app.outputs(spark, app.run_app(spark, txn, cats, work_path(spark, "account-activity-rebuild")))
+    both = rebuilt.select("output", F.col("records").alias("rebuilt"), F.col("content").alias("_content"))
+    return restarted.join(both, "output").select(
+        "output", F.col("records").alias("after_restart"), "rebuilt", F.col("content").eqNullSafe(F.col("_content")).alias("same_content"))

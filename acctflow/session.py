@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -45,8 +47,10 @@ def build_session(master: str | None = None, app_name: str = "acctflow",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; event times are UTC epoch values."""
+    """Pin the session time zone to UTC, as event times are UTC epoch values, and keep
+    the state of streams on disk (RocksDB) instead of in the executors' heap."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     return spark
 
 

@@ -50,33 +50,3 @@ def read_current(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     if v is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(version_path(folder, v))
-
-
-def has_version(spark: SparkSession, folder: str, version: int) -> bool:
-    return files.exists(spark, version_path(folder, version))
-
-
-# Versions probed one by one before falling back to listing the folder.
-_PROBES = 64
-
-
-def latest_before(spark: SparkSession, folder: str, version: int) -> int | None:
-    """The highest committed version below `version`.
-
-    A stream commits one version per micro-batch id, so this is usually
-    `version - 1`, found with one existence check rather than a listing of
-    every version ever written.
-    """
-    for v in range(version - 1, max(-1, version - 1 - _PROBES), -1):
-        if has_version(spark, folder, v):
-            return v
-    older = [v for v in versions(spark, folder) if v < version]
-    return older[-1] if older else None
-
-
-def read_before(spark: SparkSession, folder: str, version: int, schema) -> DataFrame:
-    """The table as it stood before `version` (empty when there is none)."""
-    v = latest_before(spark, folder, version)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(folder, v))

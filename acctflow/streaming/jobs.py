@@ -11,14 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from acctflow.functions.headers import delivery_id
 from acctflow.functions.windows import event_time, window_start
 from acctflow.operators import categories as cat
+from acctflow.operators import changelog
 from acctflow.operators.ingest import validate_log
+from acctflow.operators.prefix import running_sum, time_bucket
 from acctflow.operators.publish import enriched_records, rolling_total_records, total_records
 from acctflow.schemas import TXN_PAYLOAD, WINDOW_MS
-from acctflow.sinks import snapshots
+from acctflow.sinks import keyed_table
 from acctflow.sinks.log_folder import append_batch, append_table_batch
 from acctflow.sources.tables import read_log, stream_log
 from acctflow.streaming.delivery import earliest_per_identity, first_deliveries, identity
-from acctflow.streaming.state import per_record_totals
+
+# A log to stream: the path of its files, or a streaming frame with the log columns from any source.
+LogSource = str | DataFrame
+
+# Span of arrival times whose records one task may sum up for a customer or number for a log partition.
+MINUTE_MS = 60_000
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -31,17 +38,22 @@ def finish(q: StreamingQuery) -> StreamingQuery:
     return q
 
 
-def run_available(writer, checkpoint: str, wait: bool = True) -> StreamingQuery:
+def run_query(writer, checkpoint: str, wait: bool = True, trigger: dict | None = None) -> StreamingQuery:
     """Process everything available now, then stop; resumes from `checkpoint`.
 
     With `wait=False` the query is returned running (see `finish`), so that
-    several queries can run side by side.
+    several queries can run side by side. With `trigger`, arguments of
+    Spark's `trigger`, it stays live until it is stopped.
     """
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    return finish(q) if wait else q
+    q = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    return finish(q) if wait and trigger is None else q
+
 
+def _records(spark: SparkSession, log: LogSource, max_files: int | None) -> DataFrame:
+    return log if isinstance(log, DataFrame) else stream_log(spark, log, max_files)
 
-def judged_stream(spark: SparkSession, log_path: str, max_files: int | None = None, once: bool = True) -> DataFrame:
+
+def judged_stream(spark: SparkSession, log: LogSource, max_files: int | None = None, once: bool = True) -> DataFrame:
     """The transaction log as a stream with `reason`, typed fields and delivery id.
 
     With `once`, whole-row copies pass once (state: the ids of all records).
@@ -49,7 +61,7 @@ def judged_stream(spark: SparkSession, log_path: str, max_files: int | None = No
     way the records are dealt out by id before the JSON parse, so it runs in
     parallel however few files a micro-batch holds.
     """
-    log = stream_log(spark, log_path, max_files)
+    log = _records(spark, log, max_files)
     log = log.dropDuplicates(RECORD_ID) if once else log.repartition(*RECORD_ID)
     return (validate_log(log, TXN_PAYLOAD, "occurred")
             .withColumn("delivery_id", delivery_id(F.col("headers"))))
@@ -71,26 +83,26 @@ COUNTED_SCHEMA = ("timestamp timestamp, partition int, offset bigint, customer s
                   "category string, occurred bigint")
 
 
-def counted_stream(spark: SparkSession, log_path: str, checkpoint: str,
+def counted_stream(spark: SparkSession, log: LogSource, checkpoint: str,
                    sink: Callable[[DataFrame, int], None], max_files: int | None = None,
-                   wait: bool = True) -> StreamingQuery:
+                   wait: bool = True, trigger: dict | None = None) -> StreamingQuery:
     """Accepted records, each delivery identity once as its earliest delivery.
 
     `sink(rows, batch_id)` receives each micro-batch's newly counted records
     (timestamp, partition, offset, customer, amount, category, occurred).
     """
-    accepted = judged_stream(spark, log_path, max_files, once=False).filter(F.col("reason").isNull())
+    accepted = judged_stream(spark, log, max_files, once=False).filter(F.col("reason").isNull())
     agg = earliest_per_identity(accepted, COUNTED_FIELDS, identity(accepted_only=True))
-    return run_available(agg.writeStream.outputMode("update")
-                         .foreachBatch(first_deliveries(sink, COUNTED_FIELDS)), checkpoint, wait)
+    return run_query(agg.writeStream.outputMode("update")
+                         .foreachBatch(first_deliveries(sink, COUNTED_FIELDS)), checkpoint, wait, trigger)
 
 
-def count_into(spark: SparkSession, log_path: str, counted: str, checkpoint: str,
-               max_files: int | None = None, wait: bool = True) -> StreamingQuery:
+def count_into(spark: SparkSession, log: LogSource, counted: str, checkpoint: str,
+               max_files: int | None = None, wait: bool = True, trigger: dict | None = None) -> StreamingQuery:
     """Append each micro-batch's counted records to the table folder `counted`."""
     def sink(rows: DataFrame, batch_id: int) -> None:
         append_table_batch(rows.sparkSession, rows, counted, batch_id)
-    return counted_stream(spark, log_path, checkpoint, sink, max_files, wait)
+    return counted_stream(spark, log, checkpoint, sink, max_files, wait, trigger)
 
 
 def read_counted(spark: SparkSession, counted: str, max_files: int | None = None) -> DataFrame:
@@ -98,7 +110,7 @@ def read_counted(spark: SparkSession, counted: str, max_files: int | None = None
 
     Each counted batch is committed whole by a rename, and a micro-batch here
     takes every batch committed so far, so arrival order holds across
-    micro-batches (within one, the state function sorts). A file-count rate
+    micro-batches. A file-count rate
     limit could split a counted batch, so `max_files` is not applied; the
     upstream counting query's trigger size bounds the work instead.
     """
@@ -108,29 +120,30 @@ def read_counted(spark: SparkSession, counted: str, max_files: int | None = None
 # --- ingestion -------------------------------------------------------------
 
 
-def read_transaction_stream(spark: SparkSession, log_path: str, out: str, checkpoint: str,
+def read_transaction_stream(spark: SparkSession, log: LogSource, out: str, checkpoint: str,
                             max_files: int | None = None) -> StreamingQuery:
     """Typed accepted transactions into a parquet table, from the earliest record."""
-    s = accepted_columns(judged_stream(spark, log_path, max_files))
-    return run_available(s.writeStream.format("parquet").option("path", out).outputMode("append"),
+    s = accepted_columns(judged_stream(spark, log, max_files))
+    return run_query(s.writeStream.format("parquet").option("path", out).outputMode("append"),
                          checkpoint)
 
 
-def stream_rejected_transactions(spark: SparkSession, log_path: str, out: str, checkpoint: str,
-                                 max_files: int | None = None, wait: bool = True) -> StreamingQuery:
+def stream_rejected_transactions(spark: SparkSession, log: LogSource, out: str, checkpoint: str,
+                                 max_files: int | None = None, wait: bool = True,
+                                 trigger: dict | None = None) -> StreamingQuery:
     """Quarantine table of records failing validation, appended each micro-batch."""
-    s = rejected_columns(judged_stream(spark, log_path, max_files))
-    return run_available(s.writeStream.format("parquet").option("path", out).outputMode("append"),
-                         checkpoint, wait)
+    s = rejected_columns(judged_stream(spark, log, max_files))
+    return run_query(s.writeStream.format("parquet").option("path", out).outputMode("append"),
+                         checkpoint, wait, trigger)
 
 
-def stream_drop_redeliveries(spark: SparkSession, log_path: str, out: str, checkpoint: str,
+def stream_drop_redeliveries(spark: SparkSession, log: LogSource, out: str, checkpoint: str,
                              max_files: int | None = None) -> StreamingQuery:
     """Raw records with each delivery identity passing once, as its earliest delivery.
 
     Records without a delivery id pass once per record id.
     """
-    log = stream_log(spark, log_path, max_files).withColumn("delivery_id", delivery_id(F.col("headers")))
+    log = _records(spark, log, max_files).withColumn("delivery_id", delivery_id(F.col("headers")))
     carry = ["key", "value", "headers"]
     agg = earliest_per_identity(log, carry, identity(accepted_only=False))
 
@@ -138,7 +151,7 @@ def stream_drop_redeliveries(spark: SparkSession, log_path: str, out: str, check
         append_table_batch(rows.sparkSession, rows.select("key", "value", "partition", "offset", "timestamp",
                                                            "headers"), out, batch_id)
 
-    return run_available(agg.writeStream.outputMode("update").foreachBatch(first_deliveries(sink, carry)),
+    return run_query(agg.writeStream.outputMode("update").foreachBatch(first_deliveries(sink, carry)),
                          checkpoint)
 
 
@@ -146,35 +159,34 @@ def stream_drop_redeliveries(spark: SparkSession, log_path: str, out: str, check
 
 
 def _upsert_latest(table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function replacing rows of `keys` by the batch's rows.
+    """foreachBatch function that writes the batch's rows as the newest of their `keys`.
 
     The table version is the micro-batch id, so a replayed batch is skipped.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if snapshots.has_version(spark, table, batch_id):
-            return
-        current = snapshots.read_before(spark, table, batch_id, batch.schema)
-        batch.persist()
-        try:
-            kept = current.join(batch.select(*keys), keys, "left_anti")
-            snapshots.write_version(spark, kept.unionByName(batch), table, batch_id)
-        finally:
-            batch.unpersist()
-    return apply
+    return lambda batch, batch_id: keyed_table.upsert(batch.sparkSession, batch, table, batch_id, keys)
+
+
+def _carried(added: DataFrame, table: str, keys: list[str], batch_id: int) -> DataFrame:
+    """The rows of a totals table, as it stood before the micro-batch, whose keys `added` has."""
+    before = keyed_table.read(added.sparkSession, table, added.schema, keys, before=batch_id)
+    return before.join(added.select(*keys), keys, "left_semi")
+
 
+def _summed(added: DataFrame, carried: DataFrame, keys: list[str]) -> DataFrame:
+    return added.unionByName(carried).groupBy(*keys).agg(F.sum("total").alias("total"))
 
-def stream_totals(spark: SparkSession, log_path: str, table: str, checkpoint: str,
+
+def stream_totals(spark: SparkSession, log: LogSource, table: str, checkpoint: str,
                   max_files: int | None = None) -> StreamingQuery:
     """Lifetime totals per customer as a current-state table (update mode)."""
-    s = accepted_columns(judged_stream(spark, log_path, max_files))
+    s = accepted_columns(judged_stream(spark, log, max_files))
     agg = (s.filter(F.col("customer").isNotNull()).groupBy("customer")
             .agg(F.sum(F.col("amount").cast("bigint")).alias("total")))
-    return run_available(agg.writeStream.outputMode("update").foreachBatch(_upsert_latest(table, ["customer"])),
+    return run_query(agg.writeStream.outputMode("update").foreachBatch(_upsert_latest(table, ["customer"])),
                          checkpoint)
 
 
-def stream_window_totals(spark: SparkSession, log_path: str, table: str, checkpoint: str,
+def stream_window_totals(spark: SparkSession, log: LogSource, table: str, checkpoint: str,
                          lateness: str | None = None, size_ms: int = WINDOW_MS,
                          max_files: int | None = None) -> StreamingQuery:
     """Tumbling-window totals per customer as a current-state table.
@@ -187,7 +199,7 @@ def stream_window_totals(spark: SparkSession, log_path: str, table: str, checkpo
     close other windows. Such totals are rows of their own, told apart by
     `arrived_in`; see :func:`window_totals_table`.
     """
-    s = accepted_columns(judged_stream(spark, log_path, max_files))
+    s = accepted_columns(judged_stream(spark, log, max_files))
     s = s.filter(F.col("customer").isNotNull())
     if lateness is None:
         grouped = s.groupBy("customer", window_start(F.col("occurred"), size_ms).alias("window_start"))
@@ -201,17 +213,17 @@ def stream_window_totals(spark: SparkSession, log_path: str, table: str, checkpo
             "customer", "window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"),
             F.unix_millis("w.start").alias("arrived_in"), "total")
     keys = ["customer", "window_start"] + ["arrived_in"] * (lateness is not None)
-    return run_available(agg.writeStream.outputMode("update").foreachBatch(_upsert_latest(table, keys)), checkpoint)
+    return run_query(agg.writeStream.outputMode("update").foreachBatch(_upsert_latest(table, keys)), checkpoint)
 
 
 def window_totals_table(spark: SparkSession, table: str) -> DataFrame:
     """Current (customer, window_start, window_end, total) of a table kept with a lateness bound."""
-    parts = snapshots.read_current(spark, table, "customer string, window_start bigint, window_end bigint, "
-                                                 "arrived_in bigint, total bigint")
+    parts = keyed_table.read(spark, table, "customer string, window_start bigint, window_end bigint, arrived_in bigint, "
+                                           "total bigint", ["customer", "window_start", "arrived_in"])
     return parts.groupBy("customer", "window_start", "window_end").agg(F.sum("total").alias("total"))
 
 
-def stream_upsert_totals_table(spark: SparkSession, log_path: str, table: str, checkpoint: str,
+def stream_upsert_totals_table(spark: SparkSession, log: LogSource, table: str, checkpoint: str,
                                max_files: int | None = None) -> StreamingQuery:
     """Balance table merged with each micro-batch's sums of counted records.
 
@@ -219,47 +231,45 @@ def stream_upsert_totals_table(spark: SparkSession, log_path: str, table: str, c
     nothing; each delivery identity is counted once (its earliest delivery).
     """
     def merge(rows: DataFrame, batch_id: int) -> None:
-        sp = rows.sparkSession
-        if snapshots.has_version(sp, table, batch_id):
-            return
-        delta = (rows.filter(F.col("customer").isNotNull()).groupBy("customer")
-                     .agg(F.sum(F.col("amount").cast("bigint")).alias("_d")))
-        current = snapshots.read_before(sp, table, batch_id, "customer string, total bigint")
-        merged = current.join(delta, "customer", "full_outer").select(
-            "customer", (F.coalesce("total", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("total"))
-        snapshots.write_version(sp, merged, table, batch_id)
+        keys = ["customer"]
+        added = (rows.filter(F.col("customer").isNotNull()).groupBy(*keys)
+                     .agg(F.sum(F.col("amount").cast("bigint")).alias("total")).persist())
+        try:
+            merged = _summed(added, _carried(added, table, keys, batch_id), keys)
+            keyed_table.upsert(rows.sparkSession, merged, table, batch_id, keys)
+        finally:
+            added.unpersist()
 
-    return counted_stream(spark, log_path, checkpoint, merge, max_files)
+    return counted_stream(spark, log, checkpoint, merge, max_files)
 
 
-def stream_category_table(spark: SparkSession, log_path: str, table: str, checkpoint: str,
+def stream_category_table(spark: SparkSession, log: LogSource, table: str, checkpoint: str,
                           max_files: int | None = None) -> StreamingQuery:
     """Code -> label table kept current from the category log stream.
 
     The table keeps each code's latest update (deletes included, as markers)
     with its arrival position, so an update only replaces an older one.
     """
-    upd = cat.category_updates(stream_log(spark, log_path, max_files))
-    schema = "code string, label string, is_delete boolean, arrival timestamp, partition int, offset bigint"
+    upd = cat.category_updates(_records(spark, log, max_files))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sp = batch.sparkSession
-        if snapshots.has_version(sp, table, batch_id):
-            return
-        current = snapshots.read_before(sp, table, batch_id, schema)
-        both = current.unionByName(batch.select("code", "label", "is_delete", "arrival", "partition", "offset"))
-        w = Window.partitionBy("code").orderBy(F.col("arrival").desc(), F.col("partition").desc(),
-                                               F.col("offset").desc())
-        latest = both.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-        snapshots.write_version(sp, latest, table, batch_id)
+        new = batch.select("code", "label", "is_delete", "arrival", "partition", "offset").persist()
+        try:
+            current = keyed_table.read(new.sparkSession, table, new.schema, ["code"], before=batch_id)
+            both = current.join(new.select("code"), "code", "left_semi").unionByName(new)
+            w = Window.partitionBy("code").orderBy(F.col("arrival").desc(), F.col("partition").desc(), F.col("offset").desc())
+            latest = both.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+            keyed_table.upsert(new.sparkSession, latest, table, batch_id, ["code"])
+        finally:
+            new.unpersist()
 
-    return run_available(upd.writeStream.foreachBatch(merge), checkpoint)
+    return run_query(upd.writeStream.foreachBatch(merge), checkpoint)
 
 
 def current_category_table(spark: SparkSession, table: str) -> DataFrame:
     """Live rows (code, label) of a table kept by :func:`stream_category_table`."""
-    t = snapshots.read_current(spark, table, "code string, label string, is_delete boolean, "
-                                              "arrival timestamp, partition int, offset bigint")
+    t = keyed_table.read(spark, table, "code string, label string, is_delete boolean, arrival timestamp, "
+                                       "partition int, offset bigint", ["code"])
     return t.filter(~F.col("is_delete")).select("code", "label")
 
 
@@ -271,64 +281,68 @@ def _publish_offsets(records: DataFrame, batch_id: int) -> DataFrame:
 
     `(batch_id << 32) + n`, where n numbers the batch's records of one log
     partition in arrival order: unique within the partition, and rising
-    for every key across batches. Numbering runs once per output log
-    partition, the unit a log appends to in order anyway.
+    for every key across batches.
     """
-    w = Window.partitionBy("partition").orderBy("_arrival", "_src_partition", "_src_offset")
-    return (records.drop("offset").withColumn("offset", (F.lit(batch_id).cast("bigint") * F.lit(1 << 32))
-                               + F.row_number().over(w))
-                   .drop("_arrival", "_src_partition", "_src_offset"))
+    one = records.drop("offset").withColumn("_one", F.lit(1))
+    numbered = running_sum(one, ["partition"], ["_arrival", "_src_partition", "_src_offset"], "_one",
+                           time_bucket(F.col("_arrival"), MINUTE_MS), "_n")
+    return (numbered.withColumn("offset", F.lit(batch_id).cast("bigint") * F.lit(1 << 32) + F.col("_n"))
+                    .drop("_one", "_n", "_arrival", "_src_partition", "_src_offset"))
 
 
-def stream_totals_per_record(spark: SparkSession, log_path: str, out: str, checkpoint: str,
+def stream_totals_per_record(spark: SparkSession, log: LogSource, out: str, checkpoint: str,
                              by_window: bool = False, counted: bool = False,
                              publish_to: str | None = None, max_files: int | None = None,
-                             wait: bool = True) -> StreamingQuery:
+                             wait: bool = True, trigger: dict | None = None) -> StreamingQuery:
     """One total per accepted record with a customer, in arrival order.
 
     Each micro-batch's rows are appended to the table folder `out`, and with
     `publish_to` also published to a compacted total log (customer key, or
-    customer and window key with `by_window`). Both writes are keyed by the
-    micro-batch id, so a replayed batch writes nothing twice. With
-    `counted`, `log_path` is a counted-records folder (see `count_into`), in
-    which each delivery identity appears once.
+    customer and window key with `by_window`). With `counted`, `log` is a
+    counted-records folder (see `count_into`), in which each delivery
+    identity appears once.
+
+    The totals so far are a table beside the checkpoint. A micro-batch adds
+    them to its own running sums, which spread a hot customer over tasks. All
+    writes are keyed by the micro-batch id, and the totals are read as they
+    stood before it, so a replayed batch writes the same rows once.
     """
-    if counted:
-        # `log_path` is a folder of counted records written by `count_into`.
-        s = read_counted(spark, log_path, max_files).filter(F.col("customer").isNotNull())
-    else:
-        s = judged_stream(spark, log_path, max_files).filter(
-            F.col("reason").isNull() & F.col("customer").isNotNull())
-    s = s.select("partition", "offset", "timestamp", "customer", "amount", "occurred")
-    keys = ["customer"]
-    if by_window:
-        s = s.withColumn("window_start", window_start(F.col("occurred")))
-        keys.append("window_start")
-    changes = per_record_totals(s, keys)
-    if by_window:
-        changes = changes.withColumn("window_end", F.col("window_start") + F.lit(WINDOW_MS))
+    s = read_counted(spark, log, max_files) if counted else judged_stream(spark, log, max_files).filter(
+        F.col("reason").isNull())
+    s = s.filter(F.col("customer").isNotNull()).select("partition", "offset", "timestamp", "customer", "amount", "occurred")
+    keys = ["customer"] + ["window_start"] * by_window
+    so_far = f"{checkpoint.rstrip('/')}/totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
         batch.persist()
+        keyed = batch.withColumn("window_start", window_start(F.col("occurred"))) if by_window else batch
+        added = keyed.groupBy(*keys).agg(F.sum(F.col("amount").cast("bigint")).alias("total")).persist()
+        carried = _carried(added, so_far, keys, batch_id).persist()
+        within = changelog.arrival_running_totals(batch, by_window, bucket_ms=MINUTE_MS, keep=("timestamp",))
+        total = (F.col("total") + F.coalesce("_before", F.lit(0))).alias("total")
+        changes = within.join(carried.withColumnRenamed("total", "_before"), keys, "left").select(
+            *[total if c == "total" else c for c in within.columns]).persist()
         try:
-            append_table_batch(sp, batch, out, batch_id)
+            append_table_batch(sp, changes, out, batch_id)
             if publish_to is not None:
-                src = batch.select(F.col("timestamp").alias("_arrival"), F.col("partition").alias("_src_partition"),
-                                   F.col("offset").alias("_src_offset"), *keys, "total")
+                src = changes.select(F.col("timestamp").alias("_arrival"), F.col("partition").alias("_src_partition"),
+                                     F.col("offset").alias("_src_offset"), *keys, "total")
                 keep = ("_arrival", "_src_partition", "_src_offset")
                 recs = (rolling_total_records(src, 0, key="window", order=None, keep=keep) if by_window
                         else total_records(src, 0, order=None, keep=keep))
                 append_batch(sp, _publish_offsets(recs, batch_id), publish_to, batch_id)
+            keyed_table.upsert(sp, _summed(added, carried, keys), so_far, batch_id, keys)
         finally:
-            batch.unpersist()
+            for df in (changes, carried, added, batch):
+                df.unpersist()
 
-    return run_available(changes.writeStream.foreachBatch(write), checkpoint, wait)
+    return run_query(s.writeStream.foreachBatch(write), checkpoint, wait, trigger)
 
 
 def enriched_txn_stream(spark: SparkSession, counted: str, category_path: str, log_folder: str,
                         checkpoint: str, max_files: int | None = None,
-                        wait: bool = True, out: str | None = None) -> StreamingQuery:
+                        wait: bool = True, out: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Counted records with the label in force at arrival, to the enhanced log.
 
     With `out`, they are also appended to that table folder under the
@@ -343,22 +357,26 @@ def enriched_txn_stream(spark: SparkSession, counted: str, category_path: str, l
     def write(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
         updates = cat.category_updates(read_log(sp, category_path, spread=False))
-        named = cat.enrich_as_of_arrival(batch.withColumnRenamed("timestamp", "arrival"), updates)
-        if out is not None:
-            append_table_batch(sp, named.select("partition", "offset", "customer", "amount", "category", "occurred"), out, batch_id)
-        src = named.select("customer", "amount", "category", "occurred",
-                           F.col("arrival").alias("_arrival"), F.col("partition").alias("_src_partition"),
-                           F.col("offset").alias("_src_offset"))
-        recs = enriched_records(src, 0, seq=None, keep=("_arrival", "_src_partition", "_src_offset"))
-        append_batch(sp, _publish_offsets(recs, batch_id), log_folder, batch_id)
+        named = cat.enrich_as_of_arrival(batch.withColumnRenamed("timestamp", "arrival"), updates).persist()
+        try:
+            if out is not None:
+                append_table_batch(sp, named.select("partition", "offset", "customer", "amount", "category", "occurred"),
+                                   out, batch_id)
+            src = named.select("customer", "amount", "category", "occurred",
+                               F.col("arrival").alias("_arrival"), F.col("partition").alias("_src_partition"),
+                               F.col("offset").alias("_src_offset"))
+            recs = enriched_records(src, 0, seq=None, keep=("_arrival", "_src_partition", "_src_offset"))
+            append_batch(sp, _publish_offsets(recs, batch_id), log_folder, batch_id)
+        finally:
+            named.unpersist()
 
-    return run_available(s.writeStream.foreachBatch(write), checkpoint, wait)
+    return run_query(s.writeStream.foreachBatch(write), checkpoint, wait, trigger)
 
 
-def stream_enrich(spark: SparkSession, log_path: str, category_path: str, out: str, checkpoint: str,
+def stream_enrich(spark: SparkSession, log: LogSource, category_path: str, out: str, checkpoint: str,
                   max_files: int | None = None) -> StreamingQuery:
     """Accepted transactions enriched with the category table as of each micro-batch."""
-    s = accepted_columns(judged_stream(spark, log_path, max_files))
+    s = accepted_columns(judged_stream(spark, log, max_files))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
@@ -366,4 +384,4 @@ def stream_enrich(spark: SparkSession, log_path: str, category_path: str, out: s
         named = cat.enrich_categories(batch, labels).withColumn("batch_id", F.lit(batch_id))
         append_table_batch(sp, named, out, batch_id)
 
-    return run_available(s.writeStream.foreachBatch(write), checkpoint)
+    return run_query(s.writeStream.foreachBatch(write), checkpoint)

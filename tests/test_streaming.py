@@ -19,9 +19,9 @@ from acctflow.operators import changelog, totals
 from acctflow.operators.compaction import current_totals
 from acctflow.operators.dedup import accepted_transactions, counted_transactions, drop_redeliveries
 from acctflow.operators.ingest import ingest_transactions, rejected_transactions
-from acctflow.sinks import snapshots
+from acctflow.sinks import keyed_table
 from acctflow.sinks.log_folder import read_log_folder, read_table_folder
-from acctflow.sources.tables import read_log
+from acctflow.sources.tables import read_log, stream_log
 from acctflow.streaming import app, jobs
 from tests.compare import assert_same, spark_rows
 
@@ -81,16 +81,17 @@ def test_read_and_quarantine_streams_equal_batch(spark, logs):
 def test_stream_totals_equal_batch(spark, logs):
     table = fresh(logs, "totals")
     jobs.stream_totals(spark, logs["txn"], table, fresh(logs, "ck"), max_files=1)
-    got = snapshots.read_current(spark, table, "customer string, total bigint")
+    got = keyed_table.read(spark, table, "customer string, total bigint", ["customer"])
     expected = totals.customer_totals(accepted_transactions(read_log(spark, logs["txn_table"])))
     assert_same(spark_rows(got), spark_rows(expected))
-    assert len(snapshots.versions(spark, table)) == PARTS
+    assert len(keyed_table.versions(spark, table)) == PARTS
 
 
 def test_stream_window_totals_equal_batch(spark, logs):
     table = fresh(logs, "wtotals")
     jobs.stream_window_totals(spark, logs["txn"], table, fresh(logs, "ck"), max_files=1)
-    got = snapshots.read_current(spark, table, "customer string, window_start bigint, window_end bigint, total bigint")
+    got = keyed_table.read(spark, table, "customer string, window_start bigint, window_end bigint, total bigint",
+                           ["customer", "window_start"])
     expected = totals.window_totals(accepted_transactions(read_log(spark, logs["txn_table"])))
     assert_same(spark_rows(got), spark_rows(expected))
 
@@ -119,7 +120,7 @@ def test_upsert_stream_equals_log_totals_and_ignores_replays(spark, logs):
     ck = fresh(logs, "ck")
     jobs.stream_upsert_totals_table(spark, logs["txn"], table, ck, max_files=1)
     jobs.stream_upsert_totals_table(spark, logs["txn"], table, ck, max_files=1)
-    got = snapshots.read_current(spark, table, "customer string, total bigint")
+    got = keyed_table.read(spark, table, "customer string, total bigint", ["customer"])
     expected = totals.customer_totals(counted_transactions(read_log(spark, logs["txn_table"])))
     assert_same(spark_rows(got), spark_rows(expected))
 
@@ -151,8 +152,8 @@ def test_app_restart_resumes_and_equals_rebuild(spark, logs, sf_small):
     f = app.run_app(spark, part, logs["cat"], root, max_files=1)
     again = app.run_app(spark, part, logs["cat"], root, max_files=1)
     rebuilt = app.run_app(spark, logs["txn"], logs["cat"], fresh(logs, "rebuild"), max_files=1)
-    assert_same(spark_rows(app.output_counts(spark, f)), spark_rows(app.output_counts(spark, rebuilt)))
-    assert_same(spark_rows(app.output_counts(spark, again)), spark_rows(app.output_counts(spark, rebuilt)))
+    assert_same(spark_rows(app.outputs(spark, f)), spark_rows(app.outputs(spark, rebuilt)))
+    assert_same(spark_rows(app.outputs(spark, again)), spark_rows(app.outputs(spark, rebuilt)))
     changes = read_table_folder(spark, f.totals_changelog, "partition int, offset bigint, timestamp timestamp, "
                                                           "customer string, total bigint")
     expected = changelog.arrival_running_totals(counted_transactions(read_log(spark, logs["txn_table"])))
@@ -228,7 +229,7 @@ def test_micro_batches_out_of_arrival_order_lose_nothing(spark, logs):
                            [(1, 0, payload(1000, 1), None, 50)]])
     table = fresh(logs, "unordered-balances")
     jobs.stream_upsert_totals_table(spark, folder, table, fresh(logs, "ck"), max_files=1)
-    assert snapshots.read_current(spark, table, "customer string, total bigint").collect()[0]["total"] == 1111
+    assert keyed_table.read(spark, table, "customer string, total bigint", ["customer"]).collect()[0]["total"] == 1111
 
 
 def test_retry_in_a_later_micro_batch_passes_once(spark, logs):
@@ -241,7 +242,7 @@ def test_retry_in_a_later_micro_batch_passes_once(spark, logs):
     assert sorted(r["offset"] for r in got.collect()) == [0, 1]
     table = fresh(logs, "retry-balances")
     jobs.stream_upsert_totals_table(spark, folder, table, fresh(logs, "ck"), max_files=1)
-    assert snapshots.read_current(spark, table, "customer string, total bigint").collect()[0]["total"] == 10
+    assert keyed_table.read(spark, table, "customer string, total bigint", ["customer"]).collect()[0]["total"] == 10
 
 
 def test_stream_enrich_uses_the_table_of_each_micro_batch(spark, logs):
@@ -255,7 +256,33 @@ def test_stream_enrich_uses_the_table_of_each_micro_batch(spark, logs):
                 spark_rows(expected.select("partition", "offset", "category")))
 
 
-def test_restart_job_reports_equal_counts(spark, sf_small):
+def test_restart_job_reports_equal_contents(spark, sf_small):
     from acctflow.plans import streams
-    for r in streams.restart_after_stop(spark, sf_small).collect():
-        assert r["first_run"] == r["after_restart"] == r["rebuilt"], r
+    rows = streams.restart_after_stop(spark, sf_small).collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert r["after_restart"] == r["rebuilt"] > 0 and r["same_content"], r
+
+
+def test_live_app_stopped_part_way_resumes_with_the_same_contents(spark, logs):
+    frame = stream_log(spark, logs["txn"], 1)
+    f, queries = app.start_app(spark, frame, logs["cat"], fresh(logs, "live"), max_files=1, trigger={"processingTime": "0 seconds"})
+    app.stop_after_first_batch(queries)
+    assert not any(q.isActive for q in queries)
+    app.run_app(spark, logs["txn"], logs["cat"], f.root, max_files=1)
+    changes = read_table_folder(spark, f.totals_changelog, "partition int, offset bigint, customer string, total bigint")
+    expected = changelog.arrival_running_totals(counted_transactions(read_log(spark, logs["txn_table"])))
+    assert_same(spark_rows(changes), spark_rows(expected))
+
+
+def test_keyed_table_keeps_the_newest_row_across_folds(spark, logs, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLD_EVERY", 3)
+    table, schema = fresh(logs, "keyed"), "k string, v int"
+    for version in range(8):
+        rows = spark.createDataFrame([("all", version), (f"only-{version}", version)], schema)
+        keyed_table.upsert(spark, rows, table, version, ["k"])
+        keyed_table.upsert(spark, rows.withColumn("v", F.lit(99)), table, version, ["k"])  # a replay changes nothing
+    now = {r["k"]: r["v"] for r in keyed_table.read(spark, table, schema, ["k"]).collect()}
+    assert now == {"all": 7, **{f"only-{v}": v for v in range(8)}}
+    then = {r["k"]: r["v"] for r in keyed_table.read(spark, table, schema, ["k"], before=4).collect()}
+    assert then == {"all": 3, **{f"only-{v}": v for v in range(4)}}
