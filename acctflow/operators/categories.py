@@ -52,6 +52,19 @@ def label_history(updates: DataFrame) -> DataFrame:
                            F.col("arrival").alias("valid_from"), "valid_until"))
 
 
+def first_use(txn: DataFrame, updates: DataFrame, arrival: str = "arrival", category: str = "category") -> DataFrame:
+    """(category, first_used, first_labelled, first_label, used_before_label) per code that transactions use.
+
+    A code that never got a label counts as used before it. At the same
+    instant the label goes first.
+    """
+    used = txn.filter(F.col(category).isNotNull()).groupBy(F.col(category).alias("category")).agg(F.min(arrival).alias("first_used"))
+    first = updates.filter(~F.col("is_delete")).groupBy("code").agg(F.min(F.struct(*_ORDER, "label")).alias("_first"))
+    out = used.join(first, F.col("category") == F.col("code"), "left")
+    return out.select("category", "first_used", F.col("_first.arrival").alias("first_labelled"), F.col("_first.label").alias("first_label"),
+                      F.coalesce(F.col("_first.arrival") > F.col("first_used"), F.lit(True)).alias("used_before_label"))
+
+
 def broadcast_if_small(lookup: DataFrame, text_cols: tuple[str, ...] = ("code", "label"),
                        limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """`lookup` under a broadcast hint when its measured size is within the limit.

@@ -64,6 +64,19 @@ def current_rolling_totals(log: DataFrame, size_ms: int = WINDOW_MS) -> DataFram
                        bytes_to_long(F.col("value")).alias("total"))
 
 
+def window_total_updates(log: DataFrame) -> DataFrame:
+    """(customer, window_start, updates, collapsed) per key of the windowed-total log.
+
+    `collapsed` counts the updates that a reader of the compacted log no longer
+    sees: all but the last, or all of them when the last one deletes the key.
+    """
+    records = log.filter(F.col("topic") == ROLLING_TOTAL_TOPIC).select(
+        "key", "partition", "offset", F.col("value").isNull().alias("deletes")).distinct()
+    per_key = records.groupBy("key").agg(F.count(F.lit(1)).alias("updates"), F.max_by("deletes", "offset").alias("deleted"))
+    return per_key.select(windowed_key_customer(F.col("key")).alias("customer"), windowed_key_start(F.col("key")).alias("window_start"),
+                          "updates", (F.col("updates") - F.when(F.col("deleted"), 0).otherwise(1)).alias("collapsed"))
+
+
 def latest_state(changelog: DataFrame, keys: list[str], order: str, value: str) -> DataFrame:
     """Collapse any changelog to its current table: per `keys`, the `value` of
     the row latest in `order`; a null latest value deletes the key.

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from acctflow.functions.binary import utf8_bytes
 from acctflow.functions.headers import delivery_id
 from acctflow.functions.windows import window_start
-from acctflow.operators.ingest import distinct_records
+from acctflow.operators.ingest import distinct_records, validate_log
 from acctflow.operators.totals import customer_totals
-from acctflow.schemas import WINDOW_MS
+from acctflow.schemas import TXN_PAYLOAD, WINDOW_MS
 
 
 def redelivery_report(log: DataFrame) -> DataFrame:
@@ -122,3 +123,14 @@ def upsert_totals(published: DataFrame, new_txn: DataFrame) -> DataFrame:
     total = F.when(F.col("_known") & F.col("_pub").isNull(), F.lit(None).cast("bigint")).otherwise(
         F.coalesce("_pub", F.lit(0)) + F.coalesce("_delta", F.lit(0)))
     return j.select("customer", total.cast("bigint").alias("total"))
+
+
+def miskeyed_transactions(log: DataFrame) -> DataFrame:
+    """(partition, offset, key, customer, amount) of accepted records whose log key isn't their customer.
+
+    Totals grouped by log key would credit them to another customer or to none.
+    Bytes are compared; a null key agrees with a null customer.
+    """
+    v = validate_log(log.select("topic", "partition", "offset", "key", "value", "timestamp"), TXN_PAYLOAD, "occurred")
+    wrong = v.filter(F.col("reason").isNull() & ~F.col("key").eqNullSafe(utf8_bytes(F.col("customer"))))
+    return wrong.select("topic", "partition", "offset", "key", "customer", "amount").distinct().drop("topic")

@@ -228,6 +228,21 @@ def unknown_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_code.join(lk, per_code["category"] == lk["code"], "left_anti")
 
 
+def category_first_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category code's first arrival in transactions against the first label it got."""
+    return cat.first_use(inputs.accepted(spark, data_dir), inputs.updates(spark, data_dir), arrival="timestamp")
+
+
+def miskeyed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted transactions whose log key is not their customer."""
+    return reports.miskeyed_transactions(inputs.txn_log(spark, data_dir))
+
+
+def window_total_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates per customer and window, and how many of them compaction removes."""
+    return compaction.window_total_updates(inputs.total_log(spark, data_dir))
+
+
 def enrich_as_of_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted log transactions with the label in force at their arrival."""
     txn = inputs.accepted(spark, data_dir).withColumnRenamed("timestamp", "arrival")

@@ -143,3 +143,34 @@ def test_bucketed_running_sum_equals_plain_running_sum(spark):
     pdf = pd.DataFrame(rows, columns=["seq", "customer", "amount"]).sort_values("seq")
     pdf["total"] = pdf.groupby("customer")["amount"].cumsum()
     assert got == dict(zip(pdf["seq"], pdf["total"]))
+
+
+def test_window_total_updates_count_what_compaction_removes(spark):
+    from acctflow.functions.binary import windowed_key
+    from acctflow.operators.compaction import window_total_updates
+    # Made-up log records: (offset, customer, window start, value); one row is repeated whole.
+    rows = [(1, "ann", 0, b"a"), (2, "ann", 0, None), (3, "ann", 0, b"c"), (3, "ann", 0, b"c"), (4, "bo", -5, b"x"), (6, "bo", -5, None)]
+    log = spark.createDataFrame(rows, "offset bigint, customer string, start bigint, value binary").select(
+        F.lit("customer-rolling-total-topic").alias("topic"), F.lit(0).alias("partition"), "offset", "value",
+        windowed_key(F.col("customer"), F.col("start")).alias("key"))
+    assert sorted(map(tuple, window_total_updates(log).collect())) == [("ann", 0, 3, 2), ("bo", -5, 2, 2)]
+
+
+def test_first_use_of_codes_against_their_first_label(spark):
+    # Made-up arrivals and labels.
+    txn = spark.createDataFrame([("a", 5), ("a", 9), ("b", 5), ("c", 1), ("d", 3), (None, 0)], "category string, arrival int")
+    labels = spark.createDataFrame([("a", 5, "A", False), ("a", 6, "AA", False), ("b", 1, None, True), ("b", 6, "", False),
+                                    ("d", 1, None, True)], "code string, arrival int, label string, is_delete boolean")
+    updates = labels.withColumns({"partition": F.lit(0), "offset": F.col("arrival")})
+    assert sorted(map(tuple, cat.first_use(txn, updates).collect())) == [
+        ("a", 5, 5, "A", False), ("b", 5, 6, "", True), ("c", 1, None, None, True), ("d", 3, None, None, True)]
+
+
+def test_miskeyed_transactions_compare_bytes(spark):
+    from acctflow.operators.reports import miskeyed_transactions
+    # Made-up records: (offset, key, customer as JSON).
+    rows = [(0, b"ann", '"ann"'), (1, b"Ann", '"ann"'), (2, None, '"ann"'), (3, None, "null"), (4, b"7", "7"), (5, b"", "null")]
+    log = spark.createDataFrame(rows, "offset bigint, key binary, c string").select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset", "key", F.current_timestamp().alias("timestamp"),
+        F.encode(F.concat(F.lit('{"amount":1,"occurred":1,"customer":'), "c", F.lit("}")), "UTF-8").alias("value"))
+    assert sorted(r["offset"] for r in miskeyed_transactions(log).collect()) == [1, 2, 5]
