@@ -87,6 +87,13 @@ def enrich_categories(txn: DataFrame, labels: DataFrame, category: str = "catego
     return out.withColumn(category, F.coalesce(F.col("_label"), F.col(category))).drop("_code", "_label")
 
 
+def relabelled(txn: DataFrame, updates: DataFrame, arrival: str = "timestamp", category: str = "category") -> DataFrame:
+    """The rows whose label has changed since they arrived, with `published` (the label then) and `current`."""
+    coded = txn.filter(F.col(category).isNotNull()).withColumn("published", F.col(category))
+    then = enrich_as_of_arrival(coded, updates, arrival, "published").withColumn("current", F.col(category))
+    return enrich_categories(then, current_labels(updates), "current").filter("published <> current")
+
+
 def _day(time: Column) -> Column:
     return F.floor(F.unix_seconds(time) / F.lit(86400))
 

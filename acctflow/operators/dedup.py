@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from acctflow.functions.headers import delivery_id
 from acctflow.operators.ingest import validate_log
-from acctflow.schemas import TXN_PAYLOAD
+from acctflow.schemas import TXN_FIELDS, TXN_PAYLOAD
 
 RECORD_ID = ("topic", "partition", "offset")
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
@@ -56,6 +56,24 @@ def counted_transactions(log: DataFrame) -> DataFrame:
     return first_per_identity(accepted, "delivery_id")
 
 
+def replayable_transactions(log: DataFrame, approved: Sequence[str]) -> DataFrame:
+    """Records refused only because of fields that are now approved, each delivery once.
+
+    Columns: partition, offset, arrival, customer, amount, category, occurred.
+    A delivery that another record already got accepted isn't replayed: such
+    records go first in the choice of one record per delivery.
+    """
+    new = [name for name in approved if name not in TXN_FIELDS]
+    v = validate_log(log.select("topic", "partition", "offset", "timestamp", "value", "headers"),
+                     TXN_PAYLOAD, "occurred", ignored=new)
+    names = F.array(*[F.lit(name) for name in new]).cast("array<string>")
+    passed = (v.filter(F.col("reason").isNull())
+               .select("topic", "partition", "offset", "timestamp", *TXN_FIELDS, delivery_id(F.col("headers")).alias("delivery_id"),
+                       F.arrays_overlap(F.json_object_keys(F.col("value").cast("string")), names).alias("_refused")))
+    once = first_per_identity(passed, "delivery_id", ("_refused", *ARRIVAL_ORDER))
+    return once.filter("_refused").select("partition", "offset", F.col("timestamp").alias("arrival"), *TXN_FIELDS)
+
+
 def accepted_transactions(log: DataFrame) -> DataFrame:
     """Accepted records, whole-row copies once, redeliveries kept."""
     v = validate_log(log.select("topic", "partition", "offset", "timestamp", "value"),

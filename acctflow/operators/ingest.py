@@ -67,20 +67,21 @@ def _text_schema(record: T.StructType) -> T.StructType:
 
 def validate_log(log: DataFrame, record: T.StructType = TXN_PAYLOAD,
                  time_field: str | None = "occurred",
-                 time_range: tuple[int, int] = (0, MAX_EVENT_MS)) -> DataFrame:
+                 time_range: tuple[int, int] = (0, MAX_EVENT_MS), ignored: Sequence[str] = ()) -> DataFrame:
     """The log with `reason` (null when accepted) and the typed payload fields.
 
     Text fields keep their exact characters; integral fields are truncated
     toward zero, absent or null meaning 0. `time_field`, when given, must
     also lie within `time_range` after truncation, else 'bad_time'. Typed
-    fields are null on rejected records.
+    fields are null on rejected records. Fields named in `ignored` may be
+    present and hold anything.
 
     The work is split into projections that each reference the previous
     one's columns, so the JSON is parsed once per record and each number
     once per field.
     """
     raw = F.col("value").cast("string")
-    known = F.array(*[F.lit(f.name) for f in record.fields])
+    known = F.array(*[F.lit(name) for name in (*record.fieldNames(), *ignored)])
     integral = [f for f in record.fields if isinstance(f.dataType, (T.IntegerType, T.LongType))]
 
     # The parse sits in a one-row generator: filters on its results cannot be

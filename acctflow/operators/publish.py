@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctflow.functions.binary import long_to_bytes, utf8_bytes, windowed_key
+from acctflow.operators.prefix import running_sum
 from acctflow.schemas import (CUSTOMER_TOTAL_TOPIC, DELIVERY_ID_HEADER, ENHANCED_TOPIC, LOG_PARTITIONS,
                               ROLLING_TOTAL_TOPIC, TRANSACTION_TOPIC, TXN_FIELDS)
 
@@ -22,6 +23,17 @@ def log_partition(key_bytes: Column, partitions: int = LOG_PARTITIONS) -> Column
     return F.pmod(F.xxhash64(key_bytes), F.lit(partitions)).cast("int")
 
 
+def numbered(records: DataFrame, after: int, order: list[str], bucket: Column) -> DataFrame:
+    """`records` with offsets above `after`, rising along `order` in each log partition.
+
+    `bucket` cuts the order into ranges, so no task numbers a whole partition.
+    The order columns are dropped.
+    """
+    one = records.drop("offset").withColumn("_one", F.lit(1))
+    counted = running_sum(one, ["partition"], order, "_one", bucket, "_n")
+    return counted.withColumn("offset", F.lit(after).cast("bigint") + F.col("_n")).drop("_one", "_n", *order)
+
+
 def payload_json(fields: tuple[str, ...] = TXN_FIELDS) -> Column:
     """The fields as one JSON object, nulls written as null, text unchanged."""
     return utf8_bytes(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}))

@@ -9,27 +9,49 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctflow.functions.headers import delivery_id
 from acctflow.operators import categories as cat
 from acctflow.operators import changelog, publish
-from acctflow.operators.ingest import ingest_transactions, with_event_time
+from acctflow.operators.dedup import replayable_transactions
+from acctflow.operators.ingest import ingest_transactions, rejected_transactions, with_event_time
+from acctflow.operators.prefix import time_bucket
 from acctflow.plans import inputs
-from acctflow.sinks.log_folder import append_batch, max_offset, read_log_folder
-from acctflow.schemas import DELIVERY_ID_HEADER
+from acctflow.sinks import snapshots
+from acctflow.sinks.log_folder import append_batch, append_table_batch, max_offset, read_log_folder, read_table_folder
+from acctflow.schemas import DELIVERY_ID_HEADER, ROLLING_TOTAL_TOPIC
 from acctflow.session import table_path, work_path
 from acctflow.sources.tables import read_legacy
 
 
+# Span of times whose records one task may number for a log partition.
+MINUTE_MS = 60_000
+
+
+def _delivery(publisher: str, *cols: str) -> Column:
+    """The delivery id of a row: its publisher and the columns that name it."""
+    return F.encode(F.concat_ws("-", F.lit(publisher), *[F.col(c).cast("string") for c in cols]), "UTF-8")
+
+
+def _headers(did: Column) -> Column:
+    return F.array(F.struct(F.lit(DELIVERY_ID_HEADER).alias("key"), did.alias("value")))
+
+
+def _saved(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """`rows` written to the work folder, so that later steps don't compute them again."""
+    path = work_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _unsent(log: DataFrame, rows: DataFrame, publisher: str) -> DataFrame:
     """The rows whose delivery id (publisher and `seq`) isn't in the log yet."""
     prefix = F.encode(F.lit(publisher + "-"), "UTF-8")
     sent = (log.select(delivery_id(F.col("headers")).alias("_did"))
                .filter(F.col("_did").startswith(prefix)).distinct())
-    did = F.encode(F.concat(F.lit(publisher + "-"), F.col("seq").cast("string")), "UTF-8")
-    return rows.withColumn("_did", did).join(sent, "_did", "left_anti").drop("_did")
+    return rows.withColumn("_did", _delivery(publisher, "seq")).join(sent, "_did", "left_anti").drop("_did")
 
 
 def _publish(spark: SparkSession, rows: DataFrame, source: DataFrame, folder: str, publisher: str,
@@ -42,10 +64,8 @@ def _publish(spark: SparkSession, rows: DataFrame, source: DataFrame, folder: st
     """
     log = read_log_folder(spark, folder)
     least = source.agg(F.min("seq")).first()[0] or 0
-    did = F.encode(F.concat(F.lit(publisher + "-"), F.col("seq").cast("string")), "UTF-8")
-    headers = F.array(F.struct(F.lit(DELIVERY_ID_HEADER).alias("key"), did.alias("value")))
     records = records_of(_unsent(log, rows, publisher), max_offset(log) + 1 - int(least))
-    append_batch(spark, records.withColumn("headers", headers).drop("seq"), folder, f"{publisher}-{uuid.uuid4().hex}")
+    append_batch(spark, records.withColumn("headers", _headers(_delivery(publisher, "seq"))).drop("seq"), folder, f"{publisher}-{uuid.uuid4().hex}")
     return read_log_folder(spark, folder)
 
 
@@ -96,6 +116,63 @@ def publish_enriched(spark: SparkSession, data_dir: str, folder: str | None = No
     return _publish_changelog(spark, data_dir, lambda r, b: publish.enriched_records(r, b, keep=("seq",)), rows, "enhanced-transaction-log", folder)
 
 
+def quarantine_replay_job(spark: SparkSession, data_dir: str, approved: tuple[str, ...] = ("channel",),
+                          root: str | None = None) -> DataFrame:
+    """Replay the quarantined transactions that were refused only because of fields now approved.
+
+    Under `root`, the replayed records are appended once to the table
+    `transactions`, and `quarantine` gets a new version without all that were
+    ever replayed.
+    """
+    log = inputs.txn_log(spark, data_dir)
+    passed = _saved(spark, replayable_transactions(log, approved), "replayed")
+    root = root or work_path(spark, "quarantine-replay")
+    table, record = f"{root}/transactions", ["partition", "offset"]
+    new = passed.join(read_table_folder(spark, table, passed.schema).select(*record), record, "left_anti")
+    append_table_batch(spark, new, table, f"replay-{uuid.uuid4().hex}")
+    replayed = read_table_folder(spark, table, passed.schema).select(*record)
+    snapshots.write_version(spark, rejected_transactions(log).join(replayed, record, "left_anti"), f"{root}/quarantine")
+    return passed
+
+
+def relabel_enriched_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish transactions again whose category label has changed since they arrived.
+
+    A correction is skipped if the last one of the same transaction in the
+    enhanced-transaction log says the same.
+    """
+    changed = cat.relabelled(inputs.counted(spark, data_dir), inputs.updates(spark, data_dir)).select(
+        "partition", "offset", "timestamp", "customer", "amount", "occurred", F.col("category").alias("code"), "published", "current")
+    changed = _saved(spark, changed, "relabelled")
+    folder = folder or work_path(spark, "enhanced-transaction-log")
+    log = read_log_folder(spark, folder)
+    sent = log.groupBy(delivery_id(F.col("headers")).alias("_did")).agg(F.max_by("value", "offset").alias("_sent"))
+    order = ["_arrival", "_partition", "_offset"]
+    source = changed.select("customer", "amount", F.col("current").alias("category"), "occurred", F.col("timestamp").alias("_arrival"),
+                            F.col("partition").alias("_partition"), F.col("offset").alias("_offset"))
+    records = publish.enriched_records(source, 0, seq=None, keep=tuple(order)).withColumn("_did", _delivery("relabel", "_partition", "_offset"))
+    new = (records.join(sent, "_did", "left").filter(~F.col("value").eqNullSafe(F.col("_sent")))
+                  .withColumn("headers", _headers(F.col("_did"))).drop("_did", "_sent"))
+    append_batch(spark, publish.numbered(new, max_offset(log), order, time_bucket(F.col("_arrival"), MINUTE_MS)), folder,
+                 f"relabel-{uuid.uuid4().hex}")
+    return changed.drop("timestamp")
+
+
+def trailing_balance_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish each customer's spend of the last 30 days whenever it changes, down to 0, keyed by customer.
+
+    The batch is named by its contents: a rerun on the same log adds nothing,
+    and changed balances are published as a whole behind the old ones.
+    """
+    balances = _saved(spark, changelog.trailing_balance(inputs.counted(spark, data_dir)), "trailing-balances")
+    folder = folder or work_path(spark, "rolling-total-log")
+    content = balances.agg(F.sum(F.xxhash64("customer", "changed_at", "total").cast("decimal(38,0)"))).first()[0] or 0
+    records = publish.total_records(balances, 0, topic=ROLLING_TOTAL_TOPIC, order=None, keep=("changed_at", "customer"))
+    append_batch(spark, publish.numbered(records, max_offset(read_log_folder(spark, folder)), ["changed_at", "customer"],
+                                         F.floor(F.col("changed_at") / F.lit(MINUTE_MS))), folder, f"trailing-balance-{content}")
+    return balances
+
+
 def publish_readback_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the extract to a fresh log, read it back through ingestion, and
     list tuples whose counts differ (none for a faithful round trip)."""

@@ -13,8 +13,8 @@ from acctflow.functions.windows import event_time, window_start
 from acctflow.operators import categories as cat
 from acctflow.operators import changelog
 from acctflow.operators.ingest import validate_log
-from acctflow.operators.prefix import running_sum, time_bucket
-from acctflow.operators.publish import enriched_records, rolling_total_records, total_records
+from acctflow.operators.prefix import time_bucket
+from acctflow.operators.publish import enriched_records, numbered, rolling_total_records, total_records
 from acctflow.schemas import TXN_PAYLOAD, WINDOW_MS
 from acctflow.sinks import keyed_table
 from acctflow.sinks.log_folder import append_batch, append_table_batch
@@ -283,11 +283,8 @@ def _publish_offsets(records: DataFrame, batch_id: int) -> DataFrame:
     partition in arrival order: unique within the partition, and rising
     for every key across batches.
     """
-    one = records.drop("offset").withColumn("_one", F.lit(1))
-    numbered = running_sum(one, ["partition"], ["_arrival", "_src_partition", "_src_offset"], "_one",
-                           time_bucket(F.col("_arrival"), MINUTE_MS), "_n")
-    return (numbered.withColumn("offset", F.lit(batch_id).cast("bigint") * F.lit(1 << 32) + F.col("_n"))
-                    .drop("_one", "_n", "_arrival", "_src_partition", "_src_offset"))
+    return numbered(records, batch_id << 32, ["_arrival", "_src_partition", "_src_offset"],
+                    time_bucket(F.col("_arrival"), MINUTE_MS))
 
 
 def stream_totals_per_record(spark: SparkSession, log: LogSource, out: str, checkpoint: str,
@@ -360,8 +357,8 @@ def enriched_txn_stream(spark: SparkSession, counted: str, category_path: str, l
         named = cat.enrich_as_of_arrival(batch.withColumnRenamed("timestamp", "arrival"), updates).persist()
         try:
             if out is not None:
-                append_table_batch(sp, named.select("partition", "offset", "customer", "amount", "category", "occurred"),
-                                   out, batch_id)
+                append_table_batch(sp, named.select("partition", "offset", "arrival", "customer", "amount", "category",
+                                                    "occurred"), out, batch_id)
             src = named.select("customer", "amount", "category", "occurred",
                                F.col("arrival").alias("_arrival"), F.col("partition").alias("_src_partition"),
                                F.col("offset").alias("_src_offset"))

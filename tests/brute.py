@@ -49,7 +49,7 @@ def _text(v):
     return json.dumps(v, separators=(",", ":"))
 
 
-def judge(value: bytes | None):
+def judge(value: bytes | None, ignored: tuple[str, ...] = ()):
     """(reason, (customer, amount, category, occurred)) for one payload."""
     if value is None or len(value) == 0:
         return "empty", None
@@ -60,7 +60,7 @@ def judge(value: bytes | None):
         return "malformed", None
     if not isinstance(obj, _Pairs):
         return "malformed", None
-    if any(k not in FIELDS for k, _ in obj):
+    if any(k not in FIELDS + ignored for k, _ in obj):
         return "unknown_field", None
     last = dict(obj)
     nums = {}
