@@ -3,7 +3,7 @@
 Two multinomials over hashed grams are compared: one counted over trusted
 documents, one over all documents (Xie et al., "Data Selection for Language
 Models via Importance Resampling"). Grams are words, runs of punctuation and
-pairs of neighbouring runs. A document's score is the mean log ratio of its
+the pairs of neighbours of both. A document's score is the mean log ratio of its
 grams, so long and short texts compare. Instead of sampling by it, every
 document is held against one threshold.
 
@@ -14,8 +14,10 @@ never shuffled.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.classic.column import Column as ClassicColumn
 
 from acctflow.llm.common import SPACES, let, words
 
@@ -23,7 +25,7 @@ MIN_WORDS = 20
 WINDOW_WORDS = 8
 MAX_REPEAT_PERCENT = 30
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 20
 # Trusted documents counted at most; those with the smallest id hashes are taken.
 MAX_TRUSTED = 200_000
 # Mean log ratio below which a document is unlike the trusted ones.
@@ -71,15 +73,26 @@ def marks(text: Column) -> Column:
     return F.regexp_replace(text, r"[\p{L}\p{N}\s]+", " ")
 
 
-def grams(w: Column, m: Column) -> Column:
-    """The grams of a text with the words `w` and the marks `m`."""
-    runs = F.array_remove(F.split(m, " "), "")
-    return let(runs, lambda r: F.concat(w, r, _paired(r, 1, lambda a, b: F.concat_ws(" ", a, b))))
+def grams(w: Column, m: Column, buckets: int) -> Column:
+    """The hash buckets of the grams of a text with the words `w` and the marks `m`; `buckets` is a power of two."""
+    bucket = lambda *gram: F.hash(*gram).bitwiseAND(F.lit(buckets - 1))
+    all_of = lambda runs: (F.transform(runs, lambda a: bucket(a)), _paired(runs, 1, lambda a, b: bucket(a, b)))
+    return let(F.array_remove(F.split(m, " "), ""), lambda r: F.concat(*all_of(w), *all_of(r)))
 
 
-def bucket(gram: Column, buckets: int) -> Column:
-    """The hash bucket of a gram; `buckets` is a power of two."""
-    return F.hash(gram).bitwiseAND(F.lit(buckets - 1))
+def _array_literal(values: np.ndarray) -> Column:
+    """`values` as one constant array of doubles.
+
+    `lit` would send them to the JVM one by one and write each into every
+    description of the plan.
+    """
+    jvm = SparkContext._active_spark_context._jvm
+    doubles = SparkContext._gateway.new_array(jvm.double, len(values))
+    jvm.java.nio.ByteBuffer.wrap(values.astype(">f8").tobytes()).asDoubleBuffer().get(doubles)
+    data = jvm.org.apache.spark.sql.catalyst.expressions.UnsafeArrayData.fromPrimitiveArray(doubles)
+    kind = jvm.org.apache.spark.sql.types.DataType.fromDDL("array<double>")
+    literal = jvm.org.apache.spark.sql.catalyst.expressions.Literal(data, kind)
+    return ClassicColumn(jvm.org.apache.spark.sql.classic.ExpressionUtils.column(literal))
 
 
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -97,12 +110,12 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     flagged = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
         F.broadcast(ids), F.col("_id") == F.col("_trusted"), "left")
     text = F.coalesce("_text", F.lit(""))
-    counts = (flagged.select(F.col("_trusted").isNotNull().alias("good"), F.explode(grams(words(text), marks(text))).alias("gram"))
-                     .groupBy(bucket(F.col("gram"), buckets).alias("b"))
-                     .agg(F.count("*").alias("raw"), F.count_if("good").alias("good"))).collect()
+    found = let(words(text), lambda w: grams(w, marks(text), buckets))
+    counts = (flagged.select(F.col("_trusted").isNotNull().alias("good"), F.explode(found).alias("b"))
+                     .groupBy("b").agg(F.count("*").alias("raw"), F.count_if("good").alias("good"))).toArrow()
     raw, good = np.zeros(buckets), np.zeros(buckets)
-    for r in counts:
-        raw[r["b"]], good[r["b"]] = r["raw"], r["good"]
+    at = counts["b"].to_numpy()
+    raw[at], good[at] = counts["raw"].to_numpy(), counts["good"].to_numpy()
     if not good.any():
         return np.zeros(buckets)
     return np.log(good + 1) - np.log(raw * good.sum() / raw.sum() + 1)
@@ -110,10 +123,10 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
 
 def measures(text: Column, ratios: np.ndarray) -> Column:
     """A struct of a text's counts and its score, the mean of `ratios` over its grams (0 without any)."""
-    weights, t = F.lit(ratios), F.coalesce(text, F.lit(""))
+    weights, t = _array_literal(ratios), F.coalesce(text, F.lit(""))
 
     def score(g: Column) -> Column:
-        total = F.aggregate(g, F.lit(0.0), lambda s, x: s + F.get(weights, bucket(x, len(ratios))))
+        total = F.aggregate(g, F.lit(0.0), lambda s, x: s + F.get(weights, x))
         return total / F.greatest(F.size(g), F.lit(1))
 
     def of(w: Column, m: Column) -> Column:
@@ -123,7 +136,7 @@ def measures(text: Column, ratios: np.ndarray) -> Column:
             F.char_length(F.regexp_replace(m, r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
             repeated_lines(t).cast("bigint").alias("n_dup_lines"),
             repeated_window_words(w).cast("bigint").alias("n_repeat_words"),
-            let(grams(w, m), score).alias("score"))
+            let(grams(w, m, len(ratios)), score).alias("score"))
 
     return let(words(t), lambda w: let(marks(t), lambda m: of(w, m)))
 

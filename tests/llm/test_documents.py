@@ -113,6 +113,25 @@ def test_quality_tells_junk_from_trusted_text(spark):
     assert kept == {i for i in range(200) if i % 4}
 
 
+def test_quality_tells_unnatural_order_from_trusted_text(spark):
+    """Junk made up of the trusted words, each said three times in a row."""
+    r = random.Random(4)
+    vocabulary = [a + b for a in "ka lo mi sun ter vad wol xen".split() for b in "ra ne sto lim".split()]
+
+    def good():
+        at = r.randrange(32)
+        return [vocabulary[(at := at * 5 + r.choice((1, 3, 9, 17))) % 32] for _ in range(60)]
+
+    def junk():
+        return [w for w in r.choices(vocabulary, k=20) for _ in range(3)]
+
+    rows = [(i, " ".join(good() if i % 8 else junk()), "s") for i in range(400)]
+    trusted = spark.createDataFrame([(i,) for i in range(1, 200) if i % 8], "doc_id bigint")
+    got = quality.judge_quality(table(spark, rows), trusted).collect()
+    assert not any(x["base_failed"] for x in got)
+    assert {x["doc_id"] for x in got if x["kept"]} == {i for i in range(400) if i % 8}
+
+
 def test_boilerplate_lines_go(spark):
     rows = [(i, f"Menu \nown {i}\n\nFooter", "a") for i in range(8)] + [(100 + i, "Copy\nof one text", "a") for i in range(30)]
     rows += [(200, "Menu\nelsewhere", None), (201, None, "a"), (202, "Menu", "a")]
