@@ -34,6 +34,8 @@ TURN_COST = 1.0
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("script style head title template noscript svg math iframe object select textarea button canvas audio video".split())
+# Elements that can stand in a head; any other one ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements that format text inside a block.
 INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 # Elements that an opening tag ends, if one is open: tag -> (ended tags, tags that shield them).
@@ -81,6 +83,11 @@ class Page(HTMLParser):
         return j
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.unseen and self.unseen[-1] == "head":
+            if tag in ("html", "head"):
+                return
+            if tag not in IN_HEAD:
+                self.unseen.pop()
         if self.unseen or tag in UNSEEN:
             if tag not in VOID:
                 self.unseen.append(tag)
@@ -132,6 +139,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.unseen and self.unseen[-1] == "head" and data.strip(" \t\n\f\r"):
+            self.unseen.pop()
         if self.unseen:
             return
         node = self.open[-1][1]

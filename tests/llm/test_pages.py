@@ -34,6 +34,14 @@ def test_article_is_extracted(spark, trees):
     assert all(r["n_chars"] == len(r["text"]) for r in got)
 
 
+@pytest.mark.parametrize("old, new", [("</head>", ""), ("</head><body>", ""), ("</head>", "<link rel=icon><head>")])
+def test_head_may_stay_open(trees, old, new):
+    read = lambda html: html_extract.article(p := html_extract.Page(html), trees.odds(html_extract.features(p)))
+    assert read(PAGE.replace(old, new)).startswith("On & on\n\nFirst part, with bold words")
+    assert "T" not in [text for _, _, text in html_extract.Page(PAGE.replace(old, new)).runs]
+    assert [text for _, _, text in html_extract.Page("<head><title>T</title>Words").runs] == ["Words"]
+
+
 def test_held_out_nodes(trees):
     x, y = html_extract.labelled_nodes(range(10_000, 10_150))
     assert ((trees.odds(x) > 0) == y).mean() > 0.98
