@@ -2,9 +2,9 @@
 
 A source's target is met in whole passes over its documents plus a chosen part
 of them. For the part, documents are counted by exact length. Every length
-gives its fair share, rounded down; a bounded knapsack over the counts left
-fits the rest of the budget to the word. Which documents of a length are taken
-follows from a seeded hash of their ids.
+gives its fair share, and the words lost by rounding down go to the next longer
+one; a bounded knapsack over the counts left fits the last of them to the word.
+Which documents of a length are taken follows from a seeded hash of their ids.
 """
 
 from __future__ import annotations
@@ -26,17 +26,21 @@ def fit(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    share = budget / total if total else 0.0
-    take = np.minimum(np.floor(counts * share).astype(np.int64), counts)
-    left = budget - int((lengths * take).sum())
     order = np.argsort(-lengths)
-    for i in order:  # long documents first, until the rest is small enough to fit exactly
+    take, seen, taken = np.zeros(len(counts), np.int64), 0, 0
+    for i in order[::-1]:  # the words taken keep up with the budget's share of the words seen
+        n, length = int(counts[i]), int(lengths[i])
+        seen += n * length
+        take[i] = min(n, (seen * budget // total - taken) // length) if length else n * budget // total
+        taken += int(take[i]) * length
+    left = budget - taken  # less than the longest document
+    for i in order:  # only documents beyond EXACT_WORDS leave more than can be fitted exactly
         n = min(int(counts[i] - take[i]), max(0, left - EXACT_WORDS) // int(lengths[i])) if lengths[i] else 0
         take[i] += n
         left -= n * int(lengths[i])
     # Bit b of `sums` tells that some choice makes b words; `steps` has each state before a bundle was offered.
     sums, steps, full = 1, [], (1 << left + 1) - 1
-    for i in order[::-1]:
+    for i in order:  # long documents first, as the fewest change the shares least
         n, bundle = int(counts[i] - take[i]), 1
         while n and 0 < lengths[i] * bundle <= left and not sums >> left & 1:
             bundle = min(bundle, n)

@@ -184,6 +184,17 @@ def test_fit_meets_the_budget(seed):
         assert total <= budget and (total == min(budget, max(sums)) or budget - total <= int(lengths.max()))
 
 
+def test_fit_takes_short_and_long_alike():
+    r = np.random.default_rng(1)
+    lengths, counts = np.unique(np.exp(r.normal(5, 1, 2000)).astype(int) + 1, return_counts=True)
+    budget = int((lengths * counts).sum() * 0.84)
+    taken = mixing.fit(lengths, counts, budget)
+    assert (taken * lengths).sum() == budget
+    fifth = np.minimum(np.cumsum(counts) * 5 // (counts.sum() + 1), 4)
+    for f in range(5):
+        assert abs(taken[fifth == f].sum() / counts[fifth == f].sum() - 0.84) < 0.03
+
+
 def test_mix_meets_targets(docs):
     weights = mixing.weights_in_turn(docs)
     assert {r["source"]: r["weight"] for r in weights.collect()} == {"a": 3.0, "b": 1.0, None: 2.0}
