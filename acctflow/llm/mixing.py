@@ -9,6 +9,8 @@ Which documents of a length are taken follows from a seeded hash of their ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -76,17 +78,20 @@ def targets(sizes: DataFrame, share: float, most: float) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: int = 2, seed: int = 7,
-        id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+        id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+        draw_by: Sequence[str] = ()) -> DataFrame:
     """(id, source, size, source_size, target, times) per row of `docs`.
 
     `weights` (source, weight) weighs every source, a null one included.
     `size` is the number of words, 0 for a null text, and `times` how often
     the mix takes the document, `most` times at most. A run on the same
-    rows gives the same result. Documents without words are taken as often
+    rows gives the same result. The draw follows from the columns `draw_by`,
+    or else from the id; rows equal in them are told apart by the id. Documents without words are taken as often
     as their source is passed whole. Other columns are left out.
     """
     rows = checkpointed(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                                    F.size(words(F.col(text_col))).cast("bigint").alias("size")))
+                                    F.size(words(F.col(text_col))).cast("bigint").alias("size"),
+                                    F.xxhash64(F.lit(seed), *(draw_by or [id_col])).alias("order")))
     by_size = checkpointed(rows.groupBy("source", "size").agg(F.count("*").alias("n")))
     w = weights.select(F.col("source").alias("_source"), F.col("weight").cast("double").alias("weight"))
     totals = by_size.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
@@ -103,8 +108,7 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: int = 2,
     sized = _by_source(by_size, aims)
     plan = checkpointed(sized.groupBy("source").applyInPandas(
         choose, "source string, size bigint, n bigint, source_size bigint, target double, passes bigint, taken bigint"))
-    order = F.xxhash64(F.lit(seed), "id")
-    ranked = running_sum(rows.withColumns({"order": order, "one": F.lit(1)}), ["source", "size"], ["order", "id"], "one",
+    ranked = running_sum(rows.withColumn("one", F.lit(1)), ["source", "size"], ["order", "id"], "one",
                          F.shiftright("order", 54), "place")
     p = plan.select(F.col("source").alias("_source"), F.col("size").alias("_size"), "source_size", "target", "passes", "taken")
     return (ranked.join(p, ranked["source"].eqNullSafe(p["_source"]) & (ranked["size"] == p["_size"]))

@@ -14,6 +14,16 @@ from acctflow.llm import jobs, line_dedup, mixing, quality, simhash, subword
 from acctflow.session import work_path
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """`docs` with a number of its own for each row in `_row`, written so that the numbers stay.
+
+    Ids may be null or come twice, so they can't tell rows apart.
+    """
+    path = work_path(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return quality.keep_good(docs, jobs.trusted_ids(spark, data_dir))
@@ -26,16 +36,20 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id; a null id counts as the largest."""
+    rows = _numbered(spark, docs)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.withColumn("_key", key), "_key")
+    first = groups.filter(F.col("_key").eqNullSafe(F.col("component_id"))).select("_key._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as the mix takes them."""
-    taken = mixing.mix(docs, mixing.weights_in_turn(docs)).filter("times > 0")
-    times = taken.select(F.col("doc_id").alias("_id"), F.sequence(F.lit(1), "times").alias("_times"))
-    return docs.join(times, F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode("_times")).select(docs.columns)
+    rows = _numbered(spark, docs)
+    taken = mixing.mix(rows, mixing.weights_in_turn(rows), id_col="_row", draw_by=("doc_id", "text")).filter("times > 0")
+    times = taken.select(F.col("_row").alias("_id"), F.sequence(F.lit(1), "times").alias("_times"))
+    return rows.join(times, F.col("_row") == F.col("_id")).withColumn("_copy", F.explode("_times")).select(docs.columns)
 
 
 def encode_subwords(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
