@@ -7,8 +7,8 @@ the pairs of neighbours of both. A document's score is the mean log ratio of its
 grams, so long and short texts compare. Instead of sampling by it, every
 document is held against one threshold.
 
-All expressions are built-in functions that work inside one row, so texts are
-never shuffled.
+All expressions are built-in functions that work inside one row. Texts are
+shuffled only if there are too many trusted ids to broadcast.
 """
 
 from __future__ import annotations
@@ -19,15 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.classic.column import Column as ClassicColumn
 
-from acctflow.llm.common import SPACES, let, words
+from acctflow.llm.common import SPACES, checkpointed, let, sized, words
 
 MIN_WORDS = 20
 WINDOW_WORDS = 8
 MAX_REPEAT_PERCENT = 30
 
 BUCKETS = 1 << 20
-# Trusted documents counted at most; those with the smallest id hashes are taken.
-MAX_TRUSTED = 200_000
+# Memory that one trusted id takes in a broadcast table.
+TRUSTED_ROW_BYTES = 32
 # Mean log ratio below which a document is unlike the trusted ones.
 MIN_SCORE = -0.25
 
@@ -96,19 +96,18 @@ def _array_literal(values: np.ndarray) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               buckets: int = BUCKETS, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
+               buckets: int = BUCKETS) -> np.ndarray:
     """Per bucket, the log ratio of its share in trusted documents to its share in all documents.
 
     The trusted count and the count that the raw share would give are smoothed
-    by one, so a bucket seen seldom tells little. `trusted_ids` has the column `id_col`; beyond
-    `max_trusted` ids, those with the smallest hashes are used. The raw
+    by one, so a bucket seen seldom tells little. `trusted_ids` has the column `id_col`; its
+    ids are broadcast while they are few, and else joined by id. The raw
     counts cover every document. What returns to the driver has one row per
     bucket. Without trusted text all ratios are 0.
     """
-    ids = (trusted_ids.select(F.col(id_col).alias("_trusted")).filter("_trusted is not null").distinct()
-                      .orderBy(F.xxhash64("_trusted"), "_trusted").limit(max_trusted))
+    ids = checkpointed(trusted_ids.select(F.col(id_col).alias("_trusted")).filter("_trusted is not null").distinct())
     flagged = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
-        F.broadcast(ids), F.col("_id") == F.col("_trusted"), "left")
+        sized(ids, TRUSTED_ROW_BYTES), F.col("_id") == F.col("_trusted"), "left")
     text = F.coalesce("_text", F.lit(""))
     found = let(words(text), lambda w: grams(w, marks(text), buckets))
     counts = (flagged.select(F.col("_trusted").isNotNull().alias("good"), F.explode(found).alias("b"))

@@ -132,6 +132,14 @@ def test_quality_tells_unnatural_order_from_trusted_text(spark):
     assert {x["doc_id"] for x in got if x["kept"]} == {i for i in range(400) if i % 8}
 
 
+@pytest.mark.parametrize("row_bytes", [32, 1 << 20])
+def test_quality_counts_all_trusted_documents(spark, monkeypatch, row_bytes):
+    """With every document trusted, both shares are equal, also when the ids are too many to broadcast."""
+    monkeypatch.setattr(quality, "TRUSTED_ROW_BYTES", row_bytes)
+    rows = spark.range(200_100).selectExpr("id doc_id", "concat('w', id % 100) text")
+    assert np.allclose(quality.log_ratios(rows, rows.select("doc_id")), 0, atol=1e-9)
+
+
 def test_boilerplate_lines_go(spark):
     rows = [(i, f"Menu \nown {i}\n\nFooter", "a") for i in range(8)] + [(100 + i, "Copy\nof one text", "a") for i in range(30)]
     rows += [(200, "Menu\nelsewhere", None), (201, None, "a"), (202, "Menu", "a")]
