@@ -4,6 +4,7 @@ Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting".
 Every run of GRAM code points has a rolling hash. From every WINDOW hashes in a
 row the smallest is kept, of equal ones the rightmost, with its position. Two
 texts that share GRAM + WINDOW - 1 code points in a row therefore share a hash.
+Both are small, so that short texts keep hashes in common after an edit.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 25
-WINDOW = 40
+GRAM = 8
+WINDOW = 8
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 

@@ -225,13 +225,22 @@ def test_winnowing_keeps_rightmost_minima():
         h = r.integers(0, 6, n).astype(np.uint32)
         w = min(n, 40)
         want = sorted({max(i for i in range(s, s + w) if h[i] == h[s:s + w].min()) for s in range(n - w + 1)})
-        assert winnowing.winnow(h).tolist() == want
+        assert winnowing.winnow(h, 40).tolist() == want
     text = "".join(r.choice(list("abcdé "), 500))
     shared = winnowing.fingerprint("x" * 77 + text[100:164])[1]
     assert len(np.intersect1d(shared, winnowing.fingerprint(text)[1]))
     assert (winnowing.gram_hashes(text[10:])[:50] == winnowing.gram_hashes(text)[10:60]).all()
 
 
+def test_short_texts_share_hashes_with_their_edits():
+    r = random.Random(7)
+    made_up = lambda n: "".join(r.choices("abcdefghij klmnop", k=n))
+    for n in range(30, 128):
+        text = made_up(n)
+        edited = winnowing.edit_with_next(text, made_up(n))
+        assert winnowing.likeness(winnowing.fingerprint(text)[1], winnowing.fingerprint(edited)[1]) > 0
+
+
 def test_edits_take_the_next_text(spark):
     rows = [(i * 7, t, "s") for i, t in enumerate(texts())]
     got = {r["doc_id"]: r for r in winnowing.compare_with_next(table(spark, rows).repartition(4)).collect()}
