@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctflow.llm import html_extract, line_dedup, mixing, quality, sharding, simhash, subword, url_rules, warc, winnowing
+from acctflow.llm import (html_extract, line_dedup, mixing, packing, phrases, quality, resampling, sharding, simhash, subword, url_rules, warc,
+                          winnowing)
 from acctflow.session import table_path, work_path
 
 # Sites that are allowed or blocked whatever the word rules say: host, path, verdict.
@@ -87,3 +88,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written into WARC archives in the work folder, as a reader of the archives finds it."""
     files = warc.write_archives(table(spark, data_dir, "pages"), work_path(spark, "archives"))
     return warc.read_archives(spark, files, payload=False)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight against the benchmark texts, and the rank of those that are drawn."""
+    drawn = resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def word_tokenizer() -> str:
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 4096."""
+    return packing.pack_documents(table(spark, data_dir, "documents"), word_tokenizer())
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
