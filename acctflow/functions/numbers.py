@@ -10,9 +10,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent.
-NUMBER_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The same without an exponent: its integer part is its truncation.
-PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]*)?$"
+PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]*)?\z"
+
+# JSON text whose numbers a parser may write anew: a fraction, an exponent or a negative zero.
+REWRITTEN_PATTERN = r"[0-9][.eE]|-0"
+# Text without numbers (whole strings included) from the end of the last match on, and the number after it.
+NEXT_NUMBER_PATTERN = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def quoted_numbers(json: Column) -> Column:
+    """Valid JSON with every number made a string of its own characters."""
+    return F.regexp_replace(json, NEXT_NUMBER_PATTERN, '$1"$2"')
 
 
 def is_numeric(text: Column) -> Column:

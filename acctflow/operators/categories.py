@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctflow.functions.binary import utf8_text
+from acctflow.session import checkpoint_root
 
 # Largest lookup table (in bytes of code and label text) that joins broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -98,24 +99,58 @@ def _day(time: Column) -> Column:
     return F.floor(F.unix_seconds(time) / F.lit(86400))
 
 
-def enrich_as_of_arrival(txn: DataFrame, updates: DataFrame, arrival: str = "arrival",
-                         category: str = "category") -> DataFrame:
+def enrich_as_of_arrival(txn: DataFrame, updates: DataFrame, arrival: str = "arrival", category: str = "category",
+                         limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Replace `category` by the label in force when the row arrived.
 
-    An update appended at the same instant as the transaction goes first.
-    Intervals of one code do not overlap, so each row matches at most one.
-    Ended intervals are cut into days and looked up by code and day, so a row
-    is tested against one day's labels of its code, however long the
-    history is. The one open interval of a code is looked up by code.
+    An update appended at the same instant as the transaction goes first. The
+    updates are read once. While they are small, every task gets each code's
+    history, cut into days; beyond `limit_bytes` see :func:`_merged_as_of_arrival`.
     """
-    hist = label_history(updates).select(F.col("code").alias("_code"), "label", "valid_from", "valid_until")
-    days = F.explode(F.sequence(_day(F.col("valid_from")), _day(F.col("valid_until"))))
-    ended = broadcast_if_small(hist.filter("valid_from < valid_until").withColumn("_on", days), ("_code", "label"))
-    latest = broadcast_if_small(hist.filter("valid_until is null"), ("_code", "label")).select(
-        F.col("_code").alias("_latest_code"), F.col("label").alias("_latest"), F.col("valid_from").alias("_since"))
-    in_force = ((txn[category] == ended["_code"]) & (_day(txn[arrival]) == ended["_on"])
-                & (ended["valid_from"] <= txn[arrival]) & (txn[arrival] < ended["valid_until"]))
-    out = (txn.join(ended.withColumnsRenamed({"label": "_label"}), in_force, "left")
-              .join(latest, (txn[category] == latest["_latest_code"]) & (latest["_since"] <= txn[arrival]), "left"))
+    checkpoint_root(updates.sparkSession)
+    log = (updates.select("code", "label", "is_delete", *_ORDER)
+                  .withColumn("_until", F.lead("arrival").over(Window.partitionBy("code").orderBy(*_ORDER))).checkpoint())
+    days = F.sequence(_day(F.col("arrival")), _day(F.coalesce("_until", "arrival")))
+    held = F.size(days) * (F.octet_length("code") + F.coalesce(F.octet_length("label"), F.lit(0)) + F.lit(48))
+    if (log.agg(F.sum(held)).first()[0] or 0) > limit_bytes:
+        return _merged_as_of_arrival(txn, log, arrival, category)
+    ended = (log.filter(~F.col("is_delete") & (F.col("arrival") < F.col("_until")))
+                .select(F.col("code").alias("_code"), F.col("label").alias("_label"), F.col("arrival").alias("_from"), "_until",
+                        F.explode(days).alias("_on")))
+    latest = log.groupBy("code").agg(F.max_by(F.struct("label", "is_delete", "arrival"), F.struct(*_ORDER)).alias("_last")).filter(
+        "not _last.is_delete").select(F.col("code").alias("_latest_code"), F.col("_last.label").alias("_latest"), F.col("_last.arrival").alias("_since"))
+    in_force = ((txn[category] == F.col("_code")) & (_day(txn[arrival]) == F.col("_on"))
+                & (F.col("_from") <= txn[arrival]) & (txn[arrival] < F.col("_until")))
+    out = (txn.join(F.broadcast(ended), in_force, "left")
+              .join(F.broadcast(latest), (txn[category] == F.col("_latest_code")) & (F.col("_since") <= txn[arrival]), "left"))
     named = F.coalesce("_label", "_latest", txn[category]).alias(category)
     return out.select(*[named if c == category else txn[c] for c in txn.columns])
+
+
+def _merged_as_of_arrival(txn: DataFrame, log: DataFrame, arrival: str, category: str) -> DataFrame:
+    """The same by one order of updates and transactions, per code and minute of arrival.
+
+    Inside a minute the last update before a row gives its label; a row without
+    one takes the label that the code had at the minute's start, which is
+    carried over the minutes that have updates or rows. So no task holds a
+    code's whole history, however often the code is used.
+    """
+    minute = lambda c: F.floor(F.unix_seconds(c) / F.lit(60))
+    row = F.struct(*[F.col(c) for c in txn.columns]).alias("_row")
+    none = F.lit(None)
+    change = F.struct("label", "is_delete")
+    both = (txn.select(F.col(category).alias("_code"), F.col(arrival).alias("_at"), F.lit(1).alias("_turn"), none.cast("int").alias("_p"),
+                       none.cast("bigint").alias("_o"), none.cast("struct<label:string,is_delete:boolean>").alias("_change"), row)
+               .unionByName(log.select(F.col("code").alias("_code"), F.col("arrival").alias("_at"), F.lit(0).alias("_turn"),
+                                       F.col("partition").alias("_p"), F.col("offset").alias("_o"), change.alias("_change")),
+                            allowMissingColumns=True)
+               .withColumn("_minute", minute(F.col("_at"))))
+    inside = Window.partitionBy("_code", "_minute").orderBy("_at", "_turn", "_p", "_o").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("_start_code").orderBy("_start_minute").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (both.groupBy(F.col("_code").alias("_start_code"), F.col("_minute").alias("_start_minute"))
+                  .agg(F.max_by("_change", F.when(F.col("_turn") == 0, F.struct("_at", "_p", "_o"))).alias("_end"))
+                  .withColumn("_carried", F.last("_end", ignorenulls=True).over(before)))
+    found = (both.withColumn("_own", F.last("_change", ignorenulls=True).over(inside)).filter("_turn = 1")
+                 .join(starts, F.col("_code").eqNullSafe(F.col("_start_code")) & F.col("_minute").eqNullSafe(F.col("_start_minute")), "left"))
+    named = F.coalesce(F.coalesce("_own", "_carried")["label"], "_code").alias(category)
+    return found.select(*[named if c == category else F.col("_row")[c].alias(c) for c in txn.columns])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from acctflow.functions.numbers import is_numeric, truncated_long
+from acctflow.functions.numbers import REWRITTEN_PATTERN, is_numeric, quoted_numbers, truncated_long
 from acctflow.functions.windows import event_time
 from acctflow.schemas import MAX_EVENT_MS, TXN_FIELDS, TXN_PAYLOAD
 
@@ -65,6 +65,13 @@ def _text_schema(record: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField("_corrupt", T.StringType())])
 
 
+def _own_text(field: str) -> Column:
+    """A parsed field's text, a number's as it stands in the payload: the parser writes 1.50 as 1.5."""
+    text = F.col(f"_j.{field}")
+    number = is_numeric(text) | text.isin('"Infinity"', '"-Infinity"')
+    return F.when(F.col("_exact").isNotNull() & number, F.col(f"_exact.{field}")).otherwise(text)
+
+
 def validate_log(log: DataFrame, record: T.StructType = TXN_PAYLOAD,
                  time_field: str | None = "occurred",
                  time_range: tuple[int, int] = (0, MAX_EVENT_MS), ignored: Sequence[str] = ()) -> DataFrame:
@@ -91,10 +98,11 @@ def validate_log(log: DataFrame, record: T.StructType = TXN_PAYLOAD,
         *[F.col(c) for c in log.columns],
         F.inline(F.array(F.struct(
             F.from_json(raw, _text_schema(record), _JSON_OPTIONS).alias("_j"),
+            F.when(raw.rlike(REWRITTEN_PATTERN), F.from_json(quoted_numbers(raw), _text_schema(record), _JSON_OPTIONS)).alias("_exact"),
             F.json_object_keys(raw).alias("_keys"),
             _one_object(raw).alias("_single")))))
     fields = parsed.select(
-        "*", *[F.col(f"_j.{f.name}").alias(f"_t_{f.name}") for f in record.fields])
+        "*", *[_own_text(f.name).alias(f"_t_{f.name}") for f in record.fields])
     numbers = fields.select(
         *[F.col(c) for c in fields.columns],
         F.inline(F.array(F.struct(

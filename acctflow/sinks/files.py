@@ -46,9 +46,29 @@ def commit(spark: SparkSession, staged: str, target: str) -> bool:
     return bool(fs.rename(s, t))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file (a marker whose name carries its content)."""
+def write_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Put a small text file into `folder` in one step; False if it is there already."""
+    staged = staging_path(folder)
+    fs, p = _fs(spark, staged)
+    fs.mkdirs(p.getParent())
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    return commit(spark, staged, f"{folder.rstrip('/')}/{name}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        fs.mkdirs(p.getParent())
-        fs.create(p, False).close()
+    opened = fs.open(p)
+    try:
+        return bytes(opened.readAllBytes()).decode()
+    finally:
+        opened.close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for what the caller has written itself since it started."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -64,3 +64,20 @@ def read_table_folder(spark: SparkSession, folder: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).option("recursiveFileLookup", "true")
                  .option("pathGlobFilter", "*.parquet").parquet(folder))
+
+
+def mark_batch(spark: SparkSession, folder: str, batch_id: int) -> None:
+    """Announce a committed batch to those who stream the folder's markers; again does nothing."""
+    files.write_text(spark, f"{folder.rstrip('/')}/markers", f"{batch_id:012d}.txt", str(batch_id))
+
+
+def stream_markers(spark: SparkSession, folder: str, per_trigger: int) -> DataFrame:
+    """The ids of announced batches as a stream (`value`), in commit order, `per_trigger` at a time."""
+    return spark.readStream.option("maxFilesPerTrigger", per_trigger).text(f"{folder.rstrip('/')}/markers/*.txt")
+
+
+def read_batches(spark: SparkSession, folder: str, batch_ids: list[int], schema) -> DataFrame:
+    """The rows of some batches of a table folder."""
+    if not batch_ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[batch_path(folder, b) for b in batch_ids])

@@ -17,7 +17,7 @@ from acctflow.operators.prefix import time_bucket
 from acctflow.operators.publish import enriched_records, numbered, rolling_total_records, total_records
 from acctflow.schemas import TXN_PAYLOAD, WINDOW_MS
 from acctflow.sinks import keyed_table
-from acctflow.sinks.log_folder import append_batch, append_table_batch
+from acctflow.sinks.log_folder import append_batch, append_table_batch, mark_batch, read_batches, stream_markers
 from acctflow.sources.tables import read_log, stream_log
 from acctflow.streaming.delivery import earliest_per_identity, first_deliveries, identity
 
@@ -27,6 +27,9 @@ LogSource = str | DataFrame
 # Span of arrival times whose records one task may sum up for a customer or number for a log partition.
 MINUTE_MS = 60_000
 
+# Counted batches that one micro-batch of a publishing query takes.
+MAX_BATCHES = 16
+
 RECORD_ID = ["topic", "partition", "offset"]
 
 
@@ -99,22 +102,26 @@ def counted_stream(spark: SparkSession, log: LogSource, checkpoint: str,
 
 def count_into(spark: SparkSession, log: LogSource, counted: str, checkpoint: str,
                max_files: int | None = None, wait: bool = True, trigger: dict | None = None) -> StreamingQuery:
-    """Append each micro-batch's counted records to the table folder `counted`."""
+    """Append each micro-batch's counted records to the table folder `counted`, and announce the batch to its readers."""
     def sink(rows: DataFrame, batch_id: int) -> None:
         append_table_batch(rows.sparkSession, rows, counted, batch_id)
+        mark_batch(rows.sparkSession, counted, batch_id)
     return counted_stream(spark, log, checkpoint, sink, max_files, wait, trigger)
 
 
-def read_counted(spark: SparkSession, counted: str, max_files: int | None = None) -> DataFrame:
-    """The counted-records folder as a stream, batch folders in commit order.
+def over_counted(spark: SparkSession, counted: str, write: Callable[[DataFrame, int], None], checkpoint: str,
+                 max_batches: int = MAX_BATCHES, wait: bool = True, trigger: dict | None = None) -> StreamingQuery:
+    """`write(rows, batch_id)` for the counted records, whole counted batches at a time, in the order of their counting.
 
-    Each counted batch is committed whole by a rename, and a micro-batch here
-    takes every batch committed so far, so arrival order holds across
-    micro-batches. A file-count rate
-    limit could split a counted batch, so `max_files` is not applied; the
-    upstream counting query's trigger size bounds the work instead.
+    The stream reads the markers of the batches, so a long backlog is worked
+    off in micro-batches of at most `max_batches` counted batches. Such
+    micro-batches stay the same when they are repeated.
     """
-    return spark.readStream.schema(COUNTED_SCHEMA).parquet(f"{counted.rstrip('/')}/batch-*")
+    def apply(markers: DataFrame, batch_id: int) -> None:
+        ids = sorted(int(r["value"]) for r in markers.collect())  # at most `max_batches`
+        write(read_batches(markers.sparkSession, counted, ids, COUNTED_SCHEMA), batch_id)
+
+    return run_query(stream_markers(spark, counted, max_batches).writeStream.foreachBatch(apply), checkpoint, wait, trigger)
 
 
 # --- ingestion -------------------------------------------------------------
@@ -168,7 +175,7 @@ def _upsert_latest(table: str, keys: list[str]) -> Callable[[DataFrame, int], No
 
 def _carried(added: DataFrame, table: str, keys: list[str], batch_id: int) -> DataFrame:
     """The rows of a totals table, as it stood before the micro-batch, whose keys `added` has."""
-    before = keyed_table.read(added.sparkSession, table, added.schema, keys, before=batch_id)
+    before = keyed_table.read(added.sparkSession, table, added.schema, keys, before=batch_id, near=added)
     return before.join(added.select(*keys), keys, "left_semi")
 
 
@@ -255,7 +262,7 @@ def stream_category_table(spark: SparkSession, log: LogSource, table: str, check
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = batch.select("code", "label", "is_delete", "arrival", "partition", "offset").persist()
         try:
-            current = keyed_table.read(new.sparkSession, table, new.schema, ["code"], before=batch_id)
+            current = keyed_table.read(new.sparkSession, table, new.schema, ["code"], before=batch_id, near=new)
             both = current.join(new.select("code"), "code", "left_semi").unionByName(new)
             w = Window.partitionBy("code").orderBy(F.col("arrival").desc(), F.col("partition").desc(), F.col("offset").desc())
             latest = both.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
@@ -289,7 +296,7 @@ def _publish_offsets(records: DataFrame, batch_id: int) -> DataFrame:
 
 def stream_totals_per_record(spark: SparkSession, log: LogSource, out: str, checkpoint: str,
                              by_window: bool = False, counted: bool = False,
-                             publish_to: str | None = None, max_files: int | None = None,
+                             publish_to: str | None = None, max_files: int | None = None, max_batches: int = MAX_BATCHES,
                              wait: bool = True, trigger: dict | None = None) -> StreamingQuery:
     """One total per accepted record with a customer, in arrival order.
 
@@ -297,22 +304,20 @@ def stream_totals_per_record(spark: SparkSession, log: LogSource, out: str, chec
     `publish_to` also published to a compacted total log (customer key, or
     customer and window key with `by_window`). With `counted`, `log` is a
     counted-records folder (see `count_into`), in which each delivery
-    identity appears once.
+    identity appears once, read `max_batches` counted batches at a time.
 
     The totals so far are a table beside the checkpoint. A micro-batch adds
     them to its own running sums, which spread a hot customer over tasks. All
     writes are keyed by the micro-batch id, and the totals are read as they
     stood before it, so a replayed batch writes the same rows once.
     """
-    s = read_counted(spark, log, max_files) if counted else judged_stream(spark, log, max_files).filter(
-        F.col("reason").isNull())
-    s = s.filter(F.col("customer").isNotNull()).select("partition", "offset", "timestamp", "customer", "amount", "occurred")
     keys = ["customer"] + ["window_start"] * by_window
     so_far = f"{checkpoint.rstrip('/')}/totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        batch.persist()
+        batch = batch.filter(F.col("customer").isNotNull()).select("partition", "offset", "timestamp", "customer", "amount",
+                                                                   "occurred").persist()
         keyed = batch.withColumn("window_start", window_start(F.col("occurred"))) if by_window else batch
         added = keyed.groupBy(*keys).agg(F.sum(F.col("amount").cast("bigint")).alias("total")).persist()
         carried = _carried(added, so_far, keys, batch_id).persist()
@@ -334,11 +339,14 @@ def stream_totals_per_record(spark: SparkSession, log: LogSource, out: str, chec
             for df in (changes, carried, added, batch):
                 df.unpersist()
 
-    return run_query(s.writeStream.foreachBatch(write), checkpoint, wait, trigger)
+    if counted:
+        return over_counted(spark, log, write, checkpoint, max_batches, wait, trigger)
+    accepted = judged_stream(spark, log, max_files).filter(F.col("reason").isNull())
+    return run_query(accepted.writeStream.foreachBatch(write), checkpoint, wait, trigger)
 
 
 def enriched_txn_stream(spark: SparkSession, counted: str, category_path: str, log_folder: str,
-                        checkpoint: str, max_files: int | None = None,
+                        checkpoint: str, max_batches: int = MAX_BATCHES,
                         wait: bool = True, out: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Counted records with the label in force at arrival, to the enhanced log.
 
@@ -349,8 +357,6 @@ def enriched_txn_stream(spark: SparkSession, counted: str, category_path: str, l
     re-reads the category log, so labels appended while the stream runs are
     seen; the as-of-arrival rule makes a replayed batch give the same rows.
     """
-    s = read_counted(spark, counted, max_files)
-
     def write(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
         updates = cat.category_updates(read_log(sp, category_path, spread=False))
@@ -367,7 +373,7 @@ def enriched_txn_stream(spark: SparkSession, counted: str, category_path: str, l
         finally:
             named.unpersist()
 
-    return run_query(s.writeStream.foreachBatch(write), checkpoint, wait, trigger)
+    return over_counted(spark, counted, write, checkpoint, max_batches, wait, trigger)
 
 
 def stream_enrich(spark: SparkSession, log: LogSource, category_path: str, out: str, checkpoint: str,

@@ -8,7 +8,7 @@ import re
 from decimal import Decimal, InvalidOperation
 
 FIELDS = ("customer", "amount", "category", "occurred")
-NUMBER = re.compile(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+NUMBER = re.compile(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
 MAX_MS = 253402300799999
 WINDOW_MS = 2592000000
 
@@ -17,6 +17,10 @@ class _Pairs(list):
     pass
 
 
+class _Number(str):
+    """The characters of a JSON number."""
+
+
 def _strict_constant(name):
     raise ValueError(name)
 
@@ -25,10 +29,6 @@ def _truncate(v):
     """Truncated integer of a JSON number or numeric string; None if not numeric."""
     if isinstance(v, bool):
         return None
-    if isinstance(v, int):
-        return v
-    if isinstance(v, float):
-        return int(v) if v == v and abs(v) != float("inf") else None
     if isinstance(v, str) and NUMBER.match(v):
         try:
             return int(Decimal(v))
@@ -41,11 +41,9 @@ def _text(v):
     if v is None:
         return None
     if isinstance(v, str):
-        return v
+        return str(v)
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, int):
-        return str(v)
     return json.dumps(v, separators=(",", ":"))
 
 
@@ -55,7 +53,7 @@ def judge(value: bytes | None, ignored: tuple[str, ...] = ()):
         return "empty", None
     try:
         text = value.decode("utf-8")
-        obj = json.loads(text, object_pairs_hook=_Pairs, parse_constant=_strict_constant)
+        obj = json.loads(text, object_pairs_hook=_Pairs, parse_int=_Number, parse_float=_Number, parse_constant=_strict_constant)
     except (ValueError, UnicodeDecodeError):
         return "malformed", None
     if not isinstance(obj, _Pairs):

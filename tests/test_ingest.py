@@ -25,6 +25,10 @@ CASES = [
     (b'{"customer":"a","amount":"5"}', ("a", 5, None, 0)),
     (b'{"customer":"a","amount":-5.9}', ("a", -5, None, 0)),
     (b'{"customer":"a","amount":"5.9"}', ("a", 5, None, 0)),
+    (b'{"customer":1.50,"category":-2e3}', ("1.50", 0, "-2e3", 0)),
+    (b'{"customer":"1.50 \\"2.0\\\\","amount":2.5}', ('1.50 "2.0\\', 2, None, 0)),
+    (b'{"amount":0.99999999999999999999,"occurred":2.99999999999999999999}', (None, 0, None, 2)),
+    (b'{"amount":"5\\n"}', "bad_number"),
     (b'{"amount":1,"amount":2}', (None, 2, None, 0)),
     (b'  {\n "occurred" : 1718050718360.9 }\n', (None, 0, None, 1718050718360)),
     (b'{"amount":"-2147483648.7"}', (None, -2147483648, None, 0)),

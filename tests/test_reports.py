@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from acctflow.plans import batch
+from acctflow.operators import categories as cat
+from acctflow.plans import batch, inputs
 from tests import brute
 from tests.compare import assert_same, rows, spark_rows
 
@@ -222,3 +223,12 @@ def test_daily_spend_and_activity_summary(spark, request, folder):
                 rows((c, day, t, n) for (c, day), (t, n) in daily.items()))
     assert_same(spark_rows(batch.customer_activity_summary(spark, d)),
                 rows((c, *v) for c, v in summary.items()))
+
+
+def test_a_large_label_history_is_merged_in_time_order(spark, sf_small, odd_dir):
+    for folder in (sf_small, odd_dir):
+        txn, updates = inputs.accepted(spark, folder).withColumnRenamed("timestamp", "arrival"), inputs.updates(spark, folder)
+        looked_up = cat.enrich_as_of_arrival(txn, updates)
+        merged = cat.enrich_as_of_arrival(txn, updates, limit_bytes=0)
+        assert merged.columns == looked_up.columns
+        assert_same(spark_rows(merged), spark_rows(looked_up))

@@ -18,7 +18,7 @@ from acctflow.operators.compaction import compact
 from acctflow.operators.prefix import running_sum, seq_bucket
 from acctflow.schemas import LOG
 
-T0 = 1567148940000  # 2019-08-30 07:09:00 UTC, the start of a 30-second window
+T0 = 1700000010000  # 2023-11-14 22:13:30 UTC, the start of a 30-second window
 TXN = "seq long, customer string, amount int, category string, occurred long"
 
 

@@ -166,7 +166,7 @@ def test_app_restart_resumes_and_equals_rebuild(spark, logs, sf_small):
 def test_enriched_stream_equals_as_of_arrival_batch(spark, logs):
     pub, counted = fresh(logs, "enhanced"), fresh(logs, "counted")
     jobs.count_into(spark, logs["txn"], counted, fresh(logs, "ck"), max_files=1)
-    jobs.enriched_txn_stream(spark, counted, logs["cat_table"], pub, fresh(logs, "ck"), max_files=1)
+    jobs.enriched_txn_stream(spark, counted, logs["cat_table"], pub, fresh(logs, "ck"), max_batches=1)
     recs = read_log_folder(spark, pub)
     payload = F.from_json(F.col("value").cast("string"), "customer string, amount int, category string, occurred bigint")
     got = recs.select(payload.alias("p")).select("p.*")
@@ -276,7 +276,7 @@ def test_live_app_stopped_part_way_resumes_with_the_same_contents(spark, logs):
 
 
 def test_keyed_table_keeps_the_newest_row_across_folds(spark, logs, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FOLD_EVERY", 3)
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 2)
     table, schema = fresh(logs, "keyed"), "k string, v int"
     for version in range(8):
         rows = spark.createDataFrame([("all", version), (f"only-{version}", version)], schema)
@@ -284,5 +284,36 @@ def test_keyed_table_keeps_the_newest_row_across_folds(spark, logs, monkeypatch)
         keyed_table.upsert(spark, rows.withColumn("v", F.lit(99)), table, version, ["k"])  # a replay changes nothing
     now = {r["k"]: r["v"] for r in keyed_table.read(spark, table, schema, ["k"]).collect()}
     assert now == {"all": 7, **{f"only-{v}": v for v in range(8)}}
-    then = {r["k"]: r["v"] for r in keyed_table.read(spark, table, schema, ["k"], before=4).collect()}
-    assert then == {"all": 3, **{f"only-{v}": v for v in range(4)}}
+    then = {r["k"]: r["v"] for r in keyed_table.read(spark, table, schema, ["k"], before=6).collect()}
+    assert then == {"all": 5, **{f"only-{v}": v for v in range(6)}}
+
+
+def test_keyed_table_touches_few_buckets_and_drops_old_versions(spark, logs, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 2)
+    table, schema = fresh(logs, "buckets"), "k int, v int"
+    keyed_table.create(spark, table, buckets=8)
+    keyed_table.upsert(spark, spark.range(100).selectExpr("int(id) k", "0 v"), table, 0, ["k"])
+    held = lambda name: {n for n in os.listdir(os.path.join(table, name)) if n.startswith("bucket=")}
+    assert len(held("changes-000000000000")) == 8
+    one = spark.createDataFrame([(5, 1)], schema)
+    for version in range(1, 20):
+        keyed_table.upsert(spark, one.withColumn("v", F.lit(version)), table, version, ["k"])
+    near = keyed_table.read(spark, table, schema, ["k"], near=one)
+    assert near.filter("k = 5").collect()[0]["v"] == 19 and near.count() < 40
+    assert keyed_table.read(spark, table, schema, ["k"]).count() == 100
+    assert len(held("changes-000000000000")) == 7  # the eighth has been written anew
+    assert len(keyed_table.versions(spark, table)) == keyed_table.KEPT_VERSIONS
+    rows = [n for n in os.listdir(table) if n.startswith(("changes-", "whole-"))]
+    assert all(len(held(n)) == 1 for n in rows if n != "changes-000000000000")
+    assert len(rows) <= 2 * keyed_table.KEPT_VERSIONS + 1 and not keyed_table.unneeded(spark, table)
+
+
+def test_a_backlog_is_published_a_few_counted_batches_at_a_time(spark, logs):
+    counted, out, ck = fresh(logs, "counted"), fresh(logs, "changes"), fresh(logs, "ck")
+    jobs.count_into(spark, logs["txn"], counted, fresh(logs, "ck"), max_files=1)
+    q = jobs.stream_totals_per_record(spark, counted, out, ck, counted=True, max_batches=2)
+    taken = [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]]  # one row per counted batch
+    assert max(taken) <= 2 and sum(taken) == PARTS and len([n for n in os.listdir(out) if n.startswith("batch-")]) == PARTS // 2
+    changes = read_table_folder(spark, out, "partition int, offset bigint, customer string, total bigint")
+    expected = changelog.arrival_running_totals(counted_transactions(read_log(spark, logs["txn_table"])))
+    assert_same(spark_rows(changes), spark_rows(expected))
