@@ -34,6 +34,17 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """`names`, each lengthened until no column of `df` has it."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        out.append(name)
+    return out
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """`df` written to the session's shared checkpoint folder and read from there."""
     checkpoint_root(df.sparkSession)

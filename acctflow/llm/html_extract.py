@@ -28,16 +28,18 @@ from pyspark.sql import functions as F
 
 from acctflow.llm.html_pages import TOKENS, labelled_page
 
-TRAINING_PAGES = 400
+TRAINING_PAGES = 800
 # What going into the article and cutting a part out of it cost, in log odds.
 TURN_COST = 1.0
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("script style head title template noscript svg math iframe object select textarea button canvas audio video".split())
+UNSEEN = set("script style head title template noscript svg iframe object select textarea button canvas audio video annotation annotation-xml".split())
 # Elements that can stand in a head; any other one ends it.
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements that format text inside a block.
-INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
+INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i kbd label mark q s samp small span strike strong sub sup time tt u var wbr img "
+             "math menclose mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr "
+             "munder munderover semantics".split())
 # Elements that an opening tag ends, if one is open: tag -> (ended tags, tags that shield them).
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}),
           "th": ({"td", "th"}, {"table", "tr"}), "dd": ({"dd", "dt"}, {"dl"}), "dt": ({"dd", "dt"}, {"dl"})}
@@ -69,9 +71,11 @@ class Page(HTMLParser):
         self.nodes = [Node("html", None, frozenset(), None)]
         self.open: list[tuple[str, Node]] = [("html", self.nodes[0])]
         self.runs: list[tuple[Node, int, str]] = []
-        self.block, self.unseen, self.in_link = 0, [], 0
+        self.block, self.unseen = 0, []
+        self.link: tuple[int, list[tuple[Node, int, int]]] | None = None  # an open link's first block, and its text
         self.feed(html.replace("<![", "<!-["))  # a marked section is a comment in HTML
         self.close()
+        self._end_link(closed=False)
         for i, n in enumerate(self.nodes):
             n.index = i
         for n in reversed(self.nodes[1:]):
@@ -100,7 +104,9 @@ class Page(HTMLParser):
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "data-main")}
         hints = frozenset(HINTS[t] for t in re.findall("[a-z]+", " ".join(v for k, v in named.items() if k != "data-main").lower()) if t in HINTS)
         if tag in INLINE:
-            self.in_link += tag == "a"
+            if tag == "a":
+                self._end_link(closed=False)
+                self.link = (self.block, []) if any(k == "href" for k, _ in attrs) else None
             if not hints - {"main"}:
                 self.open.append((tag, self.open[-1][1]))
                 return
@@ -114,6 +120,13 @@ class Page(HTMLParser):
         self.nodes.append(node)
         self.open.append((tag, node))
 
+    def _end_link(self, closed: bool) -> None:
+        """Count the open link's text; a link that nobody closed ends with its first block."""
+        first, texts = self.link or (0, [])
+        for node, block, n in texts:
+            node.links += n if closed or block == first else 0
+        self.link = None
+
     def _end(self, tags: set[str], shields: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
@@ -128,8 +141,12 @@ class Page(HTMLParser):
                 del self.unseen[len(self.unseen) - 1 - self.unseen[::-1].index(tag):]
             elif tag == "body" and "head" in self.unseen:
                 self.unseen = []
+            elif tag not in INLINE and "head" not in self.unseen and any(t == tag for t, _ in self.open[1:]):
+                self.unseen = []  # the end of an element around the hidden one ends both
+                self.handle_endtag(tag)
             return
-        self.in_link -= tag == "a" and self.in_link > 0
+        if tag == "a":
+            self._end_link(closed=True)
         self.block += tag not in INLINE
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
@@ -148,7 +165,8 @@ class Page(HTMLParser):
         n = len(data) - data.count(" ") if not data.isspace() else 0
         node.own += n
         node.text += n
-        node.links += n if self.in_link else 0
+        if self.link:
+            self.link[1].append((node, self.block, n))
         node.commas += data.count(",") + data.count(".")
 
 

@@ -26,6 +26,8 @@ TOKENS = {
 PART_TAGS = {"menu": ("nav", "ul", "div"), "header": ("header", "div"), "footer": ("footer", "div"), "sidebar": ("aside", "div", "section"),
              "notice": ("div", "aside", "section", "p"), "advert": ("div", "aside", "section", "ins"), "form": ("form", "div"),
              "comments": ("section", "div", "ol"), "share": ("div", "ul")}
+# Names that tell nothing.
+PLAIN_NAMES = ("c1", "col-8", "row", "inner", "box", "x", "left", "block")
 TELLING_TAGS = {"nav", "header", "footer", "aside", "form"}
 
 
@@ -80,8 +82,10 @@ def _article(r: Random) -> str:
             blocks.append(r.choice((f"<p>{text}</p>", f"<p>{text}</p>", f"<p><b>{text}<br>", f'<p>{text} <a href="/x">{_words(r, 2)}</a> {text}</p>')))
     for _ in range(r.choice((0, 0, 0, 1, 2))):
         blocks.insert(r.randint(0, len(blocks)), _part(r, r.choice(("advert", "share", "sidebar", "notice", "form"))))
-    tag = r.choice(("article", "article", "main", "div", "section", "td"))
-    start = _named(r, tag, "main", tag not in ("article", "main"))
+    tag = r.choice(("article", "article", "main", "div", "div", "section", "td", "body"))
+    if tag == "body":  # straight in the page, with nothing around it
+        return "".join(b if "data-main" in b[:b.index(">")] else b.replace(">", ' data-main="1">', 1) for b in blocks)
+    start = f'<{tag} class="{r.choice(PLAIN_NAMES)}">' if r.random() < 0.3 else _named(r, tag, "main", False)
     return start.replace(">", ' data-main="1">', 1) + "".join(blocks) + f"</{tag}>"
 
 

@@ -28,6 +28,8 @@ MAX_REPEAT_PERCENT = 30
 BUCKETS = 1 << 20
 # Memory that one trusted id takes in a broadcast table.
 TRUSTED_ROW_BYTES = 32
+# Memory that one group of copies takes in a broadcast table.
+COPIES_ROW_BYTES = 48
 # Mean log ratio below which a document is unlike the trusted ones.
 MIN_SCORE = -0.25
 
@@ -95,12 +97,36 @@ def _array_literal(values: np.ndarray) -> Column:
     return ClassicColumn(jvm.org.apache.spark.sql.classic.ExpressionUtils.column(literal))
 
 
+def copy_keys(w: Column) -> Column:
+    """Three numbers `k1`, `k2`, `k3`: copies of a text with the words `w` share them all, near copies nearly always one.
+
+    Each joins an extreme hash of five words in a row with the text's rough length.
+    """
+    runs = F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2), F.get(w, i + 3), F.get(w, i + 4)))
+    length = F.round(F.log(F.size(w) + F.lit(1.0)) * 4)
+    mixed = lambda r: F.transform(r, lambda h: h.bitwiseXOR(F.lit(0x5555555555555555)))
+    return let(runs, lambda r: F.struct(F.xxhash64(F.array_min(r), length).alias("k1"), F.xxhash64(F.array_max(r), length).alias("k2"),
+                                        F.xxhash64(F.array_min(mixed(r)), length).alias("k3")))
+
+
+def copy_groups(keys: DataFrame) -> DataFrame:
+    """(k1, n, n_good) for texts with copies, from (good, k1, k2, k3) per text: the size of the largest group by any key."""
+    found, names = keys, ("k1", "k2", "k3")
+    for k in names:
+        groups = keys.groupBy(k).agg(F.count("*").alias(f"n_{k}"), F.count_if("good").alias(f"good_{k}")).filter(f"n_{k} > 1")
+        found = found.join(sized(checkpointed(groups), COPIES_ROW_BYTES), k, "left")
+    most = lambda part: F.max(F.greatest(*[F.coalesce(f"{part}_{k}", F.lit(1)) for k in names]))
+    return found.groupBy("k1").agg(most("n").alias("n"), most("good").alias("n_good")).filter("n > 1")
+
+
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                buckets: int = BUCKETS) -> np.ndarray:
     """Per bucket, the log ratio of its share in trusted documents to its share in all documents.
 
     The trusted count and the count that the raw share would give are smoothed
-    by one, so a bucket seen seldom tells little. `trusted_ids` has the column `id_col`; its
+    by one, so a bucket seen seldom tells little. A group of copies or near
+    copies (see :func:`copy_keys`) counts as one document, so that a text isn't
+    judged by how often it was copied. `trusted_ids` has the column `id_col`; its
     ids are broadcast while they are few, and else joined by id. The raw
     counts cover every document. What returns to the driver has one row per
     bucket. Without trusted text all ratios are 0.
@@ -108,10 +134,14 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     ids = checkpointed(trusted_ids.select(F.col(id_col).alias("_trusted")).filter("_trusted is not null").distinct())
     flagged = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
         sized(ids, TRUSTED_ROW_BYTES), F.col("_id") == F.col("_trusted"), "left")
+    keyed = flagged.select("_text", F.col("_trusted").isNotNull().alias("good"), let(words(F.col("_text")), copy_keys).alias("key"))
+    copies = checkpointed(copy_groups(checkpointed(keyed.select("good", "key.*"))))
+    weighed = keyed.join(sized(copies, COPIES_ROW_BYTES), F.col("key.k1") == F.col("k1"), "left")
     text = F.coalesce("_text", F.lit(""))
     found = let(words(text), lambda w: grams(w, marks(text), buckets))
-    counts = (flagged.select(F.col("_trusted").isNotNull().alias("good"), F.explode(found).alias("b"))
-                     .groupBy("b").agg(F.count("*").alias("raw"), F.count_if("good").alias("good"))).toArrow()
+    share = lambda n: 1 / F.greatest(F.coalesce(F.col(n), F.lit(1)), F.lit(1))
+    counts = (weighed.select(share("n").alias("raw"), F.when(F.col("good"), share("n_good")).otherwise(0.0).alias("good"), F.explode(found).alias("b"))
+                     .groupBy("b").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))).toArrow()
     raw, good = np.zeros(buckets), np.zeros(buckets)
     at = counts["b"].to_numpy()
     raw[at], good[at] = counts["raw"].to_numpy(), counts["good"].to_numpy()

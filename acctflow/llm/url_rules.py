@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctflow.llm.common import checkpointed, sized
+from acctflow.llm.common import checkpointed, sized, unused
 
 TOKEN = r"[a-z0-9]+"
 
@@ -98,8 +98,9 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], url_col: str = "url", de
     index = checkpointed(listed.drop("tokens").join(rarest, ["name", "pattern"]))
     best = (tokens.join(sized(index, 512), "token").filter(F.expr("address rlike pattern"))
                   .groupBy("url").agg(F.min_by(F.struct("name", "verdict"), F.struct(-F.col("rank"), F.col("name"))).alias("won")))
+    (at,) = unused(pages, "_url")
     judged = urls.join(best.withColumnRenamed("url", "_won_url"), F.col("url") == F.col("_won_url"), "left").select(
-        F.col("url").alias("_url"), "host", "path", F.col("won.name").alias("rule"),
+        F.col("url").alias(at), "host", "path", F.col("won.name").alias("rule"),
         F.coalesce("won.verdict", F.lit(default)).alias("verdict"))
     kept = pages.drop(*({"host", "path", "rule", "verdict"} - {url_col}))
-    return kept.join(judged, kept[url_col].eqNullSafe(judged["_url"])).drop("_url")
+    return kept.join(judged, kept[url_col].eqNullSafe(judged[at])).drop(at)

@@ -140,6 +140,61 @@ def test_quality_counts_all_trusted_documents(spark, monkeypatch, row_bytes):
     assert np.allclose(quality.log_ratios(rows, rows.select("doc_id")), 0, atol=1e-9)
 
 
+def test_quality_verdicts_ignore_copies(spark):
+    """A clean, unlabelled text is kept however many copies and near copies of it there are."""
+    r = random.Random(9)
+    vocabulary = ["".join(r.choices("abcdefgh", k=4)) for _ in range(300)]
+    prose = lambda: r.choices(vocabulary, k=80)
+    own = [*r.choices(vocabulary, k=60), *("".join(r.choices("stuvwxyz", k=5)) for _ in range(20))]
+    edited = lambda: " ".join([*own[:(i := r.randrange(80))], "edit", *own[i + 1:]])
+    others = [(i, " ".join(prose()), "s") for i in range(300)]
+    trusted = spark.createDataFrame([(i,) for i in range(0, 300, 2)], "doc_id bigint")
+    scores = {}
+    for name, copies in (("one", [" ".join(own)]), ("copies", [" ".join(own)] * 100), ("near copies", [" ".join(own), *(edited() for _ in range(99))])):
+        got = quality.judge_quality(table(spark, [*others, *((1000 + i, t, "s") for i, t in enumerate(copies))]), trusted).collect()
+        scores[name] = next(x["score"] for x in got if x["doc_id"] == 1000)
+        assert all(x["kept"] for x in got), (name, scores)
+    assert abs(scores["copies"] - scores["one"]) < 0.001 and abs(scores["near copies"] - scores["one"]) < 0.25
+
+
+def boilerplate_of(pages: list[str], ratio: float, least: int) -> set[str]:
+    """The boilerplate lines of one host, from its different pages."""
+    lines = [{x.strip(" \t\n\x0b\x0c\r"): len(x) for x in p.split("\n") if x.strip(" \t\n\x0b\x0c\r")} for p in set(pages)]
+    common = lambda n: {x for x, c in n.items() if c >= least and c > ratio * len(lines)}
+    repeated = common(Counter(x for p in lines for x in p))
+    counts, editions = Counter(), set()
+    for p in lines:
+        held = [x for x in p if x in repeated]
+        if sum(p[x] for x in held) > 0.8 * sum(p.values()):
+            editions.update(held)
+        else:
+            counts.update(held)
+    return common(counts + Counter(editions))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_boilerplate_equals_plain_counts(spark, seed):
+    r = random.Random(seed)
+    line = lambda n: " ".join("".join(r.choices("abcdef", k=4)) for _ in range(r.randint(2, 9))) + str(n)
+    menu, story = [line(i) for i in range(6)], [line(i) for i in range(12)]
+    page = lambda: "\n".join([*r.sample(menu, r.randint(0, 4)), *(line(i) for i in range(r.randint(1, 8)))])
+    rows = [(i, page(), r.choice(["a", "b", None])) for i in range(90)]
+    rows += [(100 + i, "\n".join([f"Edition {i}", *story]), "a") for i in range(5)]
+    got = {x["doc_id"]: x["text"] for x in line_dedup.drop_boilerplate(table(spark, rows), max_ratio=0.1).collect()}
+    for host in ("a", "b", None):
+        gone = boilerplate_of([t for _, t, h in rows if h == host], 0.1, 3)
+        assert gone and not gone & set(story)
+        for i, text, h in rows:
+            if h == host:
+                assert got[i] == "\n".join(x for x in text.split("\n") if x not in gone)
+
+
+def test_boilerplate_takes_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(i, f"Menu\nown line of page {i}", "a", i, "k") for i in range(9)], "doc_id int, text string, source string, _found int, _host string")
+    got = line_dedup.drop_boilerplate(rows).collect()
+    assert {tuple(r) for r in got} == {(i, f"own line of page {i}", "a", i, "k") for i in range(9)}
+
+
 def test_boilerplate_lines_go(spark):
     rows = [(i, f"Menu \nown {i}\n\nFooter", "a") for i in range(8)] + [(100 + i, "Copy\nof one text", "a") for i in range(30)]
     rows += [(200, "Menu\nelsewhere", None), (201, None, "a"), (202, "Menu", "a")]

@@ -6,9 +6,13 @@ All pages, addresses and texts here are made up.
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import os
+import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -42,6 +46,41 @@ def test_head_may_stay_open(trees, old, new):
     assert [text for _, _, text in html_extract.Page("<head><title>T</title>Words").runs] == ["Words"]
 
 
+ARTICLE = "<h1>A title of some words</h1>" + "".join(f"<p>Part {i} says, in a few plain words, what the one before it left open to all of its readers.</p>" for i in range(12))
+AROUND = ("<nav><ul><li><a href=/>Home</a></li><li><a href=/b>News of today</a></li></ul></nav>", "<footer>&copy; someone</footer>")
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<article>", "</article>"), ("<main>", "</main>"), ('<div class="content">', "</div>"), ("<div>", "</div>"), ('<div class="c1">', "</div>"),
+    ("<section>", "</section>"), ("<table><tr><td>", "</td></tr></table>"), ("", ""), ('<a name="top"><article>', "</article>"),
+    ('<a href="#top">Up<article>', "</article>"), ("<div><button>Go</div><article>", "</article>"), ("<div><svg></div><article>", "</article>")])
+def test_articles_in_plain_and_untidy_pages(trees, start, end):
+    page = html_extract.Page(f"<html><head><title>T</title></head><body>{AROUND[0]}{start}{ARTICLE}{end}{AROUND[1]}</body></html>")
+    got = html_extract.article(page, trees.odds(html_extract.features(page)))
+    want = "\n\n".join(re.findall(r">([^<]+)</", ARTICLE))
+    assert got.removeprefix("Up\n\n") == want
+
+
+def test_formulas_stay_in_their_sentence(trees):
+    page = html_extract.Page(f"<article>{ARTICLE}<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>")
+    assert html_extract.article(page, trees.odds(html_extract.features(page))).endswith("So x=2 holds.")
+
+
+def test_decoding_finds_the_best_of_all_choices():
+    """On small trees: outside above inside above cut out, at the cost of each turn."""
+    page = html_extract.Page("<div>abc<p>de</p><section>fghi<p>j</p></section></div><p>klm</p>")
+    weigh = lambda odds, state: sum(
+        (o * math.log1p(n.own) if s == 1 else 0) - html_extract.TURN_COST * (s != (state[n.parent.index] if n.parent else 0))
+        for n, o, s in zip(page.nodes, odds, state, strict=True))
+    allowed = [s for s in itertools.product((0, 1, 2), repeat=len(page.nodes))
+               if all((a, b) in {(0, 0), (0, 1), (1, 1), (1, 2), (2, 2)} for n, b in zip(page.nodes, s, strict=True) for a in [s[n.parent.index] if n.parent else 0])]
+    r = random.Random(4)
+    for _ in range(200):
+        odds = np.array([r.uniform(-3, 3) for _ in page.nodes])
+        best = max(allowed, key=lambda s: weigh(odds, s))
+        assert html_extract.decode(page, odds) == [s == 1 for s in best]
+
+
 def test_held_out_nodes(trees):
     x, y = html_extract.labelled_nodes(range(10_000, 10_150))
     assert ((trees.odds(x) > 0) == y).mean() > 0.98
