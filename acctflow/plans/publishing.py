@@ -20,7 +20,7 @@ from acctflow.operators.ingest import ingest_transactions, rejected_transactions
 from acctflow.operators.prefix import time_bucket
 from acctflow.plans import inputs
 from acctflow.sinks import snapshots
-from acctflow.sinks.log_folder import append_batch, append_table_batch, max_offset, read_log_folder, read_table_folder
+from acctflow.sinks.log_folder import append_batch, append_table_batch, max_offset, read_log_folder, read_sent, read_table_folder
 from acctflow.schemas import DELIVERY_ID_HEADER, ROLLING_TOTAL_TOPIC
 from acctflow.session import table_path, work_path
 from acctflow.sources.tables import read_legacy
@@ -46,26 +46,35 @@ def _saved(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _unsent(log: DataFrame, rows: DataFrame, publisher: str) -> DataFrame:
-    """The rows whose delivery id (publisher and `seq`) isn't in the log yet."""
-    prefix = F.encode(F.lit(publisher + "-"), "UTF-8")
-    sent = (log.select(delivery_id(F.col("headers")).alias("_did"))
-               .filter(F.col("_did").startswith(prefix)).distinct())
-    return rows.withColumn("_did", _delivery(publisher, "seq")).join(sent, "_did", "left_anti").drop("_did")
+# Which rows a batch holds: a bit per `seq`, in blocks of 32768, and the block's highest offset.
+_SENT = "publisher string, block bigint, bits binary, last bigint"
+_BLOCK, _BIT = F.bitmap_bucket_number, F.bitmap_bit_position
+
+
+def _unsent(rows: DataFrame, sent: DataFrame) -> DataFrame:
+    """The rows whose `seq` no batch of the publisher holds yet."""
+    blocks = sent.groupBy(F.col("block").alias("_block")).agg(F.bitmap_or_agg("bits").alias("_bits"))
+    found = rows.withColumn("_bit", _BIT("seq")).join(blocks, _BLOCK("seq") == F.col("_block"), "left")
+    held = F.expr("shiftright(cast(conv(hex(substring(_bits, int(_bit div 8) + 1, 1)), 16, 10) as int), int(_bit % 8)) & 1 = 1")
+    return found.filter(~F.coalesce(held, F.lit(False))).drop("_bit", "_block", "_bits")
 
 
 def _publish(spark: SparkSession, rows: DataFrame, source: DataFrame, folder: str, publisher: str,
              records_of: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """Append the records of the rows that the log doesn't hold yet; the whole log.
 
-    `seq` names a row in the publisher's delivery ids. Offsets rise with it,
-    above the log's highest: `source` has every `seq` that `rows` may have, and
-    its smallest is cheaper to find there.
+    Every batch carries a small record of its rows, so a rerun finds the new
+    ones without reading the log. Offsets rise with `seq`, above the log's
+    highest: `source` has every `seq` that `rows` may have, and its smallest
+    is cheaper to find there.
     """
-    log = read_log_folder(spark, folder)
-    least = source.agg(F.min("seq")).first()[0] or 0
-    records = records_of(_unsent(log, rows, publisher), max_offset(log) + 1 - int(least))
-    append_batch(spark, records.withColumn("headers", _headers(_delivery(publisher, "seq"))).drop("seq"), folder, f"{publisher}-{uuid.uuid4().hex}")
+    sent, others = read_sent(spark, folder, _SENT)
+    top = max(max_offset(others), max_offset(sent.select(F.col("last").alias("offset"))))
+    base = top + 1 - int(source.agg(F.min("seq")).first()[0] or 0)
+    new = _saved(spark, _unsent(rows, sent.filter(F.col("publisher") == publisher)), "unsent")
+    record = new.groupBy(_BLOCK("seq").alias("block")).agg(F.bitmap_construct_agg(_BIT("seq")).alias("bits"), (F.max("seq") + base).alias("last"))
+    records = records_of(new, base).withColumn("headers", _headers(_delivery(publisher, "seq"))).drop("seq")
+    append_batch(spark, records, folder, f"{publisher}-{uuid.uuid4().hex}", record.select(F.lit(publisher).alias("publisher"), "block", "bits", "last"))
     return read_log_folder(spark, folder)
 
 

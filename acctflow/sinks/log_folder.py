@@ -14,6 +14,10 @@ from acctflow.schemas import LOG, LOG_COLUMNS
 from acctflow.sinks import files
 
 
+# Name of the record of sent rows inside a batch; readers of a folder skip names that start so.
+SENT = "_sent"
+
+
 def batch_path(folder: str, batch_id: str | int) -> str:
     return f"{folder.rstrip('/')}/batch-{batch_id}"
 
@@ -26,9 +30,13 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
                  .option("pathGlobFilter", "*.parquet").parquet(folder).select(*LOG_COLUMNS))
 
 
-def append_batch(spark: SparkSession, records: DataFrame, folder: str, batch_id: str | int) -> bool:
+def append_batch(spark: SparkSession, records: DataFrame, folder: str, batch_id: str | int,
+                 sent: DataFrame | None = None) -> bool:
     """Append `records` (log columns) as batch `batch_id`; False if it was already there.
 
+    `sent` is a record of what the batch holds, committed with it and hidden
+    from readers of the log; see :func:`read_sent`.
+
     Each write task sorts its records by (log partition, offset), as a log
     stores them; the write needs no shuffle, so a large batch is written by
     as many tasks as it has partitions.
@@ -39,6 +47,8 @@ def append_batch(spark: SparkSession, records: DataFrame, folder: str, batch_id:
     staged = files.staging_path(folder)
     out = records.select(*[F.col(f.name).cast(f.dataType) for f in LOG.fields])
     out.sortWithinPartitions("partition", "offset").write.parquet(staged)
+    if sent is not None:
+        sent.write.parquet(f"{staged}/{SENT}")
     return files.commit(spark, staged, target)
 
 
@@ -48,6 +58,15 @@ def max_offset(log: DataFrame) -> int:
     return -1 if v is None else int(v)
 
 
+def read_sent(spark: SparkSession, folder: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """The records of sent rows of all batches that have one, and the log records of all other batches."""
+    batches = [f"{folder.rstrip('/')}/{n}" for n in files.list_names(spark, folder) if n.startswith("batch-")]
+    with_one = [b for b in batches if files.exists(spark, f"{b}/{SENT}")]
+    rest = [b for b in batches if b not in with_one]
+    return (spark.read.schema(schema).parquet(*[f"{b}/{SENT}" for b in with_one]) if with_one else spark.createDataFrame([], schema),
+            spark.read.schema(LOG).parquet(*rest) if rest else spark.createDataFrame([], LOG))
+
+
 def append_table_batch(spark: SparkSession, rows: DataFrame, folder: str, batch_id: str | int) -> bool:
     """Append rows of any schema to a table folder as batch `batch_id`, once."""
     target = batch_path(folder, batch_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from acctflow.operators.compaction import current_rolling_totals, current_totals
 from acctflow.plans import batch, inputs, publishing
-from acctflow.sinks.log_folder import read_log_folder
+from acctflow.sinks.log_folder import read_log_folder, read_sent
 from tests.compare import assert_same, spark_rows
 
 
@@ -86,3 +86,17 @@ def test_a_grown_extract_adds_only_its_new_rows(spark, tmp_path):
                 log = job(spark, data, folder=str(tmp_path / name))
                 assert log.count() == upto
                 assert log.select("partition", "offset").distinct().count() == upto
+
+
+def test_sent_rows_are_known_without_the_log(spark, tmp_path):
+    """Only the small records of the batches tell what was sent, for any `seq`, and also rows between older ones."""
+    folder = str(tmp_path / "log")
+    rows = lambda seqs: spark.createDataFrame([(s, "a", 1, None, 0) for s in seqs], "seq bigint, customer string, amount int, category string, occurred bigint")
+    seqs = [-40000, -1, 0, 1, 7, 8, 32767, 32768, 32769, 10 ** 12]
+    publishing.publish_transactions(spark, rows(seqs[::2]), folder)
+    sent, others = read_sent(spark, folder, "publisher string, block bigint, bits binary, last bigint")
+    assert others.count() == 0 and sent.count() <= 5
+    log = publishing.publish_transactions(spark, rows(seqs), folder)
+    assert log.count() == log.select("offset").distinct().count() == len(seqs)
+    assert publishing.publish_transactions(spark, rows(seqs), folder).count() == len(seqs)
+    assert publishing.publish_transactions(spark, rows(seqs), folder, publisher="other").count() == 2 * len(seqs)
