@@ -97,7 +97,7 @@ def _array_literal(values: np.ndarray) -> Column:
     return ClassicColumn(jvm.org.apache.spark.sql.classic.ExpressionUtils.column(literal))
 
 
-def copy_keys(w: Column) -> Column:
+def copy_keys(w: Column, names: tuple[str, ...] = ("k1", "k2", "k3")) -> Column:
     """Three numbers `k1`, `k2`, `k3`: copies of a text with the words `w` share them all, near copies nearly always one.
 
     Each joins an extreme hash of five words in a row with the text's rough length.
@@ -105,8 +105,8 @@ def copy_keys(w: Column) -> Column:
     runs = F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2), F.get(w, i + 3), F.get(w, i + 4)))
     length = F.round(F.log(F.size(w) + F.lit(1.0)) * 4)
     mixed = lambda r: F.transform(r, lambda h: h.bitwiseXOR(F.lit(0x5555555555555555)))
-    return let(runs, lambda r: F.struct(F.xxhash64(F.array_min(r), length).alias("k1"), F.xxhash64(F.array_max(r), length).alias("k2"),
-                                        F.xxhash64(F.array_min(mixed(r)), length).alias("k3")))
+    extreme = {"k1": F.array_min, "k2": F.array_max, "k3": lambda r: F.array_min(mixed(r))}
+    return let(runs, lambda r: F.struct(*[F.xxhash64(extreme[k](r), length).alias(k) for k in names]))
 
 
 def copy_groups(keys: DataFrame) -> DataFrame:
@@ -134,9 +134,11 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     ids = checkpointed(trusted_ids.select(F.col(id_col).alias("_trusted")).filter("_trusted is not null").distinct())
     flagged = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
         sized(ids, TRUSTED_ROW_BYTES), F.col("_id") == F.col("_trusted"), "left")
-    keyed = flagged.select("_text", F.col("_trusted").isNotNull().alias("good"), let(words(F.col("_text")), copy_keys).alias("key"))
-    copies = checkpointed(copy_groups(checkpointed(keyed.select("good", "key.*"))))
-    weighed = keyed.join(sized(copies, COPIES_ROW_BYTES), F.col("key.k1") == F.col("k1"), "left")
+    flagged = flagged.select("_text", F.col("_trusted").isNotNull().alias("good"))
+    keys = flagged.select("good", let(words(F.col("_text")), lambda w: copy_keys(w)).alias("key")).select("good", "key.*")
+    copies = checkpointed(copy_groups(checkpointed(keys)))
+    first = let(words(F.col("_text")), lambda w: copy_keys(w, ("k1",)))["k1"]
+    weighed = flagged.withColumn("_k1", first).join(sized(copies, COPIES_ROW_BYTES), F.col("_k1") == F.col("k1"), "left")
     text = F.coalesce("_text", F.lit(""))
     found = let(words(text), lambda w: grams(w, marks(text), buckets))
     share = lambda n: 1 / F.greatest(F.coalesce(F.col(n), F.lit(1)), F.lit(1))

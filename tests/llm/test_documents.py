@@ -145,7 +145,7 @@ def test_quality_verdicts_ignore_copies(spark):
     r = random.Random(9)
     vocabulary = ["".join(r.choices("abcdefgh", k=4)) for _ in range(300)]
     prose = lambda: r.choices(vocabulary, k=80)
-    own = [*r.choices(vocabulary, k=60), *("".join(r.choices("stuvwxyz", k=5)) for _ in range(20))]
+    own = [*r.choices(vocabulary, k=72), *("".join(r.choices("stuvwxyz", k=5)) for _ in range(8))]
     edited = lambda: " ".join([*own[:(i := r.randrange(80))], "edit", *own[i + 1:]])
     others = [(i, " ".join(prose()), "s") for i in range(300)]
     trusted = spark.createDataFrame([(i,) for i in range(0, 300, 2)], "doc_id bigint")
