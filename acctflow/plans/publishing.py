@@ -22,7 +22,7 @@ from acctflow.plans import inputs
 from acctflow.sinks import snapshots
 from acctflow.sinks.log_folder import append_batch, append_table_batch, max_offset, read_log_folder, read_sent, read_table_folder
 from acctflow.schemas import DELIVERY_ID_HEADER, ROLLING_TOTAL_TOPIC
-from acctflow.session import table_path, work_path
+from acctflow.session import saved, table_path, work_path
 from acctflow.sources.tables import read_legacy
 
 
@@ -39,13 +39,6 @@ def _headers(did: Column) -> Column:
     return F.array(F.struct(F.lit(DELIVERY_ID_HEADER).alias("key"), did.alias("value")))
 
 
-def _saved(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    """`rows` written to the work folder, so that later steps don't compute them again."""
-    path = work_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 # Which rows a batch holds: a bit per `seq`, in blocks of 32768, and the block's highest offset.
 _SENT = "publisher string, block bigint, bits binary, last bigint"
 _BLOCK, _BIT = F.bitmap_bucket_number, F.bitmap_bit_position
@@ -71,7 +64,7 @@ def _publish(spark: SparkSession, rows: DataFrame, source: DataFrame, folder: st
     sent, others = read_sent(spark, folder, _SENT)
     top = max(max_offset(others), max_offset(sent.select(F.col("last").alias("offset"))))
     base = top + 1 - int(source.agg(F.min("seq")).first()[0] or 0)
-    new = _saved(spark, _unsent(rows, sent.filter(F.col("publisher") == publisher)), "unsent")
+    new = saved(spark, _unsent(rows, sent.filter(F.col("publisher") == publisher)), "unsent")
     record = new.groupBy(_BLOCK("seq").alias("block")).agg(F.bitmap_construct_agg(_BIT("seq")).alias("bits"), (F.max("seq") + base).alias("last"))
     records = records_of(new, base).withColumn("headers", _headers(_delivery(publisher, "seq"))).drop("seq")
     append_batch(spark, records, folder, f"{publisher}-{uuid.uuid4().hex}", record.select(F.lit(publisher).alias("publisher"), "block", "bits", "last"))
@@ -134,7 +127,7 @@ def quarantine_replay_job(spark: SparkSession, data_dir: str, approved: tuple[st
     ever replayed.
     """
     log = inputs.txn_log(spark, data_dir)
-    passed = _saved(spark, replayable_transactions(log, approved), "replayed")
+    passed = saved(spark, replayable_transactions(log, approved), "replayed")
     root = root or work_path(spark, "quarantine-replay")
     table, record = f"{root}/transactions", ["partition", "offset"]
     new = passed.join(read_table_folder(spark, table, passed.schema).select(*record), record, "left_anti")
@@ -152,7 +145,7 @@ def relabel_enriched_job(spark: SparkSession, data_dir: str, folder: str | None
     """
     changed = cat.relabelled(inputs.counted(spark, data_dir), inputs.updates(spark, data_dir)).select(
         "partition", "offset", "timestamp", "customer", "amount", "occurred", F.col("category").alias("code"), "published", "current")
-    changed = _saved(spark, changed, "relabelled")
+    changed = saved(spark, changed, "relabelled")
     folder = folder or work_path(spark, "enhanced-transaction-log")
     log = read_log_folder(spark, folder)
     sent = log.groupBy(delivery_id(F.col("headers")).alias("_did")).agg(F.max_by("value", "offset").alias("_sent"))
@@ -173,7 +166,7 @@ def trailing_balance_job(spark: SparkSession, data_dir: str, folder: str | None
     The batch is named by its contents: a rerun on the same log adds nothing,
     and changed balances are published as a whole behind the old ones.
     """
-    balances = _saved(spark, changelog.trailing_balance(inputs.counted(spark, data_dir)), "trailing-balances")
+    balances = saved(spark, changelog.trailing_balance(inputs.counted(spark, data_dir)), "trailing-balances")
     folder = folder or work_path(spark, "rolling-total-log")
     content = balances.agg(F.sum(F.xxhash64("customer", "changed_at", "total").cast("decimal(38,0)"))).first()[0] or 0
     records = publish.total_records(balances, 0, topic=ROLLING_TOTAL_TOPIC, order=None, keep=("changed_at", "customer"))

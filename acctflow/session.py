@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -79,6 +79,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/acctflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """`rows` written to the work folder, so that later steps don't compute them again."""
+    path = work_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of one parquet table in a folder of tables."""
     return os.path.join(data_dir, f"{table}.parquet")
