@@ -18,6 +18,7 @@ from acctflow.streaming import app, jobs
 
 ACCEPTED = ("partition int, offset bigint, arrival timestamp, customer string, "
             "amount int, category string, occurred bigint, event_time timestamp")
+ALERT = "customer string, window_start bigint, partition int, offset bigint, arrival timestamp, total bigint"
 REJECTED = "partition int, offset bigint, arrival timestamp, value binary, reason string"
 
 
@@ -142,6 +143,14 @@ def rolling_total_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition", "offset", "customer", "window_start", "window_end", "total")
 
 
+def spend_limit_alert_stream_job(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
+    """Alert once per customer and 30-day window, as soon as the spend in it passes `limit`."""
+    counted = _counted(spark, data_dir)
+    out = work_path(spark, "spend-alerts")
+    jobs.spend_limit_alerts(spark, counted, limit, out, work_path(spark, "checkpoint"))
+    return read_table_folder(spark, out, ALERT)
+
+
 def enriched_txn_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted transactions with the label in force at arrival, published as JSON."""
     counted = _counted(spark, data_dir)

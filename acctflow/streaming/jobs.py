@@ -345,6 +345,44 @@ def stream_totals_per_record(spark: SparkSession, log: LogSource, out: str, chec
     return run_query(accepted.writeStream.foreachBatch(write), checkpoint, wait, trigger)
 
 
+def spend_limit_alerts(spark: SparkSession, counted: str, limit: int, out: str, checkpoint: str, max_batches: int = MAX_BATCHES,
+                       wait: bool = True, trigger: dict | None = None) -> StreamingQuery:
+    """One alert per customer and 30-day window, for the record that first takes the spend in it above `limit`.
+
+    Reads a counted-records folder (see `count_into`) and appends to the table
+    folder `out`. The totals so far, and whether they were ever above the
+    limit, are a table beside the checkpoint. It is read as it stood before
+    the micro-batch, so a replayed batch gives the same alerts once.
+    """
+    keys = ["customer", "window_start"]
+    so_far = f"{checkpoint.rstrip('/')}/totals"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sp = batch.sparkSession
+        batch = batch.filter(F.col("customer").isNotNull()).persist()
+        added = batch.groupBy("customer", window_start(F.col("occurred")).alias("window_start")).agg(
+            F.sum(F.col("amount").cast("bigint")).alias("total"), F.lit(False).alias("alerted")).persist()
+        carried = _carried(added, so_far, keys, batch_id).persist()
+        within = changelog.arrival_running_totals(batch, by_window=True, bucket_ms=MINUTE_MS, keep=("timestamp",))
+        before = carried.select(*keys, F.col("total").alias("_before"), "alerted")
+        total = F.col("total") + F.coalesce("_before", F.lit(0))
+        above = within.join(before, keys, "left").filter(~F.coalesce("alerted", F.lit(False)) & (total > limit))
+        first = F.min_by(F.struct("partition", "offset", F.col("timestamp").alias("arrival"), total.alias("total")),
+                         F.struct("timestamp", "partition", "offset"))
+        alerts = above.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*").persist()
+        try:
+            append_table_batch(sp, alerts, out, batch_id)
+            raised = alerts.select(*keys, F.lit(0).cast("bigint").alias("total"), F.lit(True).alias("alerted"))
+            now = added.unionByName(carried).unionByName(raised).groupBy(*keys).agg(
+                F.sum("total").alias("total"), F.bool_or("alerted").alias("alerted"))
+            keyed_table.upsert(sp, now, so_far, batch_id, keys)
+        finally:
+            for df in (alerts, carried, added, batch):
+                df.unpersist()
+
+    return over_counted(spark, counted, write, checkpoint, max_batches, wait, trigger)
+
+
 def enriched_txn_stream(spark: SparkSession, counted: str, category_path: str, log_folder: str,
                         checkpoint: str, max_batches: int = MAX_BATCHES,
                         wait: bool = True, out: str | None = None, trigger: dict | None = None) -> StreamingQuery:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -19,11 +20,13 @@ from acctflow.operators import changelog, totals
 from acctflow.operators.compaction import current_totals
 from acctflow.operators.dedup import accepted_transactions, counted_transactions, drop_redeliveries
 from acctflow.operators.ingest import ingest_transactions, rejected_transactions
+from acctflow.plans.streams import ALERT
 from acctflow.sinks import keyed_table
 from acctflow.sinks.log_folder import read_log_folder, read_table_folder
 from acctflow.sources.tables import read_log, stream_log
 from acctflow.streaming import app, jobs
-from tests.compare import assert_same, spark_rows
+from tests import brute
+from tests.compare import assert_same, rows, spark_rows
 
 PARTS = 4
 
@@ -317,3 +320,25 @@ def test_a_backlog_is_published_a_few_counted_batches_at_a_time(spark, logs):
     changes = read_table_folder(spark, out, "partition int, offset bigint, customer string, total bigint")
     expected = changelog.arrival_running_totals(counted_transactions(read_log(spark, logs["txn_table"])))
     assert_same(spark_rows(changes), spark_rows(expected))
+
+
+def test_spend_alerts_come_once_across_a_stop(spark, logs):
+    txn, counted, out = fresh(logs, "alert-log"), fresh(logs, "counted"), fresh(logs, "alerts")
+    counting, alerting = fresh(logs, "ck"), fresh(logs, "ck")
+    paid = sorted(((r.timestamp, r.partition, r.offset), v) for r, v in brute.counted(pd.read_parquet(logs["txn_table"])) if v[0] is not None)
+    limit = 100
+    spent, expected = {}, {}
+    for (arrival, partition, offset), (customer, amount, _, occurred) in paid:
+        key = customer, occurred - occurred % brute.WINDOW_MS
+        spent[key] = spent.get(key, 0) + amount
+        if spent[key] > limit:
+            expected.setdefault(key, (*key, partition, offset, arrival, spent[key]))
+    split_log(logs["txn_table"], txn, first=2)
+    for done in (2, PARTS, PARTS):  # stopped after two files, resumed, and run again with nothing new
+        if done == PARTS:
+            add_rest(logs["txn_table"], txn, 2)
+        jobs.count_into(spark, txn, counted, counting, max_files=1)
+        jobs.spend_limit_alerts(spark, counted, limit, out, alerting, max_batches=1)
+        seen = spark_rows(read_table_folder(spark, out, ALERT))
+        assert seen and (done == PARTS or sum(seen.values()) < len(expected))
+    assert_same(seen, rows(expected.values()))
