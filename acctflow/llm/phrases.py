@@ -1,13 +1,11 @@
 """Phrase collocations: runs of words that stand together more often than their parts would.
 
-Frequent phrases are found by partitioning (Savasere, Omiecinski and Navathe,
-"An Efficient Algorithm for Mining Association Rules in Large Databases"). With s
-shards, a phrase that occurs `min_count` times occurs at least min_count / s
-times in some shard. So each shard is mined completely at that lower support,
-and what any shard finds is then counted exactly over all texts.
-
-A phrase is frequent only if its words are, so texts become streams of frequent
-words' numbers. A shard's stream takes four bytes a word.
+Frequent phrases are found length by length (Agrawal and Srikant, "Fast
+Algorithms for Mining Association Rules"). A phrase is frequent only if its
+first and last words but one are, so each length counts no others. Spark sums
+the counts, and a task holds one part of its texts at a time.
+
+Texts become frequent words' numbers first, of four bytes a word.
 """
 
 from __future__ import annotations
@@ -33,10 +31,9 @@ NO_LANG = "und"
 BREAKS = byte_set(b".,;:!?\n\x0b\x0c\r")
 OUTSIDE = BREAKS | byte_set(b" \t")
 
-# Fewest shards, and text bytes that one shard may hold; a shard's task keeps its stream in memory.
+# Fewest shards of the texts that phrases are counted in, one task each.
 SHARDS = 24
-SHARD_BYTES = 1 << 28
-# Most frequent words, and most phrases to count, that tasks get to know.
+# Most frequent words, and most frequent phrases of one length, that tasks get to know.
 KNOWN_LIMIT = 2_000_000
 
 
@@ -67,21 +64,48 @@ def word_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     return found.groupBy("lang", "word").agg(F.sum("n").alias("n")).filter(F.col("word").isNull() | (F.col("n") >= min_count))
 
 
-def _stream(batches: Iterator[pa.RecordBatch], number: dict[str, dict[bytes, int]]) -> Iterator[np.ndarray]:
-    """The numbers of the words in each part of the texts, with -1 for other words and between pieces."""
+def _coded(batches: Iterator[pa.RecordBatch], number: dict[str, dict[bytes, int]]) -> Iterator[pa.RecordBatch]:
+    """Per text with words their numbers, with -1 for other words and after each piece."""
     for lang, texts in _by_lang(batches):
         w, of = split_words(texts, OUTSIDE, BREAKS), number.get(lang, {})
         code, known, ends = w.coded()
         numbers = np.array([of.get(known[a:b - 1], -1) for a, b in zip([0, *ends], ends, strict=False)], np.int32)[code]
-        yield np.append(np.insert(numbers, np.flatnonzero(np.diff(w.piece)) + 1, -1), np.int32(-1))
+        pieces, rows = (np.flatnonzero(np.diff(x)) + 1 for x in (w.piece, w.row))
+        stream = np.append(np.insert(numbers, pieces, -1), np.int32(-1))
+        starts = np.concatenate([[0], rows + np.searchsorted(pieces, rows, side="right"), [len(stream)]])
+        offsets, data = pa.py_buffer((4 * starts).astype(np.int32)), pa.py_buffer(stream)
+        yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, offsets, data])], ["words"])
+
+
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The numbers of many texts on end, a bounded part of them at a time."""
+    for batch in batches:
+        for part in parts(batch, "words"):
+            yield np.frombuffer(b"".join(part["words"].to_pylist()), np.int32)
 
 
 def _longer(runs: np.ndarray, words: np.ndarray, k: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Where a run of k words starts whose first and last k - 1 are known runs, and its key: first run and last word."""
-    at = np.flatnonzero((runs[:len(words) - k + 1] >= 0) & (runs[1:len(words) - k + 2] >= 0))
+    starts = max(len(words) - k + 1, 0)
+    at = np.flatnonzero((runs[:starts] >= 0) & (runs[1:starts + 1] >= 0))
     return at, runs[at].astype(np.int64) * size + words[at + k - 1]
 
 
+def candidates(words: np.ndarray, size: int, known: list[np.ndarray]) -> np.ndarray:
+    """The keys of a stream's runs one word longer than the `known` ones, whose first and last words but one are known.
+
+    `known` has the sorted keys of frequent phrases of 2, 3, ... words.
+    """
+    runs = words
+    for k, keys in enumerate(known, 2):
+        at, key = _longer(runs, words, k, size)
+        place = np.searchsorted(keys, key)
+        there = np.flatnonzero(keys[np.minimum(place, len(keys) - 1)] == key)
+        runs = np.full(len(words), -1, np.int32)
+        runs[at[there]] = place[there]
+    return _longer(runs, words, len(known) + 2, size)[1]
+
+
 def mine(words: np.ndarray, size: int, max_words: int, support: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The phrases of 2, 3, ... words, as rows of word numbers below `size`, that occur `support` times in a stream; and their counts."""
     runs, phrases = words, np.arange(size, dtype=np.int32)[:, None]
@@ -89,22 +113,16 @@ def mine(words: np.ndarray, size: int, max_words: int, support: int) -> Iterator
         at, key = _longer(runs, words, k, size)
         keys, which, n = np.unique(key, return_inverse=True, return_counts=True)
         kept = n >= support
-        phrases = np.hstack([phrases[keys[kept] // size], (keys[kept] % size).astype(np.int32)[:, None]])
+        phrases = _extended(phrases, keys[kept], size)
         yield phrases, n[kept]
         place = np.where(kept, np.cumsum(kept) - 1, -1).astype(np.int32)
         runs = np.full(len(words), -1, np.int32)
         runs[at] = place[which]
 
 
-def keys_by_length(phrases: list[np.ndarray], size: int) -> list[np.ndarray]:
-    """Sorted keys per phrase length, from 2 words on: the first words' place among the keys before, and the last word."""
-    out: list[np.ndarray] = []
-    for rows in phrases:
-        first = rows[:, 0].astype(np.int64)
-        for k, keys in enumerate(out):
-            first = np.searchsorted(keys, first * size + rows[:, k + 1])
-        out.append(np.sort(first * size + rows[:, -1]))
-    return out
+def _extended(phrases: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
+    """The phrases that `keys` stand for: one of `phrases`, and a word more."""
+    return np.hstack([phrases[keys // size], (keys % size).astype(np.int32)[:, None]])
 
 
 def _rows(phrases: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -112,13 +130,18 @@ def _rows(phrases: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(phrases.ravel())), pa.array(n)], ["words", "n"])
 
 
+def _frequent(found: DataFrame, by: str, min_count: int) -> DataFrame:
+    return found.groupBy(by).agg(F.sum("n").alias("f")).filter(F.col("f") >= min_count)
+
+
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = MAX_WORDS,
                      min_count: int = MIN_COUNT, shards: int = SHARDS, known_limit: int = KNOWN_LIMIT) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, size, f) for phrases that occur `min_count` times, single words included; and (lang, n), all words.
 
-    With over `min_count` shards, or more found phrases than `known_limit`,
-    shards report all that they hold and the reports are summed. With more
-    frequent words than that, phrases are counted by a plain grouping.
+    Texts in fewer than `shards` partitions are dealt out again. Once more than
+    `known_limit` phrases of one length are frequent, longer ones are counted
+    without leaving any out. With more frequent words than that, phrases are
+    counted by a plain grouping.
     """
     counts = checkpointed(word_counts(docs, text_col, lang_col, min_count))
     total = counts.filter("word is null").select("lang", "n")
@@ -132,56 +155,45 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
         number.setdefault(lang, {})[word.encode()] = i
     words = known["phrase"].combine_chunks()
     langs = known["lang"].combine_chunks()
-    texts = _texts(docs, text_col, lang_col)
-    held = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(shards, -(-held // SHARD_BYTES))
-    support = -(-min_count // shards)
-
-    def report(least: int) -> DataFrame:
-        def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            stream = np.concatenate([*_stream(batches, number), np.full(max_words, -1, np.int32)])
-            for found, n in mine(stream, size, max_words, least):
-                yield _rows(found, n)
-        return texts.coalesce(shards).mapInArrow(local, "words array<int>, n bigint")
-
-    found = checkpointed(report(support).select("words").distinct()) if support > 1 else None
-    if found is None or found.count() > known_limit:
-        counted = report(1)
-    else:
-        rows = found.select("words", F.size("words").alias("k")).toArrow()
-        lengths = rows["k"].to_numpy()
-        flat = [rows.filter(pa.array(lengths == k))["words"].combine_chunks().flatten().to_numpy().reshape(-1, k)
-                for k in range(2, max_words + 1)]
-        keys = keys_by_length(flat, size)
-
-        def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = [np.zeros(len(k), np.int64) for k in keys]
-            for stream in _stream(batches, number):
-                runs = stream
-                for k, (known_keys, n) in enumerate(zip(keys, sums, strict=True), 2):
-                    at, key = _longer(runs, stream, k, size)
-                    place = np.searchsorted(known_keys, key)
-                    there = np.flatnonzero(known_keys[np.minimum(place, len(known_keys) - 1)] == key) if len(known_keys) else place[:0]
-                    n += np.bincount(place[there], minlength=len(n))
-                    runs = np.full(len(stream), -1, np.int32)
-                    runs[at[there]] = place[there]
-            phrases = np.arange(size, dtype=np.int32)[:, None]
-            for known_keys, n in zip(keys, sums, strict=True):
-                phrases = np.hstack([phrases[known_keys // size], (known_keys % size).astype(np.int32)[:, None]])
-                yield _rows(phrases[n > 0], n[n > 0])
-        counted = texts.mapInArrow(exact, "words array<int>, n bigint")
-
-    frequent = counted.groupBy("words").agg(F.sum("n").alias("f")).filter(F.col("f") >= min_count)
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            of = batch["words"]
-            spelled = pa.ListArray.from_arrays(of.offsets, words.take(of.values))
-            first = of.values.take(of.offsets[:-1])
-            yield pa.RecordBatch.from_arrays([langs.take(first), pc.binary_join(spelled, " "), pc.list_value_length(of), batch["f"]],
-                                             ["lang", "phrase", "size", "f"])
-
-    return single.unionByName(frequent.mapInArrow(spell, "lang string, phrase string, size int, f bigint")), total
+    codes = checkpointed(_texts(docs, text_col, lang_col).mapInArrow(lambda batches: _coded(batches, number), "words binary"))
+    if codes.rdd.getNumPartitions() < shards:
+        codes = checkpointed(codes.repartition(shards))
+
+    def counted(keys: list[np.ndarray]) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stream in _streams(batches):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(candidates(stream, size, keys), return_counts=True)], ["key", "n"])
+        return _frequent(codes.mapInArrow(count, "key bigint, n bigint"), "key", min_count)
+
+    def counted_all(longer_than: int) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stream in _streams(batches):
+                for found, n in mine(stream, size, max_words, 1):
+                    if found.shape[1] > longer_than:
+                        yield _rows(found, n)
+        return _frequent(codes.mapInArrow(count, "words array<int>, n bigint"), "words", min_count)
+
+    def spelled(frequent: DataFrame, phrases: np.ndarray | None = None) -> DataFrame:
+        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                of = batch[0] if phrases is None else _rows(_extended(phrases, batch[0].to_numpy(), size), batch["f"])["words"]
+                first = of.values.take(of.offsets[:-1])
+                joined = pc.binary_join(pa.ListArray.from_arrays(of.offsets, words.take(of.values)), " ")
+                yield pa.RecordBatch.from_arrays([langs.take(first), joined, pc.list_value_length(of), batch["f"]], ["lang", "phrase", "size", "f"])
+        return frequent.mapInArrow(spell, "lang string, phrase string, size int, f bigint")
+
+    out, keys, phrases = single, [], np.arange(size, dtype=np.int32)[:, None]
+    for k in range(2, max_words + 1):
+        frequent = checkpointed(counted(keys))
+        out = out.unionByName(spelled(frequent, phrases))
+        n = frequent.count()
+        if n > known_limit and k < max_words:
+            return out.unionByName(spelled(counted_all(k))), total
+        if n == 0:
+            break
+        keys = [*keys, np.sort(frequent.select("key").toArrow()["key"].to_numpy())]
+        phrases = _extended(phrases, keys[-1], size)
+    return out, total
 
 
 def grouped_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = MAX_WORDS,

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -152,5 +153,18 @@ def test_collocations_equal_plain_counts(docs, rows, how):
     assert len(got) > 40 and {tuple(r) for r in got} == brute_phrases(rows, 6, 40) and len(got) == len(set(got))
 
 
+def test_collocations_of_languages_with_few_words(spark):
+    rows = [(i, t, lang) for i, (t, lang) in enumerate([("so it goes on and on", "en"), ("na ja", "de"), ("oui", "fr"), ("", "it"), (None, None)] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    assert {tuple(r) for r in phrases.collocations(docs, min_count=3).collect()} == brute_phrases(rows, 3, 2000)
+
+
+def test_phrases_are_counted_in_bounded_parts():
+    """However much text a task gets, it holds one part of it at a time."""
+    texts = pa.record_batch([pa.array([np.arange(1 << 16, dtype=np.int32).tobytes()] * 200)], ["words"])
+    sizes = [len(s) for s in phrases._streams(iter([texts]))]
+    assert sum(sizes) == 200 << 16 and max(sizes) * 4 <= 1 << 23
+
+
 def test_collocations_take_an_empty_table(docs):
     assert phrases.collocations(docs.limit(0)).collect() == []
