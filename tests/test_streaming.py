@@ -81,6 +81,13 @@ def test_read_and_quarantine_streams_equal_batch(spark, logs):
     assert_same(spark_rows(spark.read.parquet(bad)), spark_rows(rejected_transactions(log)))
 
 
+def test_quarantine_remembers_rejected_records_only(spark, logs):
+    bad = fresh(logs, "bad")
+    q = jobs.stream_rejected_transactions(spark, logs["txn"], bad, fresh(logs, "ck"))
+    added = sum(op["numRowsUpdated"] for p in q.recentProgress for op in p["stateOperators"])
+    assert added == spark.read.parquet(bad).count() > 0
+
+
 def test_stream_totals_equal_batch(spark, logs):
     table = fresh(logs, "totals")
     jobs.stream_totals(spark, logs["txn"], table, fresh(logs, "ck"), max_files=1)
