@@ -145,6 +145,23 @@ def test_bucketed_running_sum_equals_plain_running_sum(spark):
     assert got == dict(zip(pdf["seq"], pdf["total"]))
 
 
+def test_running_sum_cuts_long_keys_only_and_starts_from_earlier_sums(spark):
+    rows = [(i, c, i + 1) for i in range(60) for c in ("hot", "b", None)]
+    df = spark.createDataFrame(rows, "seq long, customer string, amount long")
+    long = spark.createDataFrame([("hot",)], "customer string")
+    before = spark.createDataFrame([("hot", 1000), ("b", 500)], "customer string, amount long")
+    summed = running_sum(df, ["customer"], ["seq"], "amount", seq_bucket("seq", 7), long=long, before=before)
+    start = {"hot": 1000, "b": 500, None: 0}
+    assert {(r["seq"], r["customer"]): r["total"] for r in summed.collect()} == {
+        (i, c): start[c] + (i + 1) * (i + 2) // 2 for i, c, _ in rows}
+
+
+def test_running_sum_joins_its_rows_with_nothing(spark):
+    df = spark.range(100).selectExpr("id as seq", "id % 3 as customer", "id as amount")
+    plan = running_sum(df, ["customer"], ["seq"], "amount", seq_bucket("seq", 7))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_window_total_updates_count_what_compaction_removes(spark):
     from acctflow.functions.binary import windowed_key
     from acctflow.operators.compaction import window_total_updates

@@ -88,6 +88,14 @@ def test_quarantine_remembers_rejected_records_only(spark, logs):
     assert added == spark.read.parquet(bad).count() > 0
 
 
+def test_logs_of_many_splits_are_parsed_where_they_are_read(spark, logs):
+    records = read_log(spark, logs["txn"], spread=False)
+    shuffled = lambda log, max_files=None: "Repartition" in jobs._dealt(
+        spark, log, records, max_files, *jobs.RECORD_ID)._jdf.queryExecution().optimizedPlan().toString()
+    assert not shuffled(logs["txn"])
+    assert shuffled(logs["txn_table"]) and shuffled(logs["txn"], max_files=1) and shuffled(records)
+
+
 def test_stream_totals_equal_batch(spark, logs):
     table = fresh(logs, "totals")
     jobs.stream_totals(spark, logs["txn"], table, fresh(logs, "ck"), max_files=1)
