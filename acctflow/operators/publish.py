@@ -23,15 +23,15 @@ def log_partition(key_bytes: Column, partitions: int = LOG_PARTITIONS) -> Column
     return F.pmod(F.xxhash64(key_bytes), F.lit(partitions)).cast("int")
 
 
-def numbered(records: DataFrame, after: int, order: list[str], bucket: Column) -> DataFrame:
+def numbered(records: DataFrame, after: int, order: list[str], bucket: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """`records` with offsets above `after`, rising along `order` in each log partition.
 
     `bucket` cuts the order into ranges, so no task numbers a whole partition.
-    The order columns are dropped.
+    The order columns are dropped, but for those in `keep`.
     """
     one = records.drop("offset").withColumn("_one", F.lit(1))
     counted = running_sum(one, ["partition"], order, "_one", bucket, "_n")
-    return counted.withColumn("offset", F.lit(after).cast("bigint") + F.col("_n")).drop("_one", "_n", *order)
+    return counted.withColumn("offset", F.lit(after).cast("bigint") + F.col("_n")).drop("_one", "_n", *[c for c in order if c not in keep])
 
 
 def payload_json(fields: tuple[str, ...] = TXN_FIELDS) -> Column:

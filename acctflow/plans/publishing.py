@@ -12,12 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acctflow.functions.binary import utf8_bytes
 from acctflow.functions.headers import delivery_id
 from acctflow.operators import categories as cat
 from acctflow.operators import changelog, publish
 from acctflow.operators.dedup import replayable_transactions
 from acctflow.operators.ingest import ingest_transactions, rejected_transactions, with_event_time
-from acctflow.operators.prefix import time_bucket
+from acctflow.operators.prefix import WHOLE_ROWS, time_bucket
 from acctflow.plans import inputs
 from acctflow.sinks import snapshots
 from acctflow.sinks.log_folder import append_batch, append_table_batch, max_offset, read_log_folder, read_sent, read_table_folder
@@ -166,12 +167,15 @@ def trailing_balance_job(spark: SparkSession, data_dir: str, folder: str | None
     The batch is named by its contents: a rerun on the same log adds nothing,
     and changed balances are published as a whole behind the old ones.
     """
-    balances = saved(spark, changelog.trailing_balance(inputs.counted(spark, data_dir)), "trailing-balances")
+    txn = saved(spark, inputs.counted(spark, data_dir).select("customer", "amount", "occurred"), "counted")
+    long = txn.groupBy("customer").count().filter(2 * F.col("count") > WHOLE_ROWS).select("customer")  # each enters and leaves
+    balances = saved(spark, changelog.trailing_balance(txn, long=long), "trailing-balances")
     folder = folder or work_path(spark, "rolling-total-log")
     content = balances.agg(F.sum(F.xxhash64("customer", "changed_at", "total").cast("decimal(38,0)"))).first()[0] or 0
-    records = publish.total_records(balances, 0, topic=ROLLING_TOTAL_TOPIC, order=None, keep=("changed_at", "customer"))
-    append_batch(spark, publish.numbered(records, max_offset(read_log_folder(spark, folder)), ["changed_at", "customer"],
-                                         F.floor(F.col("changed_at") / F.lit(MINUTE_MS))), folder, f"trailing-balance-{content}")
+    placed = publish.numbered(balances.withColumn("partition", publish.log_partition(utf8_bytes(F.col("customer")))),
+                              max_offset(read_log_folder(spark, folder)), ["changed_at", "customer"],
+                              F.floor(F.col("changed_at") / F.lit(MINUTE_MS)), keep=("customer",))
+    append_batch(spark, publish.total_records(placed, 0, topic=ROLLING_TOTAL_TOPIC, order="offset"), folder, f"trailing-balance-{content}")
     return balances
 
 
