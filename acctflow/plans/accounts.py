@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acctflow.functions.binary import utf8_bytes
 from acctflow.operators import accounts, publish
 from acctflow.operators.compaction import latest_records
-from acctflow.operators.ingest import distinct_records, validate_log
+from acctflow.operators.ingest import validate_log
 from acctflow.operators.prefix import time_bucket
 from acctflow.plans import inputs
 from acctflow.schemas import CUSTOMER_TOTAL_TOPIC
@@ -24,9 +24,9 @@ from acctflow.sinks.log_folder import append_batch, append_table_batch, max_offs
 
 STATEMENT = "customer string, month string, opening bigint, spent bigint, refunded bigint, late bigint, closing bigint"
 
-# Ranges of keys, or spans of arrival, whose records one task may number for a log partition.
+# Ranges of keys, or span of arrival, whose records one task may number for a log partition.
 KEY_RANGES = 4096
-MINUTE_MS = 60_000
+HOUR_MS = 60 * 60 * 1000
 
 
 def refund_matching_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,15 +105,20 @@ def repartition_log_job(spark: SparkSession, data_dir: str, partitions: int = 12
     """Copy the transaction log into one with `partitions` partitions, keyed by customer.
 
     Records that fail validation keep their key. Offsets follow arrival; the
-    old log stays as it is.
+    old log stays as it is. Copies of a record get the same place, so they are
+    dropped where the records are numbered, after the only shuffle.
     """
-    log = validate_log(distinct_records(inputs.txn_log(spark, data_dir)))
+    log = validate_log(inputs.txn_log(spark, data_dir))
     key = F.when(F.col("reason").isNull(), utf8_bytes(F.col("customer"))).otherwise(F.col("key"))
-    order = ["_arrival", "_partition", "_offset"]
     records = log.select(
         F.col("partition").alias("old_partition"), F.col("offset").alias("old_offset"), key.alias("key"), "value", "topic",
-        "timestamp", "timestampType", "headers", F.col("timestamp").alias("_arrival"), F.col("partition").alias("_partition"), F.col("offset").alias("_offset"))
-    placed = records.withColumn("partition", accounts.key_partition(F.col("key"), partitions, "old_partition", "old_offset"))
-    copies = saved(spark, publish.numbered(placed, -1, order, time_bucket(F.col("_arrival"), MINUTE_MS)), "rekeyed")
+        "timestamp", "timestampType", "headers", time_bucket(F.col("timestamp"), HOUR_MS).alias("_hour"))
+    place, arrival = ["partition", "_hour"], ["timestamp", "old_partition", "old_offset", "topic"]
+    placed = records.withColumn("partition", accounts.key_partition(F.col("key"), partitions, "old_partition", "old_offset")).repartition(*place)
+    once = placed.withColumn("_copy", F.row_number().over(Window.partitionBy(*place, *arrival).orderBy("timestampType"))).filter("_copy = 1")
+    rekeyed = saved(spark, once.withColumn("_n", F.row_number().over(Window.partitionBy(*place).orderBy(*arrival))).drop("_copy"), "rekeyed")
+    earlier = Window.partitionBy("partition").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = rekeyed.groupBy(*place).count().select(*place, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    copies = rekeyed.join(F.broadcast(before), place).withColumn("offset", F.col("_before") + F.col("_n") - 1)  # a row per partition and hour
     append_batch(spark, copies, folder or work_path(spark, "transaction-log"), f"copy-{partitions}")
     return copies.select("old_partition", "old_offset", "key", "value", "partition", "offset", "timestamp", "headers")

@@ -15,7 +15,9 @@ from acctflow.operators import accounts
 from acctflow.operators.compaction import latest_per_key
 from acctflow.plans import accounts as jobs
 from acctflow.plans import batch
+from acctflow.session import saved
 from acctflow.sinks.log_folder import read_log_folder
+from acctflow.sources.tables import read_log
 from tests import brute
 from tests.compare import assert_same, rows, spark_rows
 
@@ -142,3 +144,11 @@ def test_rekeyed_log(spark, tables, log, tmp_path):
         arrival = [(r["timestamp"], r["old_partition"], r["old_offset"]) for r in own]
         assert arrival == sorted(arrival) and len({r["offset"] for r in own}) == len(own)
     assert read_log_folder(spark, str(tmp_path)).count() == len(got)
+
+
+def test_rekeyed_log_shuffles_its_records_once(spark, tables, monkeypatch):
+    plans = []
+    monkeypatch.setattr(jobs, "saved", lambda s, df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or saved(s, df, name))
+    monkeypatch.setattr(jobs.inputs, "txn_log", lambda s, folder: read_log(s, f"{folder}/txn_log.parquet", spread=False))
+    jobs.repartition_log_job(spark, tables)
+    assert len(plans) == 1 and plans[0].count("Repartition") == 1 and not any(n in plans[0] for n in ("Join", "Aggregate"))
