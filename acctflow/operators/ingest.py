@@ -123,7 +123,7 @@ def validate_log(log: DataFrame, record: T.StructType = TXN_PAYLOAD,
         bad_time = ~F.coalesce(text.isNull() | (n.isNotNull() & n.between(*time_range)), F.lit(False))
     malformed = (F.col("_j").isNull() | F.col("_j._corrupt").isNotNull()
                  | ~F.col("_single") | F.col("_keys").isNull())
-    unknown = F.exists(F.col("_keys"), lambda k: ~F.array_contains(known, k))
+    unknown = F.size(F.array_except("_keys", known)) > 0
     value = F.col("value")
     reason = (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit("empty"))
               .when(malformed, F.lit("malformed"))

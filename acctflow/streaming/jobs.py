@@ -74,11 +74,12 @@ def _judged(log: DataFrame) -> DataFrame:
 def judged_stream(spark: SparkSession, log: LogSource, max_files: int | None = None) -> DataFrame:
     """The transaction log as a stream with `reason` and typed fields.
 
-    Whole-row copies pass once (state: the ids of all records). That deals the
-    records out by id before the JSON parse, so it runs in parallel however
-    few files a micro-batch holds.
+    Whole-row copies pass once (state: the ids of all records). They are judged
+    alike, so they are dropped after the JSON parse, when records are small:
+    their raw columns `key`, `value` and `headers` are left out.
     """
-    return _judged(_records(spark, log, max_files).dropDuplicates(RECORD_ID))
+    judged = _judged(_dealt(spark, log, _records(spark, log, max_files), max_files, *RECORD_ID))
+    return judged.drop("key", "value", "headers", "timestampType").dropDuplicates(RECORD_ID)
 
 
 def accepted_columns(df: DataFrame) -> DataFrame:

@@ -96,6 +96,10 @@ def test_logs_of_many_splits_are_parsed_where_they_are_read(spark, logs):
     assert shuffled(logs["txn_table"]) and shuffled(logs["txn"], max_files=1) and shuffled(records)
 
 
+def test_streams_that_count_every_record_carry_no_raw_payload(spark, logs):
+    assert not {"key", "value", "headers"} & set(jobs.judged_stream(spark, logs["txn"]).columns)
+
+
 def test_stream_totals_equal_batch(spark, logs):
     table = fresh(logs, "totals")
     jobs.stream_totals(spark, logs["txn"], table, fresh(logs, "ck"), max_files=1)
