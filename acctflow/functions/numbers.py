@@ -33,10 +33,11 @@ def is_numeric(text: Column) -> Column:
 def truncated_long(text: Column) -> Column:
     """The number truncated toward zero as a bigint; null when it does not fit.
 
-    Plain decimals are truncated on their digits, so no rounding can creep
-    in; exponent forms go through a wide decimal.
+    Whole numbers, by far the most common, are cast as they stand. Plain
+    decimals are truncated on their digits, so no rounding can creep in;
+    exponent forms go through a wide decimal.
     """
     integer_part = F.regexp_extract(text, r"^(-?[0-9]+)", 1)
     via_digits = integer_part.try_cast("bigint")
     via_decimal = text.try_cast("decimal(38,18)").try_cast("bigint")
-    return F.when(text.rlike(PLAIN_NUMBER_PATTERN), via_digits).otherwise(via_decimal)
+    return F.coalesce(text.try_cast("bigint"), F.when(text.rlike(PLAIN_NUMBER_PATTERN), via_digits).otherwise(via_decimal))

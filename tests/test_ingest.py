@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from acctflow.operators.ingest import ingest_transactions, rejected_transactions, validate_log
+from acctflow.operators.ingest import _plain_object, ingest_transactions, rejected_transactions, validate_log
 from acctflow.plans import batch
-from acctflow.schemas import LOG
+from acctflow.schemas import LOG, TXN_FIELDS
 from tests import brute
 from tests.compare import assert_same, rows, spark_rows
 
@@ -53,6 +53,11 @@ CASES = [
     (b'{"amount":1} junk}', "malformed"),
     (b'{"amount":1},{"amount":2}', "malformed"),
     (b'{"amount":NaN}', "malformed"),
+    (b'{"amount":1,}', "malformed"),
+    (b'{"amount":1"occurred":2}', "malformed"),
+    (b'{"amount":01}', "malformed"),
+    (b'{"customer":"a\nb"}', "malformed"),
+    (b'{' + b'"amount":1,' * 40 + b'"amount":3}', (None, 3, None, 0)),
     (b'', "empty"),
     (None, "empty"),
 ]
@@ -77,6 +82,15 @@ def test_each_payload_gets_its_outcome(case_log):
             assert (r["customer"], r["amount"], r["category"], r["occurred"]) == expected
 
 
+def test_plain_payloads_are_recognised_in_one_match(spark):
+    # Payloads made up for the test.
+    plain = ['{"customer":"a","amount":5,"category":null,"occurred":1}', ' {\n "amount" : -7 ,\n "customer" : "é }" }\n']
+    other = ['{"amount":5,"x":1}', '{"amount":1.5}', '{"amount":-0}', '{"customer":"a\\"b"}', '{"amount":1}{"amount":2}', '{"amount":1,}', None]
+    log = spark.createDataFrame([(t,) for t in plain + other], "t string")
+    got = [r[0] for r in log.select(_plain_object(F.col("t"), TXN_FIELDS)).collect()]
+    assert got == [True] * len(plain) + [False] * len(other)
+
+
 def test_python_rules_agree_on_cases():
     for value, expected in CASES:
         reason, vals = brute.judge(value)
