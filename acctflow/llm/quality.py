@@ -7,13 +7,17 @@ the pairs of neighbours of both. A document's score is the mean log ratio of its
 grams, so long and short texts compare. Instead of sampling by it, every
 document is held against one threshold.
 
-All expressions are built-in functions that work inside one row. Texts are
-shuffled only if there are too many trusted ids to broadcast.
+Grams are found by built-in functions that work inside one row, and each task
+adds up its own in arrays. Texts are shuffled only if there are too many trusted
+ids to broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,8 @@ WINDOW_WORDS = 8
 MAX_REPEAT_PERCENT = 30
 
 BUCKETS = 1 << 20
+# Bucket sums that a task hands on at once.
+SUMS_PER_BATCH = 1 << 16
 # Memory that one trusted id takes in a broadcast table.
 TRUSTED_ROW_BYTES = 32
 # Memory that one group of copies takes in a broadcast table.
@@ -97,7 +103,7 @@ def _array_literal(values: np.ndarray) -> Column:
     return ClassicColumn(jvm.org.apache.spark.sql.classic.ExpressionUtils.column(literal))
 
 
-def copy_keys(w: Column, names: tuple[str, ...] = ("k1", "k2", "k3")) -> Column:
+def copy_keys(w: Column) -> Column:
     """Three numbers `k1`, `k2`, `k3`: copies of a text with the words `w` share them all, near copies nearly always one.
 
     Each joins an extreme hash of five words in a row with the text's rough length.
@@ -106,7 +112,7 @@ def copy_keys(w: Column, names: tuple[str, ...] = ("k1", "k2", "k3")) -> Column:
     length = F.round(F.log(F.size(w) + F.lit(1.0)) * 4)
     mixed = lambda r: F.transform(r, lambda h: h.bitwiseXOR(F.lit(0x5555555555555555)))
     extreme = {"k1": F.array_min, "k2": F.array_max, "k3": lambda r: F.array_min(mixed(r))}
-    return let(runs, lambda r: F.struct(*[F.xxhash64(extreme[k](r), length).alias(k) for k in names]))
+    return let(runs, lambda r: F.struct(*[F.xxhash64(of(r), length).alias(k) for k, of in extreme.items()]))
 
 
 def copy_groups(keys: DataFrame) -> DataFrame:
@@ -119,6 +125,24 @@ def copy_groups(keys: DataFrame) -> DataFrame:
     return found.groupBy("k1").agg(most("n").alias("n"), most("good").alias("n_good")).filter("n > 1")
 
 
+def _bucket_sums(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """(b, raw, good) per bucket that a task's documents hold: the sums of their shares `raw` and `good` over their `grams`."""
+    raw, good = np.zeros(buckets), np.zeros(buckets)
+    for batch in batches:
+        grams_of = batch.column("grams")
+        at, times = grams_of.flatten().to_numpy(), grams_of.value_lengths().to_numpy()
+        for sums, name in ((raw, "raw"), (good, "good")):
+            share = batch.column(name).to_numpy()
+            some = share != 0
+            if some.any():
+                held = at if some.all() else at[np.repeat(some, times)]
+                sums += np.bincount(held, np.repeat(share[some], times[some]), buckets)
+    b = np.flatnonzero(raw).astype(np.int32)
+    for i in range(0, len(b), SUMS_PER_BATCH):
+        part = b[i:i + SUMS_PER_BATCH]
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(raw[part]), pa.array(good[part])], ["b", "raw", "good"])
+
+
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                buckets: int = BUCKETS) -> np.ndarray:
     """Per bucket, the log ratio of its share in trusted documents to its share in all documents.
@@ -128,22 +152,23 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     copies (see :func:`copy_keys`) counts as one document, so that a text isn't
     judged by how often it was copied. `trusted_ids` has the column `id_col`; its
     ids are broadcast while they are few, and else joined by id. The raw
-    counts cover every document. What returns to the driver has one row per
+    counts cover every document. Each text is read once: its grams are kept in
+    the checkpoint folder until the copies are known. What returns to the driver has one row per
     bucket. Without trusted text all ratios are 0.
     """
     ids = checkpointed(trusted_ids.select(F.col(id_col).alias("_trusted")).filter("_trusted is not null").distinct())
     flagged = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
         sized(ids, TRUSTED_ROW_BYTES), F.col("_id") == F.col("_trusted"), "left")
     flagged = flagged.select("_text", F.col("_trusted").isNotNull().alias("good"))
-    keys = flagged.select("good", let(words(F.col("_text")), lambda w: copy_keys(w)).alias("key")).select("good", "key.*")
-    copies = checkpointed(copy_groups(checkpointed(keys)))
-    first = let(words(F.col("_text")), lambda w: copy_keys(w, ("k1",)))["k1"]
-    weighed = flagged.withColumn("_k1", first).join(sized(copies, COPIES_ROW_BYTES), F.col("_k1") == F.col("k1"), "left")
     text = F.coalesce("_text", F.lit(""))
-    found = let(words(text), lambda w: grams(w, marks(text), buckets))
+    found = let(words(text), lambda w: F.struct(copy_keys(w).alias("key"), grams(w, marks(text), buckets).alias("grams")))
+    read = checkpointed(flagged.select("good", found.alias("found")).select("good", "found.key.*", "found.grams"))
+    copies = checkpointed(copy_groups(read.select("good", "k1", "k2", "k3")))
+    weighed = read.join(sized(copies, COPIES_ROW_BYTES), "k1", "left")
     share = lambda n: 1 / F.greatest(F.coalesce(F.col(n), F.lit(1)), F.lit(1))
-    counts = (weighed.select(share("n").alias("raw"), F.when(F.col("good"), share("n_good")).otherwise(0.0).alias("good"), F.explode(found).alias("b"))
-                     .groupBy("b").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))).toArrow()
+    shares = weighed.select(share("n").alias("raw"), F.when(F.col("good"), share("n_good")).otherwise(0.0).alias("good"), "grams")
+    counts = (shares.mapInArrow(lambda batches: _bucket_sums(batches, buckets), "b int, raw double, good double")
+                    .groupBy("b").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))).toArrow()
     raw, good = np.zeros(buckets), np.zeros(buckets)
     at = counts["b"].to_numpy()
     raw[at], good[at] = counts["raw"].to_numpy(), counts["good"].to_numpy()
