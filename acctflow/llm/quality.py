@@ -137,12 +137,14 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     flagged = flagged.select("_text", F.col("_trusted").isNotNull().alias("good"))
     keys = flagged.select("good", let(words(F.col("_text")), lambda w: copy_keys(w)).alias("key")).select("good", "key.*")
     copies = checkpointed(copy_groups(checkpointed(keys)))
-    first = let(words(F.col("_text")), lambda w: copy_keys(w, ("k1",)))["k1"]
-    weighed = flagged.withColumn("_k1", first).join(sized(copies, COPIES_ROW_BYTES), F.col("_k1") == F.col("k1"), "left")
     text = F.coalesce("_text", F.lit(""))
-    found = let(words(text), lambda w: grams(w, marks(text), buckets))
+    found = let(words(text), lambda w: F.struct(copy_keys(w, ("k1",))["k1"].alias("_k1"), grams(w, marks(text), buckets).alias("_grams")))
+    weighed = flagged.select("good", found.alias("_found")).select("good", "_found.*").join(
+        sized(copies, COPIES_ROW_BYTES), F.col("_k1") == F.col("k1"), "left")
     share = lambda n: 1 / F.greatest(F.coalesce(F.col(n), F.lit(1)), F.lit(1))
-    counts = (weighed.select(share("n").alias("raw"), F.when(F.col("good"), share("n_good")).otherwise(0.0).alias("good"), F.explode(found).alias("b"))
+    # A plain explode adds a filter on the size of its array, for which the grams would be made twice.
+    counts = (weighed.select(share("n").alias("raw"), F.when(F.col("good"), share("n_good")).otherwise(0.0).alias("good"),
+                             F.explode_outer("_grams").alias("b")).filter("b is not null")
                      .groupBy("b").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))).toArrow()
     raw, good = np.zeros(buckets), np.zeros(buckets)
     at = counts["b"].to_numpy()

@@ -140,6 +140,14 @@ def test_quality_counts_all_trusted_documents(spark, monkeypatch, row_bytes):
     assert np.allclose(quality.log_ratios(rows, rows.select("doc_id")), 0, atol=1e-9)
 
 
+def test_quality_splits_texts_once_per_pass(spark, monkeypatch):
+    splits, words = [], quality.words
+    monkeypatch.setattr(quality, "words", lambda text: splits.append(text) or words(text))
+    rows = table(spark, [(i, f"one two three {i}", "s") for i in range(4)])
+    quality.log_ratios(rows, rows.select("doc_id").limit(2))
+    assert len(splits) == 2  # for the keys that find copies, and for the grams
+
+
 def test_quality_verdicts_ignore_copies(spark):
     """A clean, unlabelled text is kept however many copies and near copies of it there are."""
     r = random.Random(9)
